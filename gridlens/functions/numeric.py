@@ -41,10 +41,13 @@ def clipped_outage_pct(out_mw: Column | str, monitored_mw: Column | str) -> Colu
     return F.when(pct.isNotNull(), F.least(F.greatest(pct, F.lit(0.0)), F.lit(100.0)))
 
 
-def band(col: Column | str, rules: Sequence[tuple[str, float, str]], default: str) -> Column:
-    """Class label from the first matching strict threshold.
+def band(col: Column | str, rules: Sequence[tuple[str, float, str]], default: str,
+         null_label: str | None | bool = True) -> Column:
+    """Class label from the first matching strict threshold, else ``default``.
 
-    ``rules`` holds (op, threshold, label) with op '>' or '<'; a NULL input gives NULL.
+    ``rules`` holds (op, threshold, label) with op '>' or '<'. A NULL input
+    falls through to ``default`` like any failed comparison; pass
+    ``null_label=None`` to keep NULL as NULL instead.
     """
     c = _c(col)
     expr = None
@@ -52,7 +55,7 @@ def band(col: Column | str, rules: Sequence[tuple[str, float, str]], default: st
         cond = c > F.lit(threshold) if op == ">" else c < F.lit(threshold)
         expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
     expr = expr.otherwise(F.lit(default))
-    return F.when(c.isNotNull(), expr)
+    return expr if null_label is True else F.when(c.isNotNull(), expr)
 
 
 def pct_rank(col: Column | str, partition: Sequence[str] = ()) -> Column:

@@ -145,7 +145,8 @@ def reorder_policy(coal: DataFrame, order_cost: float = POLICY_ORDER_COST,
               .withColumn("safety_stock", F.col("norm_days") * d)
               .withColumn("reorder_point", F.col("safety_stock") + F.lit(lead_days) * d)
               .withColumn("buffer_gap", gap)
-              .withColumn("band", band("buffer_gap", [("<", -3, "short"), ("<", 3, "near")], "ample")))
+              .withColumn("band", band("buffer_gap", [("<", -3, "short"), ("<", 3, "near")], "ample",
+                                       null_label=None)))
     order = Window.orderBy(F.col("d_mean").desc(), F.col("power_station_name").asc())
     return policy.select("power_station_name", F.row_number().over(order).cast("int").alias("rank"),
                          "d_mean", "stock_days_avg", "norm_days", "q_star", "cycle_days",

@@ -37,17 +37,24 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that persist tables, stream state or lineage cuts write below it, so
     every executor sees the same files. It must be set on the session.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def use_checkpoint_dir(spark: SparkSession, path: str) -> str:
+    """Set the checkpoint folder to ``path`` only when the session names none; return the one in use."""
+    sc = spark.sparkContext
+    if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
+        sc.setCheckpointDir(path)
+    return checkpoint_root(spark)
+
+
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``work_dir(spark, "curated", "coal")``."""
     return "/".join([checkpoint_root(spark), "gridlens", *parts])
