@@ -151,5 +151,6 @@ def load_generation_reports_job(spark: SparkSession, data_dir: str, out_dir: str
     from gridlens.session import work_dir
     out_dir = out_dir or work_dir(spark, "curated")
     cur = curated_generation(_gen(spark, data_dir)).withColumn("year", F.year("date"))
+    cur = cur.repartitionByRange("year", "date")
     path = write_version(cur, out_dir, "generation_reports", partition_by=["year"])
     return spark.read.parquet(path).select(*CURATED_COLUMNS)
