@@ -35,9 +35,10 @@ def clipped_outage_pct(out_mw: Column | str, monitored_mw: Column | str) -> Colu
     a NULL on either side is NULL.
     """
     out, mon = _c(out_mw), _c(monitored_mw)
-    pct = F.when(mon != 0, F.lit(100.0) * out / mon) \
-           .when(out > 0, F.lit(100.0)) \
-           .when(out < 0, F.lit(0.0))
+    pct = (F.when(out.isNull() | mon.isNull(), F.lit(None).cast("double"))
+            .when(mon != 0, F.lit(100.0) * out / mon)
+            .when(out > 0, F.lit(100.0))
+            .when(out < 0, F.lit(0.0)))
     return F.when(pct.isNotNull(), F.least(F.greatest(pct, F.lit(0.0)), F.lit(100.0)))
 
 

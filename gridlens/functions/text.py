@@ -46,3 +46,15 @@ def critical_exact(col: Column | str) -> Column:
 def critical_mentioned(col: Column | str) -> Column:
     """Flag text containing 'critical' anywhere, any case ('Non Critical' counts); NULL is false."""
     return F.coalesce(F.lower(_c(col)).contains("critical"), F.lit(False))
+
+
+def tidy_label_sql(col: str) -> str:
+    """DuckDB form of :func:`tidy_label`, used by the reference SQL of the analyses."""
+    return (f"array_to_string(list_transform(string_split(trim({col}), ' '), "
+            f"lambda w: upper(w[1:1]) || lower(w[2:])), ' ')")
+
+
+def plain_decimal_sql(col: str) -> str:
+    """DuckDB form of :func:`plain_decimal`."""
+    return (f"(CASE WHEN regexp_full_match(trim({col}), '-?[0-9]+(\\.[0-9]+)?') "
+            f"THEN CAST(trim({col}) AS DOUBLE) END)")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridlens.functions.text import plain_decimal_sql, tidy_label_sql
 from gridlens.functions import (band, critical_exact, critical_mentioned, plain_decimal,
                                 sum_or_zero, tidy_label)
 from gridlens.operators.ranking import top_k
@@ -254,3 +255,108 @@ def load_coal_stocks_job(spark: SparkSession, data_dir: str, out_dir: str | None
     path = write_version(curated_coal_stocks(coal), out_dir, "coal_stocks")
     write_version(stock_days_quality(coal), out_dir, "coal_stock_days_quality")
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+_DAYS = plain_decimal_sql("stock_days")
+
+COAL_STRESS_MONTHLY_SQL = f"""
+WITH rows AS (SELECT DISTINCT date, power_station_name, stock_days, is_critical FROM coal_stocks),
+kept AS (SELECT date, power_station_name, {_DAYS} AS sd, is_critical FROM rows)
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, avg(sd) AS avg_stock_days,
+       count(*) FILTER (WHERE lower(trim(is_critical)) IN ('yes', 'true', '1', 'critical')) AS critical_units,
+       count(DISTINCT power_station_name) AS stations
+FROM kept WHERE sd IS NOT NULL GROUP BY 1
+"""
+
+COAL_STRESS_DAILY_SQL = f"""
+WITH rows AS (SELECT DISTINCT date, power_station_name, stock_days, total_stock, plf_prcnt, is_critical
+              FROM coal_stocks),
+daily AS (SELECT date, avg({_DAYS}) AS avg_stock_days, coalesce(sum(total_stock), 0) AS total_stock_kt,
+                 avg(plf_prcnt) AS avg_plf,
+                 count(*) FILTER (WHERE coalesce(contains(lower(is_critical), 'critical'), false)) AS n_critical
+          FROM rows GROUP BY date)
+SELECT *, avg(n_critical) OVER () AS mean_n_critical FROM daily
+"""
+
+STOCK_CRISIS_ROWS_SQL = f"""
+WITH rows AS (SELECT DISTINCT date, power_station_name, {_DAYS} AS stock_days FROM coal_stocks),
+m AS (SELECT median(stock_days) AS median FROM rows WHERE stock_days IS NOT NULL)
+SELECT date, power_station_name, stock_days, median,
+       CASE WHEN stock_days < 0.30 * median THEN 'critical' ELSE 'low' END AS level
+FROM rows, m WHERE stock_days < 0.35 * median
+"""
+
+STATE_LOAD_FACTOR_SQL = f"""
+WITH rows AS (SELECT DISTINCT date, power_station_name, state_name, plf_prcnt FROM coal_stocks),
+latest AS (SELECT * FROM rows WHERE year(date) = (SELECT max(year(date)) FROM rows)),
+per AS (SELECT {tidy_label_sql("state_name")} AS state_name, max(year(date)) AS year, avg(plf_prcnt) AS avg_plf
+        FROM latest WHERE state_name IS NOT NULL GROUP BY 1 HAVING avg(plf_prcnt) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY avg_plf DESC, state_name) AS INTEGER) AS rank, state_name,
+       CAST(year AS INTEGER) AS year, avg_plf,
+       CASE WHEN avg_plf > 65 THEN 'high' WHEN avg_plf > 50 THEN 'medium' ELSE 'low' END AS band
+FROM per ORDER BY rank LIMIT 15
+"""
+
+STATION_EOQ_SQL = f"""
+WITH rows AS (SELECT DISTINCT date, power_station_name, stock_days, daily_requirement, capacity FROM coal_stocks),
+per AS (SELECT power_station_name, avg(daily_requirement) AS daily_requirement,
+               avg({_DAYS}) AS avg_stock_days, avg(capacity) AS capacity_mw
+        FROM rows WHERE {_DAYS} IS NOT NULL GROUP BY 1 HAVING avg(daily_requirement) IS NOT NULL),
+s AS (SELECT *, sqrt(2 * greatest(daily_requirement, 0.001) * 0.08 / 0.002) AS eoq_thousand_tonne,
+             avg_stock_days < 14 AS reorder_needed FROM per)
+SELECT CAST(row_number() OVER (ORDER BY reorder_needed DESC, avg_stock_days, power_station_name) AS INTEGER) AS rank,
+       power_station_name, daily_requirement, avg_stock_days, capacity_mw, eoq_thousand_tonne,
+       eoq_thousand_tonne / greatest(daily_requirement, 0.001) AS cycle_days, reorder_needed
+FROM s ORDER BY rank LIMIT 15
+"""
+
+_STATION_DEMAND = f"""
+WITH rows AS (SELECT DISTINCT date, power_station_name, daily_requirement, stock_days, normative_stock_days
+              FROM coal_stocks),
+st AS (SELECT power_station_name, avg(daily_requirement) AS d_mean, avg({_DAYS}) AS stock_days_avg,
+              avg(normative_stock_days) AS norm_days
+       FROM rows GROUP BY 1 HAVING avg(daily_requirement) > 0)"""
+
+REORDER_POLICY_SQL = _STATION_DEMAND + """,
+q AS (SELECT *, round_even(sqrt(2 * d_mean * 3.0 / 0.00015), 2) AS q_star FROM st)
+SELECT power_station_name, CAST(row_number() OVER (ORDER BY d_mean DESC, power_station_name) AS INTEGER) AS rank,
+       d_mean, stock_days_avg, norm_days, q_star, round_even(q_star / d_mean, 1) AS cycle_days,
+       norm_days * d_mean AS safety_stock, norm_days * d_mean + 7 * d_mean AS reorder_point,
+       stock_days_avg - norm_days AS buffer_gap,
+       CASE WHEN stock_days_avg - norm_days < -3 THEN 'short' WHEN stock_days_avg - norm_days < 3 THEN 'near'
+            WHEN stock_days_avg - norm_days IS NOT NULL THEN 'ample' END AS band
+FROM q
+"""
+
+INVENTORY_COST_CURVE_SQL = _STATION_DEMAND + """,
+g AS (SELECT power_station_name, d_mean, CAST(i AS INTEGER) AS point,
+             0.5 + i * (60 * d_mean - 0.5) / 299 AS q
+      FROM st, range(0, 300) t(i)),
+c AS (SELECT *, 0.00015 * q / 2 * 365 AS holding_cr, 3.0 * d_mean * 365 / q AS ordering_cr FROM g)
+SELECT power_station_name, point, q, holding_cr, ordering_cr, holding_cr + ordering_cr AS total_cr,
+       row_number() OVER (PARTITION BY power_station_name ORDER BY holding_cr + ordering_cr, point) = 1 AS is_optimum
+FROM c
+"""
+
+STOCK_DAYS_QUALITY_SQL = f"""
+WITH rows AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, stock_days,
+                     {_DAYS} IS NOT NULL AS usable FROM coal_stocks),
+t AS (SELECT month, count(*) AS rows, count(*) FILTER (WHERE usable) AS usable,
+             count(*) FILTER (WHERE stock_days IS NOT NULL AND NOT usable) AS unusable_text,
+             count(*) FILTER (WHERE stock_days IS NULL) AS missing FROM rows GROUP BY 1),
+b AS (SELECT month, stock_days, count(*) AS n FROM rows WHERE stock_days IS NOT NULL AND NOT usable GROUP BY 1, 2),
+top AS (SELECT month, stock_days AS top_bad_value FROM
+        (SELECT month, stock_days, row_number() OVER (PARTITION BY month ORDER BY n DESC, stock_days) AS r FROM b)
+        WHERE r = 1)
+SELECT t.month, rows, usable, unusable_text, missing, 100.0 * usable / rows AS usable_pct, top_bad_value
+FROM t LEFT JOIN top USING (month)
+"""
+
+LOAD_COAL_STOCKS_SQL = f"""
+SELECT DISTINCT date, {tidy_label_sql("state_name")} AS state_name, power_station_name, capacity, daily_requirement,
+       daily_receipt, daily_consumption, normative_stock_days, total_stock, {_DAYS} AS stock_days, plf_prcnt,
+       is_critical, coalesce(lower(trim(is_critical)) IN ('yes', 'true', '1', 'critical'), false) AS critical_flag
+FROM coal_stocks
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import plain_decimal, safe_ratio, sum_or_zero, tidy_label
+from gridlens.functions.text import plain_decimal_sql, tidy_label_sql
 from gridlens.operators.versions import distinct_rows
 from gridlens.plans.outages import current_reports
 from gridlens.sources import load
@@ -154,3 +155,61 @@ def load_generation_reports_job(spark: SparkSession, data_dir: str, out_dir: str
     cur = cur.repartitionByRange("year", "date")
     path = write_version(cur, out_dir, "generation_reports", partition_by=["year"])
     return spark.read.parquet(path).select(*CURATED_COLUMNS)
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+RECORDS_SQL = "(SELECT DISTINCT * FROM generation_reports)"
+
+GENERATION_MONTHLY_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, station_type,
+       coalesce(sum(todays_gen_act), 0) AS todays_gen_act, count(*) AS records
+FROM {RECORDS_SQL} WHERE station_type IS NOT NULL GROUP BY 1, 2
+"""
+
+GENERATION_SHORTFALL_SQL = f"""
+WITH r AS (SELECT *, CAST(date_trunc('month', date) AS DATE) AS month FROM {RECORDS_SQL} WHERE power_station IS NOT NULL),
+t AS (SELECT power_station, month, coalesce(sum(todays_gen_prgm), 0) AS programme_mu,
+             coalesce(sum(todays_gen_act), 0) AS actual_mu, count(DISTINCT date) AS days FROM r GROUP BY 1, 2),
+ty AS (SELECT power_station, month, station_type FROM
+         (SELECT power_station, month, station_type,
+                 row_number() OVER (PARTITION BY power_station, month ORDER BY count(*) DESC, station_type) AS k
+          FROM r WHERE station_type IS NOT NULL GROUP BY 1, 2, 3) WHERE k = 1)
+SELECT t.power_station, t.month, station_type, programme_mu, actual_mu, programme_mu - actual_mu AS shortfall_mu,
+       100 * (programme_mu - actual_mu) / nullif(programme_mu, 0) AS shortfall_pct, days
+FROM t LEFT JOIN ty USING (power_station, month)
+"""
+
+PRICE_EXTERNALITIES_SQL = f"""
+WITH p AS (SELECT CAST(year(date) AS INTEGER) AS year, station_type, 1000 * coalesce(sum(todays_gen_act), 0) AS generation_mwh
+           FROM {RECORDS_SQL} WHERE date IS NOT NULL AND station_type IS NOT NULL GROUP BY 1, 2),
+f AS (SELECT *, CASE WHEN upper(station_type) IN ('COAL', 'LIGNITE') THEN 0.95
+                     WHEN upper(station_type) = 'GAS' THEN 0.45 ELSE 0.0 END AS ef,
+                CASE WHEN upper(station_type) IN ('COAL', 'LIGNITE') THEN 195.0 ELSE 0.0 END AS other FROM p)
+SELECT year, station_type, generation_mwh, generation_mwh * ef AS emissions_t, 51 * 83 * ef / 1000 AS carbon_tax_rs_kwh,
+       generation_mwh * ef * 51 * 83 / 1e7 AS carbon_cost_cr, generation_mwh * other / 1e7 AS other_cost_cr
+FROM f
+"""
+
+STATION_RELIABILITY_SCORECARD_SQL = f"""
+WITH g AS (SELECT power_station AS station, CAST(date_trunc('month', date) AS DATE) AS month,
+                  coalesce(sum(todays_gen_act), 0) AS actual_mu, coalesce(sum(todays_gen_prgm), 0) AS programme_mu
+           FROM {RECORDS_SQL} WHERE power_station IS NOT NULL GROUP BY 1, 2),
+o AS (SELECT power_station AS station, CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS outage_reports,
+             coalesce(sum(cap_under_outage), 0) AS outage_mw
+      FROM (SELECT * FROM (SELECT DISTINCT * FROM outage_reports)
+            QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY reported_at DESC) = 1)
+      WHERE date IS NOT NULL AND power_station IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT power_station_name AS station, CAST(date_trunc('month', date) AS DATE) AS month,
+             avg({plain_decimal_sql("stock_days")}) AS avg_stock_days
+      FROM (SELECT DISTINCT date, power_station_name, stock_days FROM coal_stocks) GROUP BY 1, 2)
+SELECT g.station, g.month, actual_mu, programme_mu, coalesce(outage_reports, 0) AS outage_reports,
+       coalesce(outage_mw, 0) AS outage_mw, avg_stock_days
+FROM g LEFT JOIN o USING (station, month) LEFT JOIN c USING (station, month)
+"""
+
+LOAD_GENERATION_REPORTS_SQL = f"""
+SELECT record_id, date, region, {tidy_label_sql("state_name")} AS state_name, {tidy_label_sql("sector")} AS sector,
+       station_type, power_station, monitored_capacity, todays_gen_prgm, todays_gen_act, reported_at
+FROM {RECORDS_SQL}
+"""

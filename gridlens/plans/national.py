@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.functions.text import plain_decimal_sql
 from gridlens.sources import load
 from gridlens.sources.pages import national_monthly
 
@@ -112,3 +113,62 @@ def evening_peak_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def storage_shift_need_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage_shift_need(_monthly(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+_FIG = lambda n: (f"(CASE WHEN json_type(r, '$.{n}') IN ('DOUBLE', 'BIGINT', 'UBIGINT') THEN CAST(r->>'$.{n}' AS DOUBLE) "
+                  f"WHEN json_type(r, '$.{n}') = 'VARCHAR' THEN {plain_decimal_sql(chr(40) + 'r->>' + repr('$.' + n) + chr(41))} END)")
+
+NATIONAL_MONTHLY_SQL = f"""
+WITH recs AS (SELECT fetched_at, unnest(CAST(json_extract(body, '$.result.records') AS JSON[])) AS r FROM capacity_pages),
+latest AS (SELECT r->>'$.yyyymm' AS ym, arg_max(r, fetched_at) AS r FROM recs
+           WHERE r->>'$.yyyymm' IS NOT NULL GROUP BY 1)
+SELECT CAST(strptime(trim(ym) || '01', '%Y%m%d') AS DATE) AS month,
+       {", ".join(f"{_FIG(n)} AS {n}" for n in ("hydro", "coal_lignite", "gas", "nuclear", "small_hydro", "wind", "biomass", "solar", "diesel", "res", "waste"))}
+FROM latest WHERE regexp_full_match(trim(ym), '[0-9]{{4}}(0[1-9]|1[0-2])')
+"""
+
+_R = "coalesce(solar, 0) + coalesce(wind, 0) + coalesce(small_hydro, 0) + coalesce(biomass, 0)"
+_C = "coalesce(coal_lignite, 0) + coalesce(gas, 0) + coalesce(nuclear, 0) + coalesce(hydro, 0)"
+
+CAPACITY_SHARE_TREND_SQL = f"""
+WITH m AS ({NATIONAL_MONTHLY_SQL})
+SELECT month, solar / 1000 AS solar_gw, wind / 1000 AS wind_gw, small_hydro / 1000 AS small_hydro_gw,
+       biomass / 1000 AS biomass_gw, coal_lignite / 1000 AS coal_lignite_gw, gas / 1000 AS gas_gw,
+       nuclear / 1000 AS nuclear_gw, hydro / 1000 AS hydro_gw, ({_R}) / 1000 AS renewable_gw,
+       ({_R}) / 1000 + ({_C}) / 1000 AS total_gw,
+       round_even(100 * (({_R}) / 1000) / nullif(({_R}) / 1000 + ({_C}) / 1000, 0), 1) AS renewable_pct
+FROM m
+"""
+
+CAPACITY_GROWTH_SQL = f"""
+WITH m AS ({NATIONAL_MONTHLY_SQL}),
+l AS (SELECT month, source, mw FROM m UNPIVOT INCLUDE NULLS (mw FOR source IN
+      (hydro, coal_lignite, gas, nuclear, small_hydro, wind, biomass, solar)))
+SELECT source, min(month) FILTER (WHERE mw IS NOT NULL) AS first_month,
+       arg_min(mw, month) FILTER (WHERE mw IS NOT NULL) AS first_mw,
+       max(month) FILTER (WHERE mw IS NOT NULL) AS latest_month,
+       arg_max(mw, month) FILTER (WHERE mw IS NOT NULL) AS latest_mw,
+       arg_max(mw, month) FILTER (WHERE mw IS NOT NULL) / nullif(arg_min(mw, month) FILTER (WHERE mw IS NOT NULL), 0)
+         AS growth_multiple
+FROM l GROUP BY source
+"""
+
+EVENING_PEAK_GAP_SQL = f"""
+WITH m AS ({NATIONAL_MONTHLY_SQL}),
+y AS (SELECT CAST(year(month) AS INTEGER) AS year, avg(solar) AS solar_mw, avg(wind) AS wind_mw, avg({_R}) AS ren_mw,
+             avg({_R} + {_C}) AS total_mw FROM m WHERE year(month) >= 2017 GROUP BY 1),
+p AS (SELECT * FROM (VALUES {", ".join(f"({y}, {mw})" for y, mw in sorted(PEAK_DEMAND_MW.items()))}) t(year, peak))
+SELECT y.year, solar_mw, wind_mw, ren_mw, total_mw, CAST(p.peak AS DOUBLE) AS peak_demand_mw, CAST(0.0 AS DOUBLE) AS solar_at_8pm_mw,
+       0.25 * wind_mw AS wind_at_8pm_mw, p.peak - 0.25 * wind_mw AS gap_mw
+FROM y LEFT JOIN p ON y.year = p.year
+"""
+
+STORAGE_SHIFT_NEED_SQL = f"""
+WITH m AS ({NATIONAL_MONTHLY_SQL}),
+y AS (SELECT CAST(year(month) AS INTEGER) AS year, avg(solar) / 1000 AS solar_gw FROM m
+      WHERE year(month) >= 2017 GROUP BY 1)
+SELECT year, solar_gw, solar_gw * 0.20 * 8 AS solar_daily_gwh, solar_gw * 0.20 * 8 * 0.50 AS storage_needed_gwh,
+       solar_gw * 0.20 * 8 * 0.50 / 4 AS gap_factor FROM y
+"""

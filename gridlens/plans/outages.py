@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import band, clipped_outage_pct, sum_or_zero, tidy_label
+from gridlens.functions.text import tidy_label_sql
 from gridlens.operators.ranking import top_k, top_k_per_group
 from gridlens.operators.versions import latest_version
 from gridlens.sources import load
@@ -169,9 +170,71 @@ def load_outage_reports_job(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     from gridlens.session import work_dir
     out_dir = out_dir or work_dir(spark, "curated")
-    # The current versions are cut from lineage once and feed both outputs.
-    cur = _tidied_current(_outages(spark, data_dir)).withColumn("reason", quarantine_reason())
-    cur = cur.checkpoint()
-    path = write_version(cur.filter(F.col("reason").isNull()).drop("reason"), out_dir, "outage_reports")
-    write_version(cur.filter(F.col("reason").isNotNull()), out_dir, "outage_reports_quarantine")
+    # The current versions feed both outputs; keep them for the second write
+    # (recomputed from the source if an executor holding them is lost).
+    cur = _tidied_current(_outages(spark, data_dir)).withColumn("reason", quarantine_reason()).persist()
+    try:
+        path = write_version(cur.filter(F.col("reason").isNull()).drop("reason"), out_dir, "outage_reports")
+        write_version(cur.filter(F.col("reason").isNotNull()), out_dir, "outage_reports_quarantine")
+    finally:
+        cur.unpersist()
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+CURRENT_REPORTS_SQL = """(SELECT * FROM (SELECT DISTINCT * FROM outage_reports)
+    QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY reported_at DESC) = 1)"""
+
+_PCT = """(CASE WHEN cap_under_outage IS NULL OR monitored_capacity IS NULL THEN NULL
+          WHEN monitored_capacity <> 0 THEN least(greatest(100 * cap_under_outage / monitored_capacity, 0), 100)
+          WHEN cap_under_outage > 0 THEN 100.0 WHEN cap_under_outage < 0 THEN 0.0 END)"""
+
+OUTAGE_BY_TYPE_SQL = f"""
+WITH per AS (SELECT station_type, avg({_PCT}) AS avg_outage_pct, coalesce(sum(cap_under_outage), 0) AS total_outage_mw,
+                    count(*) AS reports FROM {CURRENT_REPORTS_SQL} WHERE station_type IS NOT NULL GROUP BY 1)
+SELECT *, CASE WHEN avg_outage_pct < 15 THEN 'low' WHEN avg_outage_pct < 25 THEN 'medium' ELSE 'high' END AS band
+FROM per
+"""
+
+OUTAGE_BY_STATE_SQL = f"""
+WITH per AS (SELECT {tidy_label_sql("state_name")} AS state_name, avg({_PCT}) AS avg_outage_pct,
+                    count({_PCT}) AS reports
+             FROM {CURRENT_REPORTS_SQL} WHERE state_name IS NOT NULL GROUP BY 1 HAVING avg({_PCT}) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY avg_outage_pct DESC, state_name) AS INTEGER) AS rank, state_name,
+       avg_outage_pct, reports FROM per ORDER BY rank LIMIT 15
+"""
+
+OUTAGE_MONTHLY_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, avg(cap_under_outage) AS avg_outage_mw, count(*) AS reports
+FROM {CURRENT_REPORTS_SQL} WHERE date IS NOT NULL GROUP BY 1
+"""
+
+TOP_OUTAGE_STATIONS_SQL = f"""
+WITH per AS (SELECT {tidy_label_sql("state_name")} AS state_name, power_station,
+                    coalesce(sum(cap_under_outage), 0) AS outage_mw, count(*) AS reports
+             FROM {CURRENT_REPORTS_SQL} WHERE power_station IS NOT NULL GROUP BY 1, 2)
+SELECT state_name, CAST(r AS INTEGER) AS rank, power_station, outage_mw, reports FROM
+  (SELECT *, row_number() OVER (PARTITION BY state_name ORDER BY outage_mw DESC, power_station) AS r FROM per)
+WHERE r <= 5
+"""
+
+LOAD_OUTAGE_REPORTS_SQL = f"""
+SELECT report_id, date, region, {tidy_label_sql("state_name")} AS state_name, {tidy_label_sql("sector")} AS sector,
+       station_type, outage_type, power_station, unit_no, monitored_capacity, cap_under_outage, reported_at, remarks
+FROM {CURRENT_REPORTS_SQL} WHERE date IS NOT NULL AND cap_under_outage >= 0
+"""
+
+# Final state of the continuously maintained daily totals, stated over the whole feed.
+STREAM_OUTAGE_DAILY_SQL = f"""
+SELECT date, {tidy_label_sql("state_name")} AS state_name, coalesce(sum(cap_under_outage), 0) AS outage_mw,
+       count(*) AS reports
+FROM {CURRENT_REPORTS_SQL} WHERE date IS NOT NULL GROUP BY 1, 2
+"""
+
+# Result of merging every daily batch, stated over the whole feed.
+MERGE_OUTAGE_SUBMISSIONS_SQL = f"""
+WITH v AS (SELECT report_id, CAST(count(DISTINCT reported_at) AS INTEGER) AS versions FROM outage_reports GROUP BY 1)
+SELECT c.report_id, date, power_station, cap_under_outage, monitored_capacity, reported_at, versions
+FROM {CURRENT_REPORTS_SQL} c JOIN v USING (report_id)
+"""

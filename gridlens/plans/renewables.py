@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import is_total_label, nan_to_null, sum_or_zero, tidy_label
+from gridlens.functions.text import tidy_label_sql
 from gridlens.operators.ranking import top_k_per_group
 from gridlens.plans.outages import outage_monthly
 from gridlens.sources import load
@@ -126,3 +127,63 @@ def renewable_total_reconciliation_job(spark: SparkSession, data_dir: str) -> Da
 
 def load_renewable_generation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return curated_renewables(_ren(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+_CLEAN = ("(SELECT date, region, state_name, state_code, "
+          + ", ".join(f"CASE WHEN isnan({m}) THEN NULL ELSE {m} END AS {m}" for m in MEASURES)
+          + ", lower(trim(state_name)) = 'all india' AS is_total FROM renewable_generation)")
+
+RENEWABLE_SEASONALITY_SQL = f"""
+WITH d AS (SELECT date, coalesce(sum(solar_energy), 0) AS solar, coalesce(sum(wind_energy), 0) AS wind
+           FROM {_CLEAN} WHERE NOT is_total GROUP BY date)
+SELECT CAST(month(date) AS INTEGER) AS month_of_year, avg(solar) AS avg_daily_solar_mu, avg(wind) AS avg_daily_wind_mu,
+       count(*) AS days FROM d GROUP BY 1
+"""
+
+RENEWABLE_ANNUAL_SQL = f"""
+SELECT CAST(year(date) AS INTEGER) AS year, coalesce(sum(solar_energy), 0) / 1000 AS solar_bu,
+       coalesce(sum(wind_energy), 0) / 1000 AS wind_bu
+FROM {_CLEAN} WHERE NOT is_total GROUP BY 1
+"""
+
+TOP_GENERATORS_SQL = f"""
+WITH s AS (SELECT {tidy_label_sql("state_name")} AS state_name, solar_energy AS solar, wind_energy AS wind
+           FROM {_CLEAN} WHERE NOT is_total),
+t AS (SELECT source, state_name, coalesce(sum(mu), 0) AS total_mu
+      FROM s UNPIVOT INCLUDE NULLS (mu FOR source IN (solar, wind)) GROUP BY 1, 2)
+SELECT source, CAST(r AS INTEGER) AS rank, state_name, total_mu FROM
+  (SELECT *, row_number() OVER (PARTITION BY source ORDER BY total_mu DESC, state_name) AS r FROM t) WHERE r <= 12
+"""
+
+RENEWABLE_MONTHLY_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month,
+       {", ".join(f"coalesce(sum({m}), 0) AS {m}" for m in MONTHLY_MEASURES)}
+FROM {_CLEAN} WHERE is_total GROUP BY 1
+"""
+
+MASTER_MONTHLY_SQL = f"""
+WITH r AS ({RENEWABLE_MONTHLY_SQL}),
+o AS (SELECT CAST(date_trunc('month', date) AS DATE) AS month, avg(cap_under_outage) AS avg_outage_mw
+      FROM (SELECT * FROM (SELECT DISTINCT * FROM outage_reports)
+            QUALIFY row_number() OVER (PARTITION BY report_id ORDER BY reported_at DESC) = 1)
+      WHERE date IS NOT NULL GROUP BY 1)
+SELECT r.*, o.avg_outage_mw FROM r LEFT JOIN o USING (month)
+"""
+
+RENEWABLE_TOTAL_RECONCILIATION_SQL = f"""
+WITH d AS (SELECT date, sum(total_renewable_energy) FILTER (WHERE is_total) AS reported_total_mu,
+                  coalesce(sum(total_renewable_energy) FILTER (WHERE NOT is_total), 0) AS state_sum_mu,
+                  count(*) FILTER (WHERE is_total) AS total_rows, count(*) FILTER (WHERE NOT is_total) AS state_rows
+           FROM {_CLEAN} GROUP BY date)
+SELECT *, reported_total_mu - state_sum_mu AS diff_mu,
+       coalesce(abs(reported_total_mu - state_sum_mu) > 0.01 + 0.001 * abs(state_sum_mu), true) AS mismatch
+FROM d
+"""
+
+LOAD_RENEWABLE_GENERATION_SQL = f"""
+SELECT date, region, {tidy_label_sql("state_name")} AS state_name, state_code, {", ".join(MEASURES)},
+       {tidy_label_sql("state_name")} = 'All India' AS is_total
+FROM {_CLEAN}
+"""

@@ -31,33 +31,30 @@ def build_session(master: str | None = None, app_name: str = "gridlens",
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Jobs that persist tables, stream state or lineage cuts write below it, so
-    every executor sees the same files. It must be set on the session.
-    """
+def checkpoint_root(spark: SparkSession) -> str | None:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, or None when unset."""
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return root.rstrip("/") if root else None
 
 
 def use_checkpoint_dir(spark: SparkSession, path: str) -> str:
     """Set the checkpoint folder to ``path`` only when the session names none; return the one in use."""
-    sc = spark.sparkContext
-    if not (sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
-        sc.setCheckpointDir(path)
+    if checkpoint_root(spark) is None:
+        spark.sparkContext.setCheckpointDir(path)
     return checkpoint_root(spark)
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, e.g. ``work_dir(spark, "curated", "coal")``."""
-    return "/".join([checkpoint_root(spark), "gridlens", *parts])
+    """A folder for job outputs and stream state, e.g. ``work_dir(spark, "curated")``.
+
+    It lies below the shared checkpoint folder (``spark.checkpoint.dir``) when
+    the session names one, else below the session's table warehouse
+    (``spark.sql.warehouse.dir``); both are folders every executor can reach
+    on a cluster.
+    """
+    root = checkpoint_root(spark) or spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return "/".join([root, "gridlens", *parts])
 
 
 def new_run_id() -> str:

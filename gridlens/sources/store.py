@@ -46,7 +46,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def latest_version_path(spark: SparkSession, base: str, name: str) -> str | None:
     """Path of the newest complete version of table ``name``, or None."""
-    root, fs = _fs(spark, f"{base.rstrip('/')}/{name}")
+    root, fs = _fs(spark, f"{base.rstrip('/')}/{name}" if name else base.rstrip("/"))
     if not fs.exists(root):
         return None
     done = []

@@ -43,6 +43,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path pattern for streaming table ``name``: the file source needs a folder or a
+    glob, so a single-file table is named by a one-file glob."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
+def read_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None):
+    """Read table ``name`` as a stream with its declared schema, after checking its columns by name."""
+    require_columns(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name], name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(stream_path(data_dir, name))
+
+
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a Parquet table at ``path`` and bind it to the declared schema of ``name``."""
     return require_columns(spark.read.parquet(path), SCHEMAS[name], name)
