@@ -249,8 +249,8 @@ def load_coal_stocks_job(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes both below ``out_dir`` (default: the session's shared work folder)
     and returns the curated table as read back from storage.
     """
-    from gridlens.session import work_dir
-    out_dir = out_dir or work_dir(spark, "curated")
+    from gridlens.session import feed_key, work_dir
+    out_dir = out_dir or work_dir(spark, "curated", feed_key(data_dir))
     coal = _coal(spark, data_dir)
     path = write_version(curated_coal_stocks(coal), out_dir, "coal_stocks")
     write_version(stock_days_quality(coal), out_dir, "coal_stock_days_quality")
@@ -360,3 +360,10 @@ SELECT DISTINCT date, {tidy_label_sql("state_name")} AS state_name, power_statio
        is_critical, coalesce(lower(trim(is_critical)) IN ('yes', 'true', '1', 'critical'), false) AS critical_flag
 FROM coal_stocks
 """
+
+# Final content of the alert table, stated over the whole feed.
+STREAM_COAL_ALERTS_SQL = f"""
+SELECT DISTINCT date, power_station_name, state_name, {_DAYS} AS stock_days, normative_stock_days,
+       CASE WHEN {_DAYS} < 4 THEN 'super critical' ELSE 'critical' END AS level
+FROM coal_stocks WHERE {_DAYS} < 7
+"""

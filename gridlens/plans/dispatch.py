@@ -241,3 +241,31 @@ def solar_counterfactual_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_equilibrium_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_equilibrium(*_tables(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+MERIT_ORDER_DISPATCH_SQL = """
+WITH o AS (SELECT o.scenario_id, source, capacity_gw * availability AS usable_gw, cost_rs_kwh, emission_tco2_mwh,
+                  demand_gw FROM dispatch_offers o JOIN dispatch_demand d USING (scenario_id)
+           WHERE capacity_gw IS NOT NULL),
+f AS (SELECT *, CAST(row_number() OVER w AS INTEGER) AS merit_rank,
+             coalesce(sum(usable_gw) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS before
+      FROM o WINDOW w AS (PARTITION BY scenario_id ORDER BY cost_rs_kwh, source))
+SELECT scenario_id, source, merit_rank, usable_gw, greatest(0, least(usable_gw, demand_gw - before)) AS generation_gw,
+       100 * greatest(0, least(usable_gw, demand_gw - before)) / nullif(demand_gw, 0) AS share_pct,
+       cost_rs_kwh, emission_tco2_mwh
+FROM f
+"""
+
+SOLAR_COUNTERFACTUAL_SQL = f"""
+WITH s AS (SELECT scenario_id, demand_gw, unnest([{", ".join(str(v) for v in SOLAR_LEVELS_GW)}]::DOUBLE[]) AS solar_gw
+           FROM dispatch_demand),
+c AS (SELECT *, 56 * 0.25 + (solar_gw - 150) * 0.01 AS wind_at_8pm_gw, solar_gw * 0.20 * 8 * 0.50 * 0.88 / 4 AS storage_gw,
+             CAST(51 * 0.65 + 8.8 * 0.82 AS DOUBLE) AS hydro_nuclear_gw FROM s)
+SELECT scenario_id, solar_gw, wind_at_8pm_gw, storage_gw, hydro_nuclear_gw,
+       greatest(0, demand_gw - wind_at_8pm_gw - storage_gw - hydro_nuclear_gw) AS coal_needed_gw,
+       CAST(0 AS DOUBLE) AS deficit_gw,
+       900 * greatest(0, demand_gw - wind_at_8pm_gw - storage_gw - hydro_nuclear_gw) AS co2_t_h
+FROM c
+"""

@@ -187,8 +187,8 @@ def npv_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def npv_matrix_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the NPV matrix as CSV with a header row and return it as read back."""
-    from gridlens.session import work_dir
-    out_dir = out_dir or work_dir(spark, "reports")
+    from gridlens.session import feed_key, work_dir
+    out_dir = out_dir or work_dir(spark, "reports", feed_key(data_dir))
     path = write_version(npv_matrix(_storage(spark, data_dir)), out_dir, "npv_matrix", fmt="csv")
     return spark.read.schema(NPV_MATRIX_SCHEMA).option("header", "true").csv(path)
 
@@ -207,3 +207,85 @@ def fit_learning_curve_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_costs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_costs(load(spark, data_dir, "technology_costs"))
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+_P = "(SELECT DISTINCT * FROM storage_projects)"
+_ANN = "(CASE WHEN rate = 0 THEN CAST(life_years AS DOUBLE) ELSE (1 - pow(1 + rate, -life_years)) / rate END)"
+_RATES = ", ".join(str(r) for r in SENSITIVITY_RATES)
+_COSTS = ", ".join(str(c) for c in SENSITIVITY_COSTS)
+
+APPRAISE_PROJECTS_SQL = f"""
+WITH a AS (SELECT project_id, rate, life_years, storage_gwh * 1000 * capex_cr_mwh AS capex_cr,
+                  storage_gwh * cycles_per_day * 365 * efficiency * 1e6 * coalesce(tariff_rs_kwh, 0) / 1e7
+                    + 0.3 * coalesce(avoided_deficit_cr, 0) + coalesce(avoided_gas_cr, 0) AS benefit_cr,
+                  opex_share FROM {_P}),
+b AS (SELECT *, capex_cr * opex_share AS opex_cr, benefit_cr - capex_cr * opex_share AS net_cr FROM a),
+c AS (SELECT *, -capex_cr + net_cr * {_ANN} AS npv_cr FROM b)
+SELECT project_id, capex_cr, benefit_cr, opex_cr, net_cr, npv_cr,
+       CASE WHEN net_cr > 0 THEN capex_cr / net_cr END AS payback_years,
+       (net_cr * life_years - capex_cr) / nullif(capex_cr * life_years / 2, 0) AS irr_approx, npv_cr > 0 AS invest
+FROM c
+"""
+
+_PV = f"""(SELECT p.project_id, p.storage_gwh, r.rate, sum(p.annual_benefit_cr / pow(1 + r.rate, t.t)) AS pv
+    FROM {_P} p CROSS JOIN (SELECT unnest([{_RATES}]::DOUBLE[]) AS rate) r CROSS JOIN range(1, 1000) t(t)
+    WHERE t.t <= p.life_years GROUP BY 1, 2, 3)"""
+
+NPV_SENSITIVITY_SQL = f"""
+SELECT project_id, rate, capex_cr_mwh, pv - storage_gwh * 1000 * capex_cr_mwh AS npv_cr
+FROM {_PV} v CROSS JOIN (SELECT unnest([{_COSTS}]::DOUBLE[]) AS capex_cr_mwh) c
+"""
+
+NPV_MATRIX_SQL = f"""
+SELECT project_id, rate, CAST(CAST(round_even(rate * 100, 0) AS INTEGER) AS VARCHAR) || '%' AS rate_label,
+       {", ".join(f"pv - storage_gwh * 1000 * {c} AS {cost_column(c)}" for c in SENSITIVITY_COSTS)}
+FROM {_PV} v
+"""
+
+BREAKEVEN_SQL = f"""
+WITH g AS (SELECT project_id, capex_cr_mwh, 15 + i * 45.0 / 49 AS cost,
+                  -(storage_gwh * 1000 * (15 + i * 45.0 / 49))
+                  + (annual_benefit_cr - storage_gwh * 1000 * (15 + i * 45.0 / 49) * opex_share) * {_ANN} AS npv
+           FROM {_P}, range(0, 50) r(i) WHERE opex_share IS NOT NULL),
+b AS (SELECT project_id, any_value(capex_cr_mwh) AS capex_cr_mwh, arg_min(cost, [abs(npv), cost]) AS breakeven_cost,
+             arg_min(npv, [abs(npv), cost]) AS breakeven_npv FROM g GROUP BY 1)
+SELECT project_id, breakeven_cost, breakeven_npv,
+       CASE WHEN capex_cr_mwh IS NULL THEN NULL WHEN capex_cr_mwh > breakeven_cost
+            THEN ln(breakeven_cost / capex_cr_mwh) / ln(0.85) ELSE 0.0 END AS years_to_breakeven
+FROM b
+"""
+
+CASHFLOW_SCHEDULE_SQL = f"""
+WITH p AS (SELECT project_id, rate, life_years, storage_gwh * 1000 * capex_cr_mwh AS capex_cr,
+                  annual_benefit_cr - storage_gwh * 1000 * capex_cr_mwh * opex_share AS net_cr
+           FROM {_P} WHERE capex_cr_mwh IS NOT NULL AND opex_share IS NOT NULL),
+y AS (SELECT project_id, CAST(t AS INTEGER) AS year,
+             CASE WHEN t = 0 THEN -capex_cr ELSE net_cr END AS cash_flow_cr,
+             CASE WHEN t = 0 THEN -capex_cr ELSE net_cr / pow(1 + rate, t) END AS discounted_cr
+      FROM p, range(0, 1000) r(t) WHERE t <= life_years),
+c AS (SELECT *, sum(discounted_cr) OVER (PARTITION BY project_id ORDER BY year) AS cumulative_npv_cr FROM y)
+SELECT *, bool_or(cumulative_npv_cr >= 0) OVER (PARTITION BY project_id ORDER BY year) AS paid_back FROM c
+"""
+
+FIT_LEARNING_CURVE_SQL = """
+WITH f AS (SELECT technology, region, CAST(count(*) AS INTEGER) AS points,
+                  regr_slope(ln(lcoe_rs_kwh), ln(cum_gw)) AS b, regr_intercept(ln(lcoe_rs_kwh), ln(cum_gw)) AS i,
+                  var_pop(ln(cum_gw)) AS vx
+           FROM technology_costs WHERE cum_gw > 0 AND lcoe_rs_kwh > 0 GROUP BY 1, 2)
+SELECT technology, region, points, CASE WHEN points >= 2 AND vx > 0 THEN b END AS b,
+       CASE WHEN points >= 2 AND vx > 0 THEN exp(i) END AS a,
+       CASE WHEN points >= 2 AND vx > 0 THEN 1 - pow(2, b) END AS learning_rate
+FROM f
+"""
+
+PROJECT_COSTS_SQL = f"""
+WITH f AS ({FIT_LEARNING_CURVE_SQL}),
+p AS (SELECT technology, region, a, b, CAST(t AS INTEGER) AS target_gw, CAST(y AS INTEGER) AS year,
+             100 + (y - 2024) * (t - 100) / 6.0 AS gw
+      FROM f, (SELECT unnest([300, 400, 500]) AS t) tt, range(2024, 2031) r(y) WHERE b IS NOT NULL),
+c AS (SELECT *, a * pow(gw, b) AS lcoe_rs_kwh, a * pow(100, b) - a * pow(gw, b) AS saving FROM p)
+SELECT technology, region, target_gw, year, gw, lcoe_rs_kwh, saving, 0.60 * saving AS learning_part,
+       0.25 * saving AS scale_part, 0.15 * saving AS policy_part FROM c
+"""

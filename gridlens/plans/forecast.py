@@ -176,3 +176,48 @@ def forecast_growth_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arima_demand_forecast_job(spark: SparkSession, data_dir: str, horizon: int = 5) -> DataFrame:
     return arima_demand_forecast(load(spark, data_dir, "grid_readings"), horizon)
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+def _det3(a11, a12, a13, a21, a22, a23, a31, a32, a33) -> str:
+    return (f"(({a11}) * (({a22}) * ({a33}) - ({a23}) * ({a32})) - ({a12}) * (({a21}) * ({a33}) - ({a23}) * ({a31}))"
+            f" + ({a13}) * (({a21}) * ({a32}) - ({a22}) * ({a31})))")
+
+
+_DET = _det3("n", "s1", "s2", "s1", "s2", "s3", "s2", "s3", "s4")
+
+PEAK_DEMAND_FORECAST_SQL = f"""
+WITH h AS (SELECT state_name, ts, sum(demand_mw) AS d FROM
+             (SELECT * FROM (SELECT DISTINCT * FROM grid_readings)
+              QUALIFY row_number() OVER (PARTITION BY meter_id, ts ORDER BY received_at DESC) = 1)
+           GROUP BY 1, 2 HAVING sum(demand_mw) IS NOT NULL),
+y AS (SELECT state_name, CAST(year(ts) AS INTEGER) AS year, max(d) AS peak FROM h GROUP BY 1, 2),
+x AS (SELECT *, CAST(year - min(year) OVER (PARTITION BY state_name) AS DOUBLE) AS x FROM y),
+s AS (SELECT state_name, CAST(count(*) AS DOUBLE) AS n, sum(x) AS s1, sum(x * x) AS s2, sum(x * x * x) AS s3,
+             sum(x * x * x * x) AS s4, sum(peak) AS t0, sum(x * peak) AS t1, sum(x * x * peak) AS t2,
+             min(year) AS first, max(year) AS last FROM x GROUP BY 1),
+c AS (SELECT state_name, first, last,
+             {_det3("t0", "s1", "s2", "t1", "s2", "s3", "t2", "s3", "s4")} / {_DET} AS a,
+             {_det3("n", "t0", "s2", "s1", "t1", "s3", "s2", "t2", "s4")} / {_DET} AS b,
+             {_det3("n", "s1", "t0", "s1", "s2", "t1", "s2", "s3", "t2")} / {_DET} AS c
+      FROM s WHERE n >= 3 AND abs({_DET}) > 1e-9)
+SELECT state_name, year, 'actual' AS kind, peak AS peak_demand_mw FROM y
+UNION ALL
+SELECT state_name, CAST(last + k AS INTEGER), 'forecast',
+       round_even(a + b * (last + k - first) + c * (last + k - first) * (last + k - first), 0)
+FROM c, range(1, 6) r(k)
+"""
+
+FORECAST_GROWTH_SQL = f"""
+WITH f AS ({PEAK_DEMAND_FORECAST_SQL}),
+g AS (SELECT state_name, max(year) FILTER (WHERE kind = 'actual') AS last_actual_year,
+             arg_max(peak_demand_mw, year) FILTER (WHERE kind = 'actual') AS last_actual_mw,
+             max(year) FILTER (WHERE kind = 'forecast') AS last_forecast_year,
+             arg_max(peak_demand_mw, year) FILTER (WHERE kind = 'forecast') AS last_forecast_mw
+      FROM f GROUP BY 1)
+SELECT *, CASE WHEN last_actual_mw > 0 AND last_forecast_mw / last_actual_mw >= 0
+               THEN pow(last_forecast_mw / last_actual_mw, 1.0 / 5) - 1 END AS cagr,
+       last_forecast_mw - last_actual_mw AS increase_mw
+FROM g WHERE last_forecast_year IS NOT NULL
+"""

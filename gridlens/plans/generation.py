@@ -149,8 +149,8 @@ def station_reliability_scorecard_job(spark: SparkSession, data_dir: str) -> Dat
 
 def load_generation_reports_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land generation records as a curated table partitioned by year of date; return it as stored."""
-    from gridlens.session import work_dir
-    out_dir = out_dir or work_dir(spark, "curated")
+    from gridlens.session import feed_key, work_dir
+    out_dir = out_dir or work_dir(spark, "curated", feed_key(data_dir))
     cur = curated_generation(_gen(spark, data_dir)).withColumn("year", F.year("date"))
     cur = cur.repartitionByRange("year", "date")
     path = write_version(cur, out_dir, "generation_reports", partition_by=["year"])

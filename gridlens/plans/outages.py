@@ -168,8 +168,8 @@ def load_outage_reports_job(spark: SparkSession, data_dir: str, out_dir: str | N
     Both tables are written as new versions below ``out_dir`` (default: the
     session's shared work folder); the curated table is returned as stored.
     """
-    from gridlens.session import work_dir
-    out_dir = out_dir or work_dir(spark, "curated")
+    from gridlens.session import feed_key, work_dir
+    out_dir = out_dir or work_dir(spark, "curated", feed_key(data_dir))
     # The current versions feed both outputs; keep them for the second write
     # (recomputed from the source if an executor holding them is lost).
     cur = _tidied_current(_outages(spark, data_dir)).withColumn("reason", quarantine_reason()).persist()

@@ -136,5 +136,26 @@ def headline_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from gridlens.session import work_dir
-    return analysis_report(spark, data_dir, out_dir or work_dir(spark, "report"))
+    from gridlens.session import feed_key, work_dir
+    return analysis_report(spark, data_dir, out_dir or work_dir(spark, "report", feed_key(data_dir)))
+
+
+# Reference SQL (DuckDB, tables as views under their names) -----------------
+
+DATASET_SUMMARY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{label}' AS dataset, count(*) AS rows, "
+    f"CAST((SELECT count(*) FROM (DESCRIBE {name})) AS INTEGER) AS columns, "
+    f"min({col}) AS start, max({col}) AS \"end\" FROM {name}"
+    for label, name, col in SUMMARY_DATASETS)
+
+HEADLINE_METRICS_SQL = f"""
+WITH snap AS (SELECT * FROM installed_capacity WHERE date = (SELECT max(date) FROM installed_capacity)),
+r AS ({renewables.RENEWABLE_MONTHLY_SQL}), g AS ({balance.ENERGY_GAP_MONTHLY_SQL}), c AS ({coal.COAL_STRESS_MONTHLY_SQL})
+SELECT 'res_capacity_gw' AS metric, max(date) AS as_of, coalesce(sum(res_cap), 0) / 1000 AS value, 'GW' AS unit FROM snap
+UNION ALL SELECT 'coal_lignite_capacity_gw', max(date),
+                 (coalesce(sum(coal_cap), 0) + coalesce(sum(lignite_cap), 0)) / 1000, 'GW' FROM snap
+UNION ALL SELECT 'renewable_total_mu', max(month), arg_max(total_renewable_energy, month), 'MU' FROM r
+UNION ALL SELECT 'deficit_mu', max(month), arg_max(deficit, month), 'MU' FROM g
+UNION ALL SELECT 'deficit_pct', max(month), arg_max(deficit_pct, month), 'percent' FROM g
+UNION ALL SELECT 'coal_avg_stock_days', max(month), arg_max(avg_stock_days, month), 'days' FROM c
+"""

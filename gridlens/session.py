@@ -57,6 +57,12 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([root, "gridlens", *parts])
 
 
+def feed_key(data_dir: str) -> str:
+    """A short stable name for an input folder, so each feed keeps its own state and outputs."""
+    import hashlib
+    return "feed-" + hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def new_run_id() -> str:
     """A unique id for one run of a job; outputs of each run go to their own folder."""
     return uuid.uuid4().hex[:16]

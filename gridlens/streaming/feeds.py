@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import plain_decimal, tidy_label
-from gridlens.session import work_dir
+from gridlens.session import feed_key, work_dir
 from gridlens.sources.tables import read_stream
 from gridlens.streaming.changelog import latest_version_changes, read_current, run_to_end
 
@@ -26,7 +26,7 @@ def stream_outage_daily(spark: SparkSession, data_dir: str, out_dir: str | None
     The state store holds each report's current version; corrections retract
     the old figures from their own day before adding the new ones.
     """
-    table = out_dir or work_dir(spark, "streams", "outage_daily")
+    table = out_dir or work_dir(spark, "streams", "outage_daily", feed_key(data_dir))
     feed = (read_stream(spark, data_dir, "outage_reports")
             .select("report_id", _micros("reported_at").alias("version"), "date",
                     tidy_label("state_name").alias("state_name"), "cap_under_outage"))
@@ -40,7 +40,7 @@ def stream_outage_daily(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_meter_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hourly state demand and solar over the latest received reading of each meter and hour."""
-    table = out_dir or work_dir(spark, "streams", "meter_hourly")
+    table = out_dir or work_dir(spark, "streams", "meter_hourly", feed_key(data_dir))
     feed = (read_stream(spark, data_dir, "grid_readings")
             .select("meter_id", "ts", _micros("received_at").alias("version"), "state_name",
                     "demand_mw", "solar_mw"))
@@ -75,7 +75,7 @@ def coal_alerts(stream: DataFrame) -> DataFrame:
 
 def stream_coal_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append coal stock alerts to a Parquet alert table exactly once (file sink with a checkpoint)."""
-    base = (out_dir or work_dir(spark, "streams", "coal_alerts")).rstrip("/")
+    base = (out_dir or work_dir(spark, "streams", "coal_alerts", feed_key(data_dir))).rstrip("/")
     alerts = coal_alerts(read_stream(spark, data_dir, "coal_stocks"))
     q = (alerts.writeStream.format("parquet").outputMode("append")
          .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True)

@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.session import new_run_id, work_dir
+from gridlens.session import feed_key, new_run_id, work_dir
 from gridlens.sources import load, store
 from gridlens.operators.versions import latest_version
 
@@ -101,4 +101,4 @@ def merge_outage_submissions(spark: SparkSession, outages: DataFrame, store_dir:
 
 def merge_outage_submissions_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     return merge_outage_submissions(spark, load(spark, data_dir, "outage_reports"),
-                                    store_dir or work_dir(spark, "merged", "outage_reports"))
+                                    store_dir or work_dir(spark, "merged", "outage_reports", feed_key(data_dir)))
