@@ -89,16 +89,15 @@ def plan_region(pdf: pd.DataFrame) -> pd.DataFrame:
         short_by_year[y] = max(0.0, need)
         short_any = short_any or need > 1e-9
     status = "short" if short_any else ("budget_bound" if bound else "optimal")
-    rows, cum = [], {s: 0.0 for s in MAX_BUILD_GW}
-    firm_running = 0.0
+    rows, cum, firm_total = [], {s: 0.0 for s in MAX_BUILD_GW}, existing
     for y, peak in zip(years, pdf["peak_gw"]):
+        firm_total += sum(built[(s, y)] * PEAK_AVAILABILITY[s] for s in MAX_BUILD_GW)
         for s in MAX_BUILD_GW:
             gw = built[(s, y)]
             cum[s] += gw
-            firm_running += gw * PEAK_AVAILABILITY[s]
             spend = gw * BUILD_COST[s](y - y0)
             rows.append((region, y, s, gw, cum[s], spend, spend / (1 + DISCOUNT_RATE) ** (y - y0), float(peak),
-                         existing + firm_running, short_by_year[y], status))
+                         firm_total, short_by_year[y], status))
     return pd.DataFrame(rows, columns=[f.name for f in PLAN_SCHEMA.fields])
 
 

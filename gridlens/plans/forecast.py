@@ -33,6 +33,10 @@ def quadratic_forecast(series: DataFrame, keys: Sequence[str], year: str = "year
     history and 'forecast' for the next ``horizon`` years (values rounded half
     to even). Series with fewer than ``min_points`` years get no forecast.
     """
+    if not keys:
+        out = quadratic_forecast(series.withColumn("_series", F.lit(1)), ["_series"], year, value,
+                                 horizon, min_points)
+        return out.drop("_series")
     keys = list(keys)
     first = series.groupBy(*keys).agg(F.min(year).alias("_first"), F.max(year).alias("_last"))
     pts = series.join(first, keys).withColumn("_x", F.col(year) - F.col("_first"))
