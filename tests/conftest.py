@@ -15,8 +15,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from gridlens.session import build_session, use_checkpoint_dir  # noqa: E402
-
 TABLES = ("outage_reports", "generation_reports", "coal_stocks", "grid_readings", "renewable_generation",
           "installed_capacity", "energy_balance", "capacity_pages", "dispatch_offers", "dispatch_demand",
           "storage_projects", "technology_costs")
@@ -28,6 +26,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from gridlens.session import build_session, use_checkpoint_dir
+
     session = build_session("local[8]", "gridlens-tests", {"spark.sql.shuffle.partitions": "8"})
     session.sparkContext.setLogLevel("ERROR")
     use_checkpoint_dir(session, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
