@@ -43,19 +43,26 @@ def station_days(coal: DataFrame, *cols: str) -> DataFrame:
     return rows
 
 
-def coal_stress_monthly(coal: DataFrame) -> DataFrame:
-    """Per month: mean stock days, rows flagged critical (exact flag test) and reporting stations.
+def _critical(mode: str) -> F.Column:
+    if mode not in ("exact", "substring"):
+        raise ValueError(f"unknown critical-flag mode {mode!r}")
+    return critical_exact("is_critical") if mode == "exact" else critical_mentioned("is_critical")
 
-    Rows without usable stock days are dropped first.
+
+def coal_stress_monthly(coal: DataFrame, mode: str = "exact") -> DataFrame:
+    """Per month: mean stock days, rows flagged critical and reporting stations.
+
+    Rows without usable stock days are dropped first. ``mode='exact'`` counts
+    flags equal to yes/true/1/critical; ``mode='substring'`` any mention of 'critical'.
     """
     rows = station_days(coal, "stock_days", "is_critical").filter(F.col("stock_days").isNotNull())
     return (rows.groupBy(F.trunc("date", "month").alias("month"))
                 .agg(F.avg("stock_days").alias("avg_stock_days"),
-                     F.count_if(critical_exact("is_critical")).alias("critical_units"),
+                     F.count_if(_critical(mode)).alias("critical_units"),
                      F.count_distinct("power_station_name").alias("stations")))
 
 
-def coal_stress_daily(coal: DataFrame) -> DataFrame:
+def coal_stress_daily(coal: DataFrame, mode: str = "substring") -> DataFrame:
     """Per day: mean stock days and load factor, total stock, and rows whose flag mentions 'critical'.
 
     ``mean_n_critical`` is the average daily count over all days, repeated on each row.
@@ -65,7 +72,7 @@ def coal_stress_daily(coal: DataFrame) -> DataFrame:
              .agg(F.avg("stock_days").alias("avg_stock_days"),
                   sum_or_zero("total_stock").alias("total_stock_kt"),
                   F.avg("plf_prcnt").alias("avg_plf"),
-                  F.count_if(critical_mentioned("is_critical")).alias("n_critical")))
+                  F.count_if(_critical(mode)).alias("n_critical")))
     mean_critical = daily.select(F.avg(F.col("n_critical").cast("double"))).scalar()
     return daily.withColumn("mean_n_critical", mean_critical)
 

@@ -32,8 +32,17 @@ def total_rows(ren: DataFrame) -> DataFrame:
     return clean_renewables(ren).filter(F.col("is_total"))
 
 
-def renewable_seasonality(ren: DataFrame) -> DataFrame:
-    """Mean daily national solar and wind MU for each calendar month, from state rows."""
+def renewable_seasonality(ren: DataFrame, basis: str = "daily_total") -> DataFrame:
+    """Mean daily national solar and wind MU for each calendar month, from state rows.
+
+    ``basis='daily_total'`` averages national daily totals; ``basis='row'``
+    averages the state rows themselves (a per-state daily mean).
+    """
+    if basis == "row":
+        rows = state_rows(ren)
+        return (rows.groupBy(F.month("date").alias("month_of_year"))
+                .agg(F.avg("solar_energy").alias("avg_daily_solar_mu"), F.avg("wind_energy").alias("avg_daily_wind_mu"),
+                     F.count_distinct("date").alias("days")))
     daily = state_rows(ren).groupBy("date").agg(sum_or_zero("solar_energy").alias("solar"),
                                                 sum_or_zero("wind_energy").alias("wind"))
     return (daily.groupBy(F.month("date").alias("month_of_year"))

@@ -62,3 +62,8 @@ def write_text(spark: SparkSession, lines: list[str], base: str, name: str) -> s
     """Write a short text document (a few summary lines) as a new version."""
     df = spark.createDataFrame([(line,) for line in lines], "value string")
     return write_version(df.coalesce(1), base, name, fmt="text")
+
+
+def write_tables(tables: dict[str, DataFrame], base: str, fmt: str = "csv") -> dict[str, str]:
+    """Write each named result table as a new version under ``base`` (CSV with a header by default)."""
+    return {name: write_version(df, base, name, fmt=fmt) for name, df in tables.items()}
