@@ -1,0 +1,90 @@
+"""Exact quantiles of a column without gathering its values in one task.
+
+SQL's exact ``percentile``/``median`` aggregate keeps one counter per distinct
+value and merges all of them in a single final task, so its memory grows with
+the number of distinct values in the table. ``exact_percentile`` instead narrows
+a band of values that must hold the wanted ranks, using distributed approximate
+quantiles and counts, until the band has few distinct values; only that band is
+counted by value and ranked exactly.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Accuracy of the approximate quantiles used to narrow the band: the rank error
+# of each is at most (rows in band) / accuracy.
+NARROW_ACCURACY = 10000
+# Distinct values the final band may hold; they are ranked in one task.
+FINAL_DISTINCT = 200_000
+# Margin retries when a narrowed band fails its count check.
+RETRIES = 3
+
+
+def _in_band(lo: float | None, hi: float | None) -> F.Column:
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (F.col("v") >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (F.col("v") <= F.lit(hi))
+    return cond
+
+
+def exact_percentile(df: DataFrame, col: str, p: float, accuracy: int = NARROW_ACCURACY,
+                     final_distinct: int = FINAL_DISTINCT) -> float | None:
+    """Exact ``p``-th percentile of ``col``, interpolated between neighbouring ranks.
+
+    Matches SQL ``percentile(col, p)`` (and ``median`` for p = 0.5): with n
+    values sorted, the result sits at 0-based position (n - 1) * p, linearly
+    interpolated between the values at its floor and ceiling. NULL and NaN are
+    ignored; an empty column gives None.
+
+    Every pass is an aggregate spread over the cluster; the driver sees only a
+    handful of numbers per pass. Each narrowing step shrinks the band by about
+    ``accuracy / 4``, so a trillion rows need about three steps.
+    """
+    if not 0.0 <= p <= 1.0:
+        raise ValueError(f"percentile must lie in [0, 1], got {p}")
+    vals = (df.select(F.col(col).cast("double").alias("v"))
+              .filter(F.col("v").isNotNull() & ~F.isnan("v"))
+              .persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        n, distinct = vals.agg(F.count(F.lit(1)), F.approx_count_distinct("v")).first()
+        if n == 0:
+            return None
+        pos = (n - 1) * p
+        r_lo, r_hi = math.floor(pos), math.ceil(pos)
+        lo = hi = None
+        below, size = 0, n
+        while distinct > final_distinct:
+            band = vals.filter(_in_band(lo, hi))
+            margin = 2.0 / accuracy
+            narrowed = None
+            for _ in range(RETRIES):
+                t_lo = max((r_lo - below) / size - margin, 0.0)
+                t_hi = min((r_hi - below) / size + margin, 1.0)
+                a, b = band.agg(F.percentile_approx("v", [t_lo, t_hi], accuracy)).first()[0]
+                inside = (F.col("v") >= a) & (F.col("v") <= b)
+                under, count, approx = band.agg(
+                    F.count_if(F.col("v") < a), F.count_if(inside),
+                    F.approx_count_distinct(F.when(inside, F.col("v")))).first()
+                # The band is kept only if it provably holds both target ranks.
+                if below + under <= r_lo and below + under + count > r_hi:
+                    narrowed = (a, b, below + under, count, approx)
+                    break
+                margin *= 10
+            if narrowed is None or narrowed[3] >= size:
+                break
+            lo, hi, below, size, distinct = narrowed
+        counts = vals.filter(_in_band(lo, hi)).groupBy("v").count()
+        upto = F.sum("count").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        x_lo, x_hi = (counts.withColumn("upto", upto)
+                      .agg(F.min(F.when(F.col("upto") > r_lo - below, F.col("v"))),
+                           F.min(F.when(F.col("upto") > r_hi - below, F.col("v")))).first())
+        return x_lo if r_lo == r_hi else x_lo + (pos - r_lo) * (x_hi - x_lo)
+    finally:
+        vals.unpersist()

@@ -1,0 +1,48 @@
+"""Exact percentiles by band narrowing, checked against a brute-force numpy percentile."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from gridlens.operators.quantiles import exact_percentile
+
+
+def _frame(spark, values):
+    return spark.createDataFrame([(None if v is None else float(v),) for v in values], "x double").repartition(4)
+
+
+def _brute(values, p):
+    clean = np.array([v for v in values if v is not None and not np.isnan(v)], dtype=float)
+    return float(np.percentile(clean, p * 100, method="linear"))
+
+
+@pytest.mark.parametrize("p", [0.0, 0.1, 0.5, 0.73, 1.0])
+def test_narrowing_matches_brute_force(spark, p):
+    rng = np.random.default_rng(7)
+    values = list(rng.normal(50, 20, 3000).round(2))
+    values += [12.5] * 1600                      # one value holding about a third of the rows
+    values += [None, float("nan"), -1e9, 1e9]    # nulls, NaN and far outliers
+    df = _frame(spark, values)
+    # A tiny final band and coarse sketches force several narrowing steps.
+    got = exact_percentile(df, "x", p, accuracy=40, final_distinct=25)
+    assert got == pytest.approx(_brute(values, p), rel=1e-12, abs=1e-9)
+
+
+def test_default_settings_and_even_count(spark):
+    values = [3.0, 1.0, 4.0, 1.0, 5.0, 9.0, 2.0, 6.0]
+    assert exact_percentile(_frame(spark, values), "x", 0.5) == pytest.approx(3.5)
+
+
+def test_all_ties_and_single_value(spark):
+    assert exact_percentile(_frame(spark, [7.0] * 500), "x", 0.5, accuracy=20, final_distinct=1) == 7.0
+    assert exact_percentile(_frame(spark, [None, 2.5]), "x", 0.9) == 2.5
+
+
+def test_empty_gives_none(spark):
+    assert exact_percentile(_frame(spark, [None, None]), "x", 0.5) is None
+
+
+def test_rejects_bad_fraction(spark):
+    with pytest.raises(ValueError):
+        exact_percentile(_frame(spark, [1.0]), "x", 1.5)
