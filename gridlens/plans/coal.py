@@ -107,6 +107,61 @@ def state_load_factor(coal: DataFrame, k: int = 15) -> DataFrame:
                        band("avg_plf", [(">", 65, "high"), (">", 50, "medium")], "low").alias("band"))
 
 
+# Yearly load-factor slope (percentage points per year) beyond which a
+# station's trend counts as rising or falling rather than flat.
+PLF_TREND_STEP = 1.0
+
+
+def coal_receipt_balance(coal: DataFrame) -> DataFrame:
+    """Per station and month: coal received against coal burnt, and the stock change.
+
+    ``net_receipt_kt`` sums receipt minus consumption over the days reporting
+    both; opening and closing stock are the first and last reported total stock
+    of the month (ties on a day broken by the smaller, then larger, figure).
+    ``drawing_down`` marks months that burnt more than they received, the
+    stations living off their stock.
+    """
+    rows = station_days(coal, "daily_receipt", "daily_consumption", "total_stock")
+    dated_stock = F.when(F.col("total_stock").isNotNull(), F.struct("date", "total_stock"))
+    monthly = (rows.groupBy("power_station_name", F.trunc("date", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("days"),
+                    F.sum("daily_receipt").alias("receipt_kt"),
+                    F.sum("daily_consumption").alias("consumption_kt"),
+                    F.sum(F.col("daily_receipt") - F.col("daily_consumption")).alias("net_receipt_kt"),
+                    F.min(dated_stock).alias("_open"),
+                    F.max(dated_stock).alias("_close")))
+    return monthly.select(
+        "power_station_name", "month", F.col("days").cast("int").alias("days"), "receipt_kt",
+        "consumption_kt", "net_receipt_kt",
+        F.col("_open.total_stock").alias("opening_stock_kt"),
+        F.col("_close.total_stock").alias("closing_stock_kt"),
+        (F.col("_close.total_stock") - F.col("_open.total_stock")).alias("stock_change_kt"),
+        (F.col("consumption_kt") > F.col("receipt_kt")).alias("drawing_down"))
+
+
+def plf_trend(coal: DataFrame, step: float = PLF_TREND_STEP) -> DataFrame:
+    """Per station: mean plant load factor of each year and its least-squares trend.
+
+    The slope is in percentage points per year over the station's yearly means
+    (NULL with fewer than two years); ``trend`` is 'rising' above ``step``,
+    'falling' below ``-step`` and 'flat' between.
+    """
+    yearly = (station_days(coal, "plf_prcnt").filter(F.col("plf_prcnt").isNotNull())
+              .groupBy("power_station_name", F.year("date").alias("year"))
+              .agg(F.avg("plf_prcnt").alias("avg_plf")))
+    x = F.col("year").cast("double")
+    per = (yearly.groupBy("power_station_name")
+           .agg(F.count(F.lit(1)).cast("int").alias("years"),
+                F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+                F.min_by("avg_plf", "year").alias("first_avg_plf"),
+                F.max_by("avg_plf", "year").alias("last_avg_plf"),
+                F.regr_slope("avg_plf", x).alias("slope_pct_per_year")))
+    trend = (F.when(F.col("slope_pct_per_year") > step, F.lit("rising"))
+              .when(F.col("slope_pct_per_year") < -step, F.lit("falling"))
+              .when(F.col("slope_pct_per_year").isNotNull(), F.lit("flat")))
+    return per.withColumn("trend", trend)
+
+
 def station_eoq(coal: DataFrame, order_cost: float = EOQ_ORDER_COST,
                 holding_cost: float = EOQ_HOLDING_COST, k: int = 15) -> DataFrame:
     """Economic order quantity and cycle per station; the ``k`` most urgent to reorder.
@@ -251,6 +306,14 @@ def stock_days_quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_days_quality(_coal(spark, data_dir))
 
 
+def coal_receipt_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return coal_receipt_balance(_coal(spark, data_dir))
+
+
+def plf_trend_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plf_trend(_coal(spark, data_dir))
+
+
 def load_coal_stocks_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land coal stocks as a curated table plus a monthly stock-days quality report.
 
@@ -307,6 +370,34 @@ SELECT CAST(row_number() OVER (ORDER BY avg_plf DESC, state_name) AS INTEGER) AS
 FROM per ORDER BY rank LIMIT 15
 """
 
+COAL_RECEIPT_BALANCE_SQL = """
+WITH rows AS (SELECT DISTINCT date, power_station_name, daily_receipt, daily_consumption, total_stock
+              FROM coal_stocks),
+m AS (SELECT power_station_name, CAST(date_trunc('month', date) AS DATE) AS month, CAST(count(*) AS INTEGER) AS days,
+             sum(daily_receipt) AS receipt_kt, sum(daily_consumption) AS consumption_kt,
+             sum(daily_receipt - daily_consumption) AS net_receipt_kt,
+             min((date, total_stock)) FILTER (WHERE total_stock IS NOT NULL) AS o,
+             max((date, total_stock)) FILTER (WHERE total_stock IS NOT NULL) AS c
+      FROM rows GROUP BY 1, 2)
+SELECT power_station_name, month, days, receipt_kt, consumption_kt, net_receipt_kt,
+       o[2] AS opening_stock_kt, c[2] AS closing_stock_kt, c[2] - o[2] AS stock_change_kt,
+       consumption_kt > receipt_kt AS drawing_down
+FROM m
+"""
+
+PLF_TREND_SQL = """
+WITH rows AS (SELECT DISTINCT date, power_station_name, plf_prcnt FROM coal_stocks),
+y AS (SELECT power_station_name, year(date) AS year, avg(plf_prcnt) AS avg_plf
+      FROM rows WHERE plf_prcnt IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT power_station_name, CAST(count(*) AS INTEGER) AS years, min(year) AS first_year, max(year) AS last_year,
+             arg_min(avg_plf, year) AS first_avg_plf, arg_max(avg_plf, year) AS last_avg_plf,
+             regr_slope(avg_plf, CAST(year AS DOUBLE)) AS slope_pct_per_year
+      FROM y GROUP BY 1)
+SELECT *, CASE WHEN slope_pct_per_year > 1.0 THEN 'rising' WHEN slope_pct_per_year < -1.0 THEN 'falling'
+               WHEN slope_pct_per_year IS NOT NULL THEN 'flat' END AS trend
+FROM p
+"""
+
 STATION_EOQ_SQL = f"""
 WITH rows AS (SELECT DISTINCT date, power_station_name, stock_days, daily_requirement, capacity FROM coal_stocks),
 per AS (SELECT power_station_name, avg(daily_requirement) AS daily_requirement,
