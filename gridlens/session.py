@@ -20,6 +20,37 @@ DEFAULT_CONF = {
 }
 
 
+# Bytes of input per file split; input bytes per shuffle partition; the size
+# adaptive execution aims for when it merges small shuffle partitions.
+SPLIT_BYTES = 256 * 1024 * 1024
+SHUFFLE_INPUT_BYTES = 512 * 1024 * 1024
+ADVISORY_BYTES = 256 * 1024 * 1024
+# Upper bound on shuffle partitions: map tasks x reduce partitions is the
+# number of shuffle blocks, which the cluster must track.
+MAX_SHUFFLE_PARTITIONS = 50_000
+
+
+def sized_conf(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Partition settings for a run reading about ``input_bytes`` on ``total_cores`` executor cores.
+
+    Shuffle partitions scale with the input (one per 512 MiB, at least two per
+    core, at most 50,000), so even a shuffle of every input byte keeps tasks to
+    a size that spills gently; the analyses aggregate partially before most
+    shuffles, and adaptive execution merges the resulting small partitions
+    towards 256 MiB. File splits are 256 MiB so map tasks stay few enough for
+    the shuffle block count. Join partitions over 1 GiB are split as skewed.
+    """
+    if input_bytes < 0 or total_cores < 1:
+        raise ValueError("input_bytes must be >= 0 and total_cores >= 1")
+    partitions = min(max(-(-input_bytes // SHUFFLE_INPUT_BYTES), 2 * total_cores), MAX_SHUFFLE_PARTITIONS)
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_BYTES),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * ADVISORY_BYTES),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "gridlens",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a SparkSession with the library's defaults."""

@@ -73,3 +73,17 @@ def test_columns_bind_by_name_in_any_order(spark):
     row = require_columns(df, ENERGY_BALANCE, "energy_balance").collect()[0]
     assert (row.energy_requirement, row.energy_availability, row.state_name) == (2.0, 1.0, "XX")
     assert str(row.month) == "2024-01-01"
+
+
+def test_sized_conf_scales_and_clamps():
+    from gridlens.session import MAX_SHUFFLE_PARTITIONS, sized_conf
+
+    assert sized_conf(10 * 1024 ** 2, 8)["spark.sql.shuffle.partitions"] == "16"
+    assert sized_conf(1024 ** 4, 2000)["spark.sql.shuffle.partitions"] == "4000"
+    assert sized_conf(10 * 1024 ** 4, 2000)["spark.sql.shuffle.partitions"] == "20480"
+    huge = sized_conf(100 * 1024 ** 4, 8000)
+    assert huge["spark.sql.shuffle.partitions"] == str(MAX_SHUFFLE_PARTITIONS)
+    assert (int(huge["spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes"])
+            == 4 * int(huge["spark.sql.adaptive.advisoryPartitionSizeInBytes"]))
+    with pytest.raises(ValueError):
+        sized_conf(1, 0)
