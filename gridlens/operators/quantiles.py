@@ -44,18 +44,21 @@ def exact_percentile(df: DataFrame, col: str, p: float, accuracy: int = NARROW_A
     ignored; an empty column gives None.
 
     Every pass is an aggregate spread over the cluster; the driver sees only a
-    handful of numbers per pass. Each narrowing step shrinks the band by about
+    handful of numbers per pass. A column with at most ``final_distinct``
+    distinct values is finished by SQL's percentile aggregate directly. Each narrowing step shrinks the band by about
     ``accuracy / 4``, so a trillion rows need about three steps.
     """
     if not 0.0 <= p <= 1.0:
         raise ValueError(f"percentile must lie in [0, 1], got {p}")
     vals = (df.select(F.col(col).cast("double").alias("v"))
-              .filter(F.col("v").isNotNull() & ~F.isnan("v"))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+              .filter(F.col("v").isNotNull() & ~F.isnan("v")))
+    n, distinct = vals.agg(F.count(F.lit(1)), F.approx_count_distinct("v")).first()
+    if n == 0:
+        return None
+    if distinct > final_distinct:
+        # Narrowing reads the column several times; keep it rather than recompute it.
+        vals = vals.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n, distinct = vals.agg(F.count(F.lit(1)), F.approx_count_distinct("v")).first()
-        if n == 0:
-            return None
         pos = (n - 1) * p
         r_lo, r_hi = math.floor(pos), math.ceil(pos)
         lo = hi = None
@@ -80,6 +83,10 @@ def exact_percentile(df: DataFrame, col: str, p: float, accuracy: int = NARROW_A
             if narrowed is None or narrowed[3] >= size:
                 break
             lo, hi, below, size, distinct = narrowed
+        if distinct <= final_distinct and lo is None and hi is None:
+            # Few distinct values overall: SQL's exact percentile keeps one
+            # counter per distinct value, so its final merge stays small.
+            return vals.agg(F.percentile("v", F.lit(p))).first()[0]
         counts = vals.filter(_in_band(lo, hi)).groupBy("v").count()
         upto = F.sum("count").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow))
         x_lo, x_hi = (counts.withColumn("upto", upto)
