@@ -45,8 +45,9 @@ def exact_percentile(df: DataFrame, col: str, p: float, accuracy: int = NARROW_A
 
     Every pass is an aggregate spread over the cluster; the driver sees only a
     handful of numbers per pass. A column with at most ``final_distinct``
-    distinct values is finished by SQL's percentile aggregate directly. Each narrowing step shrinks the band by about
-    ``accuracy / 4``, so a trillion rows need about three steps.
+    distinct values is finished by SQL's percentile aggregate directly. Each
+    narrowing step shrinks the band by about ``accuracy / 4``, so a trillion
+    rows need about three steps.
     """
     if not 0.0 <= p <= 1.0:
         raise ValueError(f"percentile must lie in [0, 1], got {p}")
