@@ -11,6 +11,7 @@ whatever the arrival order.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator, Sequence
 
@@ -26,44 +27,71 @@ from gridlens.sources import store
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _change_rows(groups: Sequence[str], values: Sequence[str], version: str):
-    def changes(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        latest = pdf.loc[pdf[version].idxmax()]
-        rows = []
-        old = state.get if state.exists else None
-        if old is None or latest[version] > old[0]:
-            if old is not None:
-                rows.append([*old[1:1 + len(groups)],
-                             *[-(0.0 if v is None or pd.isna(v) else float(v)) for v in old[1 + len(groups):]], -1])
-            new_vals = [latest[v] for v in values]
-            rows.append([*[None if pd.isna(latest[g]) else latest[g] for g in groups],
-                         *[0.0 if pd.isna(v) else float(v) for v in new_vals], 1])
-            state.update(tuple([int(latest[version])]
-                               + [None if pd.isna(latest[g]) else latest[g] for g in groups]
-                               + [None if pd.isna(v) else float(v) for v in new_vals]))
-        yield pd.DataFrame(rows, columns=[*groups, *[f"d_{v}" for v in values], "d_count"])
+def _native(series: pd.Series) -> list:
+    """Plain Python values for the state store: NULL/NaN as None, timestamps as datetimes."""
+    if pd.api.types.is_datetime64_any_dtype(series):
+        return [None if pd.isna(v) else v.to_pydatetime() for v in series]
+    return [None if v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else
+            (v.item() if hasattr(v, "item") else v) for v in series]
+
+
+def _change_rows(key: Sequence[str], groups: Sequence[str], values: Sequence[str], version: str,
+                 stored: Sequence[str]):
+    def changes(bucket, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(pdfs), ignore_index=True)[list(stored)]
+        # The latest version of each record in this batch (copies share a version).
+        pdf = pdf.sort_values(version, kind="stable", na_position="first").drop_duplicates(list(key), keep="last")
+        if state.exists:
+            old = pd.DataFrame({c: list(v) for c, v in zip(stored, state.get)})
+            for c in stored:
+                if pd.api.types.is_datetime64_any_dtype(pdf[c]):
+                    old[c] = pd.to_datetime(old[c])
+        else:
+            old = pdf.iloc[0:0]
+        m = pdf.merge(old, on=list(key), how="left", suffixes=("", "_old"), indicator=True)
+        seen = (m["_merge"] == "both").to_numpy()
+        newer = ~seen | (m[version] > m[f"{version}_old"]).to_numpy()
+
+        def side(rows: pd.DataFrame, suffix: str, sign: int) -> pd.DataFrame:
+            out = {g: rows[g if g in key else g + suffix] for g in groups}
+            for v in values:
+                out[f"d_{v}"] = sign * rows[v + suffix].astype("float64").fillna(0.0)
+            out["d_count"] = sign
+            return pd.DataFrame(out, index=rows.index)
+
+        yield pd.concat([side(m[newer & seen], "_old", -1), side(m[newer], "", 1)], ignore_index=True)
+        if newer.any():
+            kept = pd.concat([old, m.loc[newer, list(stored)]], ignore_index=True)
+            kept = kept.drop_duplicates(list(key), keep="last")
+            state.update(tuple(_native(kept[c]) for c in stored))
     return changes
 
 
 def latest_version_changes(stream: DataFrame, key: Sequence[str], version: str,
-                           groups: Sequence[str], values: Sequence[str]) -> DataFrame:
+                           groups: Sequence[str], values: Sequence[str],
+                           bucket: Sequence[str] | None = None) -> DataFrame:
     """Add/retract change rows (groups, d_<value>..., d_count) from a stream of versioned records.
 
     ``version`` must be a BIGINT column (e.g. microseconds of a timestamp).
-    Values that are NULL contribute 0 to sums.
+    Values that are NULL contribute 0 to sums. ``bucket`` (default ``key``)
+    names columns, each constant per record, whose values group records into
+    one state entry: bucketing many small records (e.g. a meter's hours of
+    one day) means one Python call and one state row per bucket rather than
+    per record, with the same total state.
     """
+    key, groups, values = list(key), list(groups), list(values)
+    bucket = list(bucket) if bucket else key
     types = {f.name: f.dataType for f in stream.schema.fields}
     out_schema = T.StructType([T.StructField(g, types[g]) for g in groups]
                               + [T.StructField(f"d_{v}", T.DoubleType()) for v in values]
                               + [T.StructField("d_count", T.LongType())])
-    state_schema = T.StructType([T.StructField("version", T.LongType())]
-                                + [T.StructField(g, types[g]) for g in groups]
-                                + [T.StructField(v, T.DoubleType()) for v in values])
-    plain = list(dict.fromkeys([*key, version, *groups]))
-    rows = stream.select(*plain, *[F.col(v).cast("double").alias(v) for v in values])
-    return rows.groupBy(*key).applyInPandasWithState(
-        _change_rows(list(groups), list(values), version), out_schema, state_schema, "append",
+    stored = list(dict.fromkeys([*key, version, *groups, *values]))
+    state_schema = T.StructType([T.StructField(c, T.ArrayType(T.DoubleType() if c in values else types[c]))
+                                 for c in stored])
+    plain = list(dict.fromkeys([*bucket, *key, version, *groups]))
+    rows = stream.select(*plain, *[F.col(v).cast("double").alias(v) for v in values if v not in plain])
+    return rows.groupBy(*bucket).applyInPandasWithState(
+        _change_rows(key, groups, values, version, stored), out_schema, state_schema, "append",
         GroupStateTimeout.NoTimeout)
 
 

@@ -155,3 +155,46 @@ def test_report_fails_before_writing_on_missing_column(spark, sf001):
     with pytest.raises(ValueError, match="stock_days"):
         report.analysis_report(spark, bad, out)
     assert not spark.sparkContext._jvm.java.io.File(out).exists()
+
+
+def _readings_batch(spark, rows):
+    from gridlens.sources.schemas import GRID_READINGS
+    return spark.createDataFrame(rows, GRID_READINGS)
+
+
+def test_meter_stream_retracts_corrections_across_batches(spark):
+    # Made-up readings: two meters of one state; the second file resends hours
+    # with corrections (later received_at), an older late copy that must lose,
+    # a null reading and a new day.
+    t = dt.datetime
+    first = [
+        (1, "Alpha", t(2024, 5, 1, 20), 100.0, 5.0, 1.0, t(2024, 5, 1, 21)),
+        (1, "Alpha", t(2024, 5, 1, 21), 110.0, 0.0, 1.0, t(2024, 5, 1, 22)),
+        (2, "Alpha", t(2024, 5, 1, 20), 50.0, None, 1.0, t(2024, 5, 1, 21)),
+        (2, "Alpha", t(2024, 5, 1, 20), 50.0, None, 1.0, t(2024, 5, 1, 21)),
+    ]
+    second = [
+        (1, "Alpha", t(2024, 5, 1, 20), 130.0, 6.0, 1.0, t(2024, 5, 2, 9)),
+        (2, "Alpha", t(2024, 5, 1, 20), 10.0, 1.0, 1.0, t(2024, 5, 1, 20, 30)),
+        (2, "Alpha", t(2024, 5, 1, 21), None, None, 1.0, t(2024, 5, 2, 9)),
+        (1, "Alpha", t(2024, 5, 2, 0), 90.0, 0.0, 1.0, t(2024, 5, 2, 1)),
+    ]
+    data = _scratch()
+    out = _scratch()
+    _readings_batch(spark, first).coalesce(1).write.parquet(f"{data}/grid_readings.parquet")
+    after_first = _rows(feeds.stream_meter_hourly(spark, data, out))
+    assert after_first == [("Alpha", t(2024, 5, 1, 20), 150.0, 5.0, 2), ("Alpha", t(2024, 5, 1, 21), 110.0, 0.0, 1)]
+    _readings_batch(spark, second).coalesce(1).write.mode("append").parquet(f"{data}/grid_readings.parquet")
+    streamed = _rows(feeds.stream_meter_hourly(spark, data, out))
+    # Brute force: the latest received reading of each meter and hour, summed per state and hour.
+    latest = {}
+    for r in first + second:
+        if (r[0], r[2]) not in latest or r[6] > latest[(r[0], r[2])][6]:
+            latest[(r[0], r[2])] = r
+    totals = {}
+    for r in latest.values():
+        d, s, n = totals.get((r[1], r[2]), (0.0, 0.0, 0))
+        totals[(r[1], r[2])] = (d + (r[3] or 0.0), s + (r[4] or 0.0), n + 1)
+    expected = sorted((k[0], k[1], *v) for k, v in totals.items())
+    assert streamed == expected
+    assert _rows(feeds.stream_meter_hourly(spark, data, out)) == expected
