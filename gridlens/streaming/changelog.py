@@ -59,8 +59,9 @@ def _change_rows(key: Sequence[str], groups: Sequence[str], values: Sequence[str
             out["d_count"] = sign
             return pd.DataFrame(out, index=rows.index)
 
-        yield pd.concat([side(m[newer & seen], "_old", -1), side(m[newer], "", 1)], ignore_index=True)
         if newer.any():
+            parts = [side(m[newer & seen], "_old", -1)] if (newer & seen).any() else []
+            yield pd.concat([*parts, side(m[newer], "", 1)], ignore_index=True)
             kept = pd.concat([old, m.loc[newer, list(stored)]], ignore_index=True)
             kept = kept.drop_duplicates(list(key), keep="last")
             state.update(tuple(_native(kept[c]) for c in stored))

@@ -20,6 +20,11 @@ def _micros(col: str) -> F.Column:
     return F.unix_micros(F.col(col).cast("timestamp"))
 
 
+# Reports whose ids fall in one block of this many consecutive ids share a
+# state entry, so the state step runs once per block rather than per report.
+REPORT_BLOCK = 256
+
+
 def stream_outage_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily MW under outage and report count per state over the current version of each report.
 
@@ -28,9 +33,11 @@ def stream_outage_daily(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     table = out_dir or work_dir(spark, "streams", "outage_daily", feed_key(data_dir))
     feed = (read_stream(spark, data_dir, "outage_reports")
-            .select("report_id", _micros("reported_at").alias("version"), "date",
+            .select("report_id", F.floor(F.col("report_id") / F.lit(REPORT_BLOCK)).alias("id_block"),
+                    _micros("reported_at").alias("version"), "date",
                     tidy_label("state_name").alias("state_name"), "cap_under_outage"))
-    changes = latest_version_changes(feed, ["report_id"], "version", ["date", "state_name"], ["cap_under_outage"])
+    changes = latest_version_changes(feed, ["report_id"], "version", ["date", "state_name"], ["cap_under_outage"],
+                                     bucket=["id_block"])
     run_to_end(spark, changes, table, ["date", "state_name"], ["cap_under_outage"])
     cur = read_current(spark, table)
     return (cur.filter(F.col("date").isNotNull() & (F.col("d_count") > 0))

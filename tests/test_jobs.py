@@ -198,3 +198,20 @@ def test_meter_stream_retracts_corrections_across_batches(spark):
     expected = sorted((k[0], k[1], *v) for k, v in totals.items())
     assert streamed == expected
     assert _rows(feeds.stream_meter_hourly(spark, data, out)) == expected
+
+
+def test_outage_stream_split_into_batches_matches_whole_table(spark, odd):
+    feed = spark.read.parquet(f"{odd}/outage_reports.parquet")
+    cut = feed.select(F.percentile_approx("reported_at", 0.6)).first()[0]
+    data = _scratch()
+    out = _scratch()
+    feed.filter(F.col("reported_at") < F.lit(cut)).coalesce(1).write.parquet(f"{data}/outage_reports.parquet")
+    feeds.stream_outage_daily(spark, data, out)
+    rest = feed.filter((F.col("reported_at") >= F.lit(cut)) | F.col("reported_at").isNull())
+    rest.coalesce(1).write.mode("append").parquet(f"{data}/outage_reports.parquet")
+    streamed = _rows(feeds.stream_outage_daily(spark, data, out))
+    expected = duck(odd).execute(outages.STREAM_OUTAGE_DAILY_SQL).fetchall()
+    assert len(streamed) == len(expected)
+    norm = lambda rows: sorted(((r[0], r[1], round(float(r[2]), 6), int(r[3])) for r in rows),
+                               key=lambda r: tuple((x is None, str(x)) for x in r))
+    assert norm(streamed) == norm(expected)
