@@ -85,12 +85,27 @@ ARIMA_SCHEMA = T.StructType([
     T.StructField("observations", T.IntegerType()), T.StructField("status", T.StringType())])
 
 
-def fit_arima_211(y: np.ndarray, long_ar: int = 10):
-    """Hannan-Rissanen estimate of ARIMA(2,1,1) with constant on series ``y``.
-
-    Differences once, fits a long AR to estimate innovations, then regresses the
-    difference on a constant, two lags and the lagged innovation. Returns
-    (c, phi1, phi2, theta1, sigma2, d, e) or None when the series is too short.
+def _css_residuals(d: np.ndarray, start: int, params: np.ndarray):
+    """Innovations of ARMA(2,1) with constant on ``d`` from ``start`` (earlier ones 0), and their gradients."""
+    c, phi1, phi2, theta = params
+    n = len(d)
+    e = np.zeros(n)
+    grad = np.zeros((n, 4))
+    for t in range(start, n):
+        e[t] = d[t] - c - phi1 * d[t - 1] - phi2 * d[t - 2] - theta * e[t - 1]
+        grad[t] = -np.array([1.0, d[t - 1], d[t - 2], e[t - 1]]) - theta * grad[t - 1]
+    return e, grad
+
+
+def fit_arima_211(y: np.ndarray, long_ar: int = 10, iterations: int = 50):
+    """Conditional-least-squares estimate of ARIMA(2,1,1) with constant on series ``y``.
+
+    Differences once; a Hannan-Rissanen regression (long autoregression for the
+    innovations, then the difference on a constant, two lags and the lagged
+    innovation) gives the start, and Gauss-Newton steps with step halving then
+    minimise the sum of squared innovations, keeping the moving-average term
+    invertible. Returns (c, phi1, phi2, theta1, sigma2, d, e) or None when the
+    series is too short.
     """
     d = np.diff(y)
     m = min(long_ar, max(2, len(d) // 5))
@@ -99,18 +114,37 @@ def fit_arima_211(y: np.ndarray, long_ar: int = 10):
     # Long autoregression: d_t on 1, d_{t-1..t-m}.
     X = np.column_stack([np.ones(len(d) - m)] + [d[m - i:len(d) - i] for i in range(1, m + 1)])
     beta, *_ = np.linalg.lstsq(X, d[m:], rcond=None)
-    e = np.zeros(len(d))
-    e[m:] = d[m:] - X @ beta
-    # Second stage from t = m + 2 so that lags and the lagged innovation exist.
+    e0 = np.zeros(len(d))
+    e0[m:] = d[m:] - X @ beta
     t = np.arange(m + 2, len(d))
-    Z = np.column_stack([np.ones(len(t)), d[t - 1], d[t - 2], e[t - 1]])
-    coef, *_ = np.linalg.lstsq(Z, d[t], rcond=None)
-    resid = d[t] - Z @ coef
-    sigma2 = float(resid @ resid / max(len(t) - 4, 1))
-    e_fit = np.zeros(len(d))
-    e_fit[t] = resid
-    c, phi1, phi2, theta1 = (float(v) for v in coef)
-    return c, phi1, phi2, theta1, sigma2, d, e_fit
+    Z = np.column_stack([np.ones(len(t)), d[t - 1], d[t - 2], e0[t - 1]])
+    params, *_ = np.linalg.lstsq(Z, d[t], rcond=None)
+    params[3] = np.clip(params[3], -0.99, 0.99)
+    start = 2
+    e, grad = _css_residuals(d, start, params)
+    sse = float(e @ e)
+    for _ in range(iterations):
+        step, *_ = np.linalg.lstsq(grad[start:], -e[start:], rcond=None)
+        scale, improved = 1.0, False
+        while scale > 1e-6:
+            trial = params + scale * step
+            trial[3] = np.clip(trial[3], -0.99, 0.99)
+            e_t, grad_t = _css_residuals(d, start, trial)
+            sse_t = float(e_t @ e_t)
+            if sse_t < sse:
+                improved = True
+                break
+            scale /= 2
+        if not improved:
+            break
+        gain = (sse - sse_t) / max(sse, 1e-300)
+        params, e, grad, sse = trial, e_t, grad_t, sse_t
+        if gain < 1e-10:
+            break
+    n_fit = len(d) - start
+    sigma2 = sse / max(n_fit - 4, 1)
+    c, phi1, phi2, theta1 = (float(v) for v in params)
+    return c, phi1, phi2, theta1, float(sigma2), d, e
 
 
 def arima_forecast_series(y: np.ndarray, horizon: int = 5):
