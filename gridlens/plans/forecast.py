@@ -86,15 +86,28 @@ ARIMA_SCHEMA = T.StructType([
 
 
 def _css_residuals(d: np.ndarray, start: int, params: np.ndarray):
-    """Innovations of ARMA(2,1) with constant on ``d`` from ``start`` (earlier ones 0), and their gradients."""
-    c, phi1, phi2, theta = params
-    n = len(d)
-    e = np.zeros(n)
-    grad = np.zeros((n, 4))
+    """Innovations of ARMA(2,1) with constant on ``d`` from ``start`` (earlier ones 0), and their gradients.
+
+    Each innovation and gradient follows z_t = u_t - theta * z_{t-1}; the
+    recursion runs over plain floats, which is several times faster than
+    per-step array operations for series of a few thousand days.
+    """
+    c, phi1, phi2, theta = (float(v) for v in params)
+    x = d.tolist()
+    n = len(x)
+    e = [0.0] * n
+    g = [[0.0] * n for _ in range(4)]
+    e_prev = gc = g1 = g2 = gt = 0.0
     for t in range(start, n):
-        e[t] = d[t] - c - phi1 * d[t - 1] - phi2 * d[t - 2] - theta * e[t - 1]
-        grad[t] = -np.array([1.0, d[t - 1], d[t - 2], e[t - 1]]) - theta * grad[t - 1]
-    return e, grad
+        e_t = x[t] - c - phi1 * x[t - 1] - phi2 * x[t - 2] - theta * e_prev
+        gc = -1.0 - theta * gc
+        g1 = -x[t - 1] - theta * g1
+        g2 = -x[t - 2] - theta * g2
+        gt = -e_prev - theta * gt
+        e[t] = e_t
+        g[0][t], g[1][t], g[2][t], g[3][t] = gc, g1, g2, gt
+        e_prev = e_t
+    return np.array(e), np.array(g).T
 
 
 def fit_arima_211(y: np.ndarray, long_ar: int = 10, iterations: int = 50):
