@@ -19,13 +19,13 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import tables
 from gridlens.llm.components import connected_components
-from gridlens.llm.words import gaps_between, let
+from gridlens.llm.words import gaps_between, let, window_hashes
 
 MIN_LINE_CHARS = 20
 SIMILARITY_PERCENT = 80
-# Characters from the beginning of each word on, for signatures; any five characters, for comparison.
-WORD_SHINGLE = r"(?<!\S)(?=(\S[\s\S]{0,7}))"
-SHINGLE = r"(?=([\s\S]{5}))"
+# Signatures use the characters from each word's beginning on, comparisons every run of five.
+SIGNATURE_CHARS = 12
+SHINGLE_CHARS = 5
 # Lines whose signature sets are 0.8 alike share a band with probability 0.999, 0.7 alike with 0.985.
 BANDS, ROWS = 10, 3
 
@@ -36,11 +36,16 @@ def text_lines(docs: DataFrame) -> DataFrame:
         F.char_length("line") >= MIN_LINE_CHARS).withColumn("line_id", F.xxhash64("line"))
 
 
+def word_start_shingles(line: Column) -> Column:
+    """Hashes of the characters that follow the beginning of each word, into the next word where there is one."""
+    return let(F.split(line, " "), lambda w: F.transform(w, lambda word, i: F.hash(
+        F.left(F.concat_ws(" ", word, F.get(w, i + 1)), F.lit(SIGNATURE_CHARS)))))
+
+
 def line_buckets(lines: DataFrame) -> DataFrame:
     """(bucket, line_id): the bands of each distinct line's signature."""
     ranks = [F.min(F.hash("h", F.lit(k))).alias(f"m{k}") for k in range(BANDS * ROWS)]
-    signed = lines.select("line_id", F.explode(F.regexp_extract_all("line", F.lit(WORD_SHINGLE), F.lit(1))).alias("s")).select(
-        "line_id", F.hash("s").alias("h")).groupBy("line_id").agg(*ranks)
+    signed = lines.select("line_id", F.explode(word_start_shingles(F.col("line"))).alias("h")).groupBy("line_id").agg(*ranks)
     return signed.select("line_id", F.explode(F.array(*[
         F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])).alias("bucket"))
 
@@ -65,8 +70,7 @@ def similar_lines(lines: DataFrame, scratch: tables.Scratch) -> DataFrame:
     pairs = scratch.keep(members.where("line_id <> low").select(F.col("low").alias("a"), F.col("line_id").alias("b")).distinct())
     wanted = members.select("line_id").distinct()
     sets = scratch.keep(lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")).select(
-        "line_id", F.array_distinct(F.transform(F.regexp_extract_all("line", F.lit(SHINGLE), F.lit(1)),
-                                                lambda s: F.xxhash64(s))).alias("shingles")))
+        "line_id", F.array_distinct(window_hashes(F.transform(F.split("line", ""), lambda c: F.ascii(c)), SHINGLE_CHARS)).alias("shingles")))
     links = scratch.keep(similar(pairs, sets))
     components = connected_components(links, scratch)
     named = lambda key: components.select(F.col("node").alias(key), F.col("component").alias(f"{key}_component"))
