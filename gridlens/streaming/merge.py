@@ -1,16 +1,17 @@
 """Keep the curated outage table current by merging daily submission batches.
 
-Batches are the calendar days of ``reported_at``. Each run merges every batch
-not yet applied into the stored table by report id: a submission replaces the
-stored row only when its ``reported_at`` is later. Because "latest wins" does
-not depend on the order or grouping of batches, merging all pending days in
-one pass gives the same table as applying them one day at a time in order.
+Each run merges every submission not yet applied into the stored table by
+report id: a submission replaces the stored row only when its ``reported_at`` is
+later. What has been applied is recorded by submission (report id and
+``reported_at``), so a day may arrive in any number of parts. Because "latest
+wins" does not depend on order or grouping, one pass over all that is pending
+gives the same table as applying it one day at a time.
 
 Storage layout under the store folder (every commit is a new folder, nothing
 is rewritten in place):
 
 * ``commits/v=<seq>-<id>/current``  the table after the commit
-* ``commits/v=<seq>-<id>/applied``  every batch day applied so far
+* ``commits/v=<seq>-<id>/applied``  the submissions that commit applied
 * ``commits/v=<seq>-<id>/_committed`` written last; marks the commit complete
 * ``history/v=<seq>-<id>``          versions replaced by that commit
 
@@ -40,14 +41,13 @@ def _commits(spark: SparkSession, base: str) -> list[str]:
 
 
 def submissions(outages: DataFrame) -> DataFrame:
-    """Distinct submissions with their batch day (calendar day of reported_at)."""
-    return (outages.select(*COLUMNS).distinct()
-            .withColumn("batch_day", F.to_date("reported_at")))
+    """Distinct submissions."""
+    return outages.select(*COLUMNS).distinct()
 
 
 def merge_batches(current: DataFrame | None, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(new current table, replaced versions) after upserting ``pending`` submissions into ``current``."""
-    batch = latest_version(pending.drop("batch_day"), ["report_id"], "reported_at", count_versions="new_versions")
+    batch = latest_version(pending, ["report_id"], "reported_at", count_versions="new_versions")
     if current is None:
         merged = batch.withColumn("versions", F.col("new_versions")).drop("new_versions")
         replaced_old = None
@@ -64,36 +64,34 @@ def merge_batches(current: DataFrame | None, pending: DataFrame) -> tuple[DataFr
                                       & (F.col("b.reported_at") > F.col("o.reported_at")))
                         .select("report_id", *[F.col(f"o.{c}").alias(c) for c in COLUMNS[1:]]))
     winners = merged.select("report_id", F.col("reported_at").alias("_win"))
-    losers = (pending.drop("batch_day").join(winners, "report_id")
+    losers = (pending.join(winners, "report_id")
               .filter(F.col("reported_at") != F.col("_win")).drop("_win"))
     replaced = losers if replaced_old is None else replaced_old.unionByName(losers)
     return merged.select(*COLUMNS, "versions"), replaced
 
 
 def merge_outage_submissions(spark: SparkSession, outages: DataFrame, store_dir: str) -> DataFrame:
-    """Apply every not-yet-applied daily batch of ``outages`` to the table in ``store_dir``; return the table."""
+    """Apply every submission of ``outages`` not yet applied to the table in ``store_dir``; return the table."""
     base = store_dir.rstrip("/")
     commits = _commits(spark, base)
     prev = commits[-1] if commits else None
     subs = submissions(outages)
     if prev is not None:
-        applied = spark.read.parquet(f"{prev}/applied")
+        applied = spark.read.parquet(*[f"{commit}/applied" for commit in commits])
         current = spark.read.parquet(f"{prev}/current")
-        pending = subs.join(applied, "batch_day", "left_anti")
+        pending = subs.join(applied, ["report_id", "reported_at"], "left_anti")
     else:
-        applied, current, pending = None, None, subs
+        current, pending = None, subs
     pending = pending.persist()
     if pending.isEmpty():
-        return current if current is not None else spark.createDataFrame([], subs.drop("batch_day").schema)
+        return current if current is not None else subs.withColumn("versions", F.lit(0)).limit(0)
     merged, replaced = merge_batches(current, pending)
-    days = pending.select("batch_day").distinct()
-    all_days = days if applied is None else applied.unionByName(days).distinct()
     seq = (int(prev.rsplit("/v=", 1)[-1][:12]) + 1) if prev else 1
     tag = f"v={seq:012d}-{new_run_id()}"
     commit = f"{base}/commits/{tag}"
     replaced.write.mode("errorifexists").parquet(f"{base}/history/{tag}")
     merged.write.mode("errorifexists").parquet(f"{commit}/current")
-    all_days.write.mode("errorifexists").parquet(f"{commit}/applied")
+    pending.select("report_id", "reported_at").write.mode("errorifexists").parquet(f"{commit}/applied")
     spark.createDataFrame([(seq,)], "seq int").write.mode("errorifexists").parquet(f"{commit}/_committed")
     pending.unpersist()
     return spark.read.parquet(f"{commit}/current")

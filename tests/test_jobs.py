@@ -123,6 +123,21 @@ def test_merge_is_independent_of_batching_and_restarts(spark, odd):
     assert history.count() > 0
 
 
+def test_merge_takes_a_day_in_parts(spark, odd):
+    feed = load(spark, odd, "outage_reports")
+    part = F.pmod(F.xxhash64("report_id", "reported_at"), F.lit(3))
+    store = _scratch()
+    for k in (2, 0, 2):
+        merge.merge_outage_submissions(spark, feed.where(part == k), store)
+    assert _rows(merge.merge_outage_submissions(spark, feed, store)) == _rows(
+        merge.merge_outage_submissions(spark, feed, _scratch()))
+
+
+def test_merge_of_an_empty_feed_has_all_columns(spark, odd):
+    table = merge.merge_outage_submissions(spark, load(spark, odd, "outage_reports").limit(0), _scratch())
+    assert table.columns == [*merge.COLUMNS, "versions"] and table.isEmpty()
+
+
 def test_streams_restart_without_double_counting(spark, odd):
     out = _scratch()
     first = _rows(feeds.stream_outage_daily(spark, odd, out))
