@@ -147,7 +147,20 @@ def carbon_capped_dispatch(offers: DataFrame, demand: DataFrame) -> DataFrame:
     """Least-cost mix per scenario meeting demand within usable capacity and under its emission cap."""
     mixes = lagrangian_mixes(offers, demand).join(
         demand.select("scenario_id", "emission_cap_t_h"), "scenario_id")
-    return capped_optimum(mixes, F.col("emission_cap_t_h"), ["scenario_id"])
+    best = capped_optimum(mixes, F.col("emission_cap_t_h"), ["scenario_id"])
+    return _with_unoffered(demand.select("scenario_id", "demand_gw"), best, ["scenario_id"])
+
+
+def _with_unoffered(cases: DataFrame, best: DataFrame, keys: list[str]) -> DataFrame:
+    """``best`` for every row of ``cases``: a scenario without a usable offer serves only a demand of zero."""
+    found = best.withColumn("_found", F.lit(True)).withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    nothing = F.when(F.col("demand_gw") <= 0, F.lit(0.0))
+    missing = {"status": F.when(F.col("demand_gw") > 0, "insufficient_capacity").otherwise("optimal"), "min_cost": nothing,
+               "unserved_gw": F.greatest("demand_gw", F.lit(0.0)), "emissions_t_h": nothing,
+               "generation_gw": F.when(F.col("demand_gw") <= 0, F.create_map().cast("map<string,double>"))}
+    return cases.join(found, same, "left").select(*keys, *[
+        F.when(F.col("_found"), F.col(c)).otherwise(v).alias(c) for c, v in missing.items()])
 
 
 def carbon_tradeoff(offers: DataFrame, demand: DataFrame, caps=CAP_LADDER_T_H) -> DataFrame:
@@ -158,7 +171,8 @@ def carbon_tradeoff(offers: DataFrame, demand: DataFrame, caps=CAP_LADDER_T_H) -
     """
     ladder = F.array(*[F.lit(c).cast("double") for c in caps])
     mixes = lagrangian_mixes(offers, demand).withColumn("cap_t_h", F.explode(ladder))
-    best = capped_optimum(mixes, F.col("cap_t_h"), ["scenario_id", "cap_t_h"])
+    cases = demand.select("scenario_id", "demand_gw", F.explode(ladder).alias("cap_t_h"))
+    best = _with_unoffered(cases, capped_optimum(mixes, F.col("cap_t_h"), ["scenario_id", "cap_t_h"]), ["scenario_id", "cap_t_h"])
     base = F.first(F.when(F.col("cap_t_h").isNull(), F.col("min_cost")), ignorenulls=True).over(
         Window.partitionBy("scenario_id"))
     inc = F.lit(100.0) * (F.try_divide(F.col("min_cost"), base) - F.lit(1.0))

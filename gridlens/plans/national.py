@@ -46,13 +46,13 @@ def capacity_share_trend(monthly: DataFrame) -> DataFrame:
 
 def capacity_growth(monthly: DataFrame, start=None, end=None) -> DataFrame:
     """First and latest non-NULL monthly figure per source within [start, end], and the growth multiple."""
-    rows = monthly
+    long = monthly.unpivot("month", list(GROWTH_SOURCES), "source", "mw")
+    known = F.col("mw").isNotNull()
     if start is not None:
-        rows = rows.filter(F.col("month") >= F.lit(start))
+        known &= F.col("month") >= F.lit(start)
     if end is not None:
-        rows = rows.filter(F.col("month") <= F.lit(end))
-    long = rows.unpivot("month", list(GROWTH_SOURCES), "source", "mw")
-    when_known = F.when(F.col("mw").isNotNull(), F.col("month"))
+        known &= F.col("month") <= F.lit(end)
+    when_known = F.when(known, F.col("month"))
     per_source = long.groupBy("source").agg(
         F.min(when_known).alias("first_month"), F.min_by("mw", when_known).alias("first_mw"),
         F.max(when_known).alias("latest_month"), F.max_by("mw", when_known).alias("latest_mw"))

@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from gridlens.functions import sum_or_zero
 from gridlens.operators.snapshot import latest_snapshot
 from gridlens.plans import balance, capacity, coal, dispatch, economics, forecast, renewables
+from gridlens.session import feed_key, work_dir
 from gridlens.sources import load
 from gridlens.sources.tables import SCHEMAS, require_columns, table_path
 from gridlens.sources.store import write_text, write_version
@@ -97,6 +98,15 @@ def _csv_ready(df: DataFrame) -> DataFrame:
                       for f in df.schema.fields])
 
 
+def write_summary(headline: DataFrame, out_dir: str) -> None:
+    """Write the headline metrics as a short text next to the report tables."""
+    lines = ["# Report summary", ""] + [
+        f"- {r['metric']}: {float(r['value']):.2f} {r['unit']} (as of {r['as_of']})"
+        if r["value"] is not None else f"- {r['metric']}: n/a"
+        for r in headline.collect()]
+    write_text(headline.sparkSession, lines, out_dir, "summary")
+
+
 def analysis_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Compute and write the report tables (CSV with header) plus a summary document; return the manifest.
 
@@ -115,11 +125,7 @@ def analysis_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     with ThreadPoolExecutor(max_workers=4) as pool:
         written = list(pool.map(write, tables.items()))
     headline = spark.read.option("header", "true").csv(dict((n, p) for n, p, _ in written)["headline_metrics"])
-    lines = ["# Report summary", ""] + [
-        f"- {r['metric']}: {float(r['value']):.2f} {r['unit']} (as of {r['as_of']})"
-        if r["value"] is not None else f"- {r['metric']}: n/a"
-        for r in headline.collect()]
-    write_text(spark, lines, out_dir, "summary")
+    write_summary(headline, out_dir)
     return spark.createDataFrame([(n, int(c)) for n, _, c in written], "table_name string, rows bigint")
 
 
@@ -130,13 +136,17 @@ def dataset_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
                             for _, name, _ in SUMMARY_DATASETS})
 
 
-def headline_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return headline_metrics(load(spark, data_dir, "installed_capacity"), load(spark, data_dir, "renewable_generation"),
-                            load(spark, data_dir, "energy_balance"), load(spark, data_dir, "coal_stocks"))
+def headline_metrics_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The headline metrics, also written with their summary next to the report tables."""
+    metrics = headline_metrics(load(spark, data_dir, "installed_capacity"), load(spark, data_dir, "renewable_generation"),
+                               load(spark, data_dir, "energy_balance"), load(spark, data_dir, "coal_stocks"))
+    folder = out_dir or work_dir(spark, "report", feed_key(data_dir))
+    write_version(_csv_ready(metrics), folder, "headline_metrics", fmt="csv")
+    write_summary(metrics, folder)
+    return metrics
 
 
 def analysis_report_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from gridlens.session import feed_key, work_dir
     return analysis_report(spark, data_dir, out_dir or work_dir(spark, "report", feed_key(data_dir)))
 
 

@@ -10,11 +10,11 @@ from gridlens.functions import plain_decimal
 from gridlens.operators.versions import latest_version
 from gridlens.sources.schemas import NATIONAL_SOURCES
 
-# Figures arrive as JSON numbers or text; reading them as text keeps both, and
-# plain_decimal turns them into numbers afterwards.
+# Figures arrive as JSON numbers or text. A variant keeps the difference: a number
+# may have an exponent, a text must be a plain decimal.
 RECORD_SCHEMA = T.StructType(
     [T.StructField("yyyymm", T.StringType())]
-    + [T.StructField(name, T.StringType()) for name in NATIONAL_SOURCES])
+    + [T.StructField(name, T.VariantType()) for name in NATIONAL_SOURCES])
 
 PAGE_SCHEMA = T.StructType([
     T.StructField("success", T.BooleanType()),
@@ -37,8 +37,11 @@ def page_records(pages: DataFrame) -> DataFrame:
     """
     parsed = pages.select("fetched_at",
                           F.from_json("body", PAGE_SCHEMA, {"mode": "FAILFAST"}).alias("page"))
-    return parsed.select("fetched_at", F.explode("page.result.records").alias("r")).select(
-        "fetched_at", "r.*")
+    records = parsed.select("fetched_at", F.explode("page.result.records").alias("r")).select("fetched_at", "r.*")
+    texts = records.withColumns({f"_{name}": F.try_variant_get(name, "$", "string") for name in NATIONAL_SOURCES})
+    return texts.select("fetched_at", "yyyymm", *[
+        F.when(F.schema_of_variant(name) == "STRING", plain_decimal(f"_{name}")).otherwise(
+            F.try_variant_get(name, "$", "double")).alias(name) for name in NATIONAL_SOURCES])
 
 
 def national_monthly(pages: DataFrame) -> DataFrame:
@@ -48,5 +51,5 @@ def national_monthly(pages: DataFrame) -> DataFrame:
     ym = F.trim("yyyymm")
     month = F.when(ym.rlike(YEAR_MONTH), F.to_date(F.concat(ym, F.lit("01")), "yyyyMMdd"))
     return latest.select(month.alias("month"),
-                         *[plain_decimal(name).alias(name) for name in NATIONAL_SOURCES]
+                         *NATIONAL_SOURCES
                          ).filter(F.col("month").isNotNull())

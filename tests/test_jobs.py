@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.plans import demand, outages, report
+from gridlens.plans import demand, dispatch, national, outages, report
 from gridlens.sources import load
 from gridlens.sources.pages import national_monthly
 from gridlens.streaming import feeds, merge
@@ -123,6 +123,37 @@ def test_merge_is_independent_of_batching_and_restarts(spark, odd):
     assert history.count() > 0
 
 
+def test_json_numbers_may_have_exponents_but_texts_may_not(spark):
+    # A made-up page.
+    body = '{"success": true, "result": {"records": [{"yyyymm": "202401", "solar": 12345678.9, "wind": 0.0005, "hydro": "1e3"}]}}'
+    pages = spark.createDataFrame([(1, "r", 0, dt.datetime(2024, 2, 1), body)],
+                                  "page_id long, resource string, page_offset int, fetched_at timestamp_ntz, body string")
+    row = national_monthly(pages).collect()[0]
+    assert (row.solar, row.wind, row.hydro, row.gas) == (12345678.9, 0.0005, None, None)
+
+
+def test_capacity_growth_over_an_empty_period_is_null(spark, odd):
+    monthly = national_monthly(load(spark, odd, "capacity_pages"))
+    rows = national.capacity_growth(monthly, start=dt.date(2100, 1, 1)).collect()
+    assert rows and all(r.first_month is None and r.growth_multiple is None for r in rows)
+
+
+def test_scenarios_without_offers_are_reported(spark, odd):
+    offers, demand = load(spark, odd, "dispatch_offers"), load(spark, odd, "dispatch_demand").where("demand_gw > 0")
+    lost = demand.first()["scenario_id"]
+    rest = offers.where(F.col("scenario_id") != lost)
+    row = dispatch.carbon_capped_dispatch(rest, demand).where(F.col("scenario_id") == lost).collect()
+    assert [(r.status, r.min_cost) for r in row] == [("insufficient_capacity", None)] and row[0].unserved_gw > 0
+    assert dispatch.carbon_tradeoff(rest, demand).where(F.col("scenario_id") == lost).count() == len(dispatch.CAP_LADDER_T_H)
+
+
+def test_headline_metrics_are_written_with_a_summary(spark, odd):
+    out = _scratch()
+    rows = report.headline_metrics_job(spark, odd, out).count()
+    assert spark.read.option("header", "true").csv(f"{out}/headline_metrics/*").count() == rows
+    assert spark.read.text(f"{out}/summary/*").count() == rows + 2
+
+
 def test_merge_takes_a_day_in_parts(spark, odd):
     feed = load(spark, odd, "outage_reports")
     part = F.pmod(F.xxhash64("report_id", "reported_at"), F.lit(3))
