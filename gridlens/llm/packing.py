@@ -32,9 +32,9 @@ from gridlens.llm.numbering import number_in_tasks, number_rows
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 # Chunks of text whose ids a task remembers, so that frequent ones are encoded once.
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 250_000
 SEPARATOR = "\x01"
-TEXT_BYTES_AT_ONCE = 8_000_000
+TEXT_BYTES_AT_ONCE = 4_000_000
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64())])
 
