@@ -91,6 +91,7 @@ def repeated_windows(docs: DataFrame, window: int, scratch: tables.Scratch) -> D
     shared = grams.groupBy("gram_hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where(
         "low < high").select("gram_hash")
     candidates = scratch.keep(grams.join(shared, "gram_hash").groupBy("doc_id").agg(F.collect_set("pos").alias("found")))
+    scratch.discard(grams)
     reach = window - gram  # how far before the chosen gram its window may start
     for length in doubled_lengths(gram, window):
         windows = scratch.keep(docs.join(candidates, "doc_id").select("doc_id", "text", "found").mapInArrow(
@@ -100,7 +101,9 @@ def repeated_windows(docs: DataFrame, window: int, scratch: tables.Scratch) -> D
         if length < window:
             candidates = scratch.keep(candidates.groupBy("doc_id").agg(F.collect_set("start").alias("found")))
         reach = 0
-    return candidates.where("doc_id > first").groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    found = scratch.keep(candidates.where("doc_id > first").groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts")))
+    scratch.discard(windows)
+    return found
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

@@ -27,6 +27,7 @@ class Scratch:
         self.spark = spark
         self.base = work_dir(spark, "llm", f"{name}-{new_run_id()}")
         self.count = 0
+        self.paths: dict[int, str] = {}
 
     def keep(self, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write ``df`` as a new table and return it as read back."""
@@ -36,7 +37,15 @@ class Scratch:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(table)] = path
+        return table
+
+    def discard(self, table: DataFrame) -> None:
+        """Delete a table that ``keep`` returned, once nothing reads it any more."""
+        context = self.spark.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(self.paths.pop(id(table)))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def with_copy_key(docs: DataFrame, text: str = "text") -> DataFrame:
