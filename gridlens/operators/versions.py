@@ -1,7 +1,7 @@
 """Deduplication of resent rows and selection of the current version of a record.
 
-Both are hash aggregates, so Spark combines copies map-side before the shuffle:
-a key that holds a large share of the rows costs one row per map task on the wire.
+Spark combines copies map-side before the shuffle (by hashing, or by sorting
+where the latest row holds text), so a key that holds a large share of the rows costs one row per map task on the wire.
 """
 
 from __future__ import annotations
