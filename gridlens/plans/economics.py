@@ -30,6 +30,12 @@ PATH_START_GW, PATH_START_YEAR, PATH_END_YEAR = 100.0, 2024, 2030
 PATH_TARGETS_GW = (300, 400, 500)
 SAVING_SPLIT = (("learning_part", 0.60), ("scale_part", 0.25), ("policy_part", 0.15))
 
+# Payback grid: 50 even yearly benefits from 3,000 to 25,000 Rs Cr.
+BENEFIT_LOW, BENEFIT_HIGH, BENEFIT_POINTS = 3000.0, 25000.0, 50
+
+# Share of the cost saved by each doubling of capacity, where none is fitted.
+ASSUMED_LEARNING_RATE, DOUBLINGS = 0.28, 6
+
 
 def projects(storage: DataFrame) -> DataFrame:
     """One row per project (rows sharing project_id are copies)."""
@@ -165,6 +171,53 @@ def project_costs(costs: DataFrame, targets=PATH_TARGETS_GW) -> DataFrame:
                        *[(F.lit(share) * F.col("saving")).alias(name) for name, share in SAVING_SPLIT])
 
 
+def npv_waterfall(storage: DataFrame) -> DataFrame:
+    """Present value of each project's capital cost, revenue, avoided costs and operating cost, with running totals.
+
+    The last running total is the project's net present value in :func:`appraise_projects`.
+    """
+    p = projects(storage).dropna(subset=["capex_cr_mwh", "opex_share", "efficiency", "cycles_per_day"])
+    capex = F.col("storage_gwh") * 1000.0 * F.col("capex_cr_mwh")
+    revenue = F.col("storage_gwh") * F.col("cycles_per_day") * 365.0 * F.col("efficiency") * 1e6 * F.col("tariff_rs_kwh") / 1e7
+    p = p.select("project_id", capex.alias("capex"), revenue.alias("revenue"), "opex_share", "avoided_deficit_cr", "avoided_gas_cr",
+                 annuity(F.col("rate"), F.col("life_years")).alias("annuity"))
+    parts = (("capex", -F.col("capex")),
+             ("energy_revenue", F.col("revenue") * F.col("annuity")),
+             ("avoided_deficit", F.lit(DEFICIT_BENEFIT_SHARE) * F.col("avoided_deficit_cr") * F.col("annuity")),
+             ("avoided_gas", F.col("avoided_gas_cr") * F.col("annuity")),
+             ("opex", -F.col("capex") * F.col("opex_share") * F.col("annuity")))
+    rows, running = [], F.lit(0.0)
+    for position, (component, value) in enumerate(parts, 1):
+        value = F.coalesce(value, F.lit(0.0))
+        running = running + value
+        rows.append(F.struct(F.lit(position).alias("position"), F.lit(component).alias("component"),
+                             value.alias("value_cr"), running.alias("running_cr")))
+    return p.select("project_id", F.inline(F.array(*rows)))
+
+
+def payback_by_benefit(storage: DataFrame, low: float = BENEFIT_LOW, high: float = BENEFIT_HIGH,
+                       points: int = BENEFIT_POINTS) -> DataFrame:
+    """Payback time of each project over evenly spaced yearly benefits; NULL where they don't exceed the operating cost."""
+    p = projects(storage).dropna(subset=["capex_cr_mwh", "opex_share"]).select(
+        "project_id", "opex_share", (F.col("storage_gwh") * 1000.0 * F.col("capex_cr_mwh")).alias("capex"),
+        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("step"))
+    benefit = F.lit(low) + F.col("step") * F.lit(high - low) / F.lit(points - 1)
+    net = F.col("benefit_cr") - F.col("capex") * F.col("opex_share")
+    return p.withColumn("benefit_cr", benefit).select(
+        "project_id", "step", "benefit_cr", F.when(net > 0, F.col("capex") / net).alias("payback_years"))
+
+
+def cost_at_given_learning_rate(costs: DataFrame, learning_rate: float = ASSUMED_LEARNING_RATE,
+                                doublings: int = DOUBLINGS) -> DataFrame:
+    """Cost of each technology and region after each doubling of capacity, from its latest known cost."""
+    start = (costs.where("cum_gw > 0 AND lcoe_rs_kwh > 0").groupBy("technology", "region")
+             .agg(F.max_by(F.struct("cum_gw", "lcoe_rs_kwh"), "year").alias("start")))
+    n = F.col("doublings")
+    return start.withColumn("doublings", F.explode(F.sequence(F.lit(0), F.lit(doublings)))).select(
+        "technology", "region", "doublings", (F.col("start.cum_gw") * F.pow(F.lit(2.0), n)).alias("cum_gw"),
+        (F.col("start.lcoe_rs_kwh") * F.pow(F.lit(1.0 - learning_rate), n)).alias("lcoe_rs_kwh"))
+
+
 NPV_MATRIX_SCHEMA = T.StructType(
     [T.StructField("project_id", T.LongType()), T.StructField("rate", T.DoubleType()),
      T.StructField("rate_label", T.StringType())]
@@ -209,6 +262,18 @@ def project_costs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_costs(load(spark, data_dir, "technology_costs"))
 
 
+def npv_waterfall_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return npv_waterfall(_storage(spark, data_dir))
+
+
+def payback_by_benefit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return payback_by_benefit(_storage(spark, data_dir))
+
+
+def cost_at_given_learning_rate_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cost_at_given_learning_rate(load(spark, data_dir, "technology_costs"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) -----------------
 
 _P = "(SELECT DISTINCT * FROM storage_projects)"
@@ -289,3 +354,30 @@ c AS (SELECT *, a * pow(gw, b) AS lcoe_rs_kwh, a * pow(100, b) - a * pow(gw, b)
 SELECT technology, region, target_gw, year, gw, lcoe_rs_kwh, saving, 0.60 * saving AS learning_part,
        0.25 * saving AS scale_part, 0.15 * saving AS policy_part FROM c
 """
+
+NPV_WATERFALL_SQL = f"""
+WITH p AS (SELECT *, storage_gwh * 1000 * capex_cr_mwh AS capex, {_ANN} AS ann FROM {_P}
+           WHERE capex_cr_mwh IS NOT NULL AND opex_share IS NOT NULL AND efficiency IS NOT NULL AND cycles_per_day IS NOT NULL),
+v AS (SELECT project_id, 1 AS position, 'capex' AS component, -capex AS value_cr FROM p
+      UNION ALL SELECT project_id, 2, 'energy_revenue',
+        coalesce(storage_gwh * cycles_per_day * 365 * efficiency * 1e6 * tariff_rs_kwh / 1e7 * ann, 0) FROM p
+      UNION ALL SELECT project_id, 3, 'avoided_deficit', coalesce(0.3 * avoided_deficit_cr * ann, 0) FROM p
+      UNION ALL SELECT project_id, 4, 'avoided_gas', coalesce(avoided_gas_cr * ann, 0) FROM p
+      UNION ALL SELECT project_id, 5, 'opex', -capex * opex_share * ann FROM p)
+SELECT *, sum(value_cr) OVER (PARTITION BY project_id ORDER BY position) AS running_cr FROM v
+"""
+
+PAYBACK_BY_BENEFIT_SQL = f"""
+WITH b AS (SELECT project_id, CAST(i AS INTEGER) AS step, 3000 + i * 22000.0::DOUBLE / 49 AS benefit_cr,
+                  storage_gwh * 1000 * capex_cr_mwh AS capex, opex_share
+           FROM {_P}, range(0, 50) r(i) WHERE capex_cr_mwh IS NOT NULL AND opex_share IS NOT NULL)
+SELECT project_id, step, benefit_cr,
+       CASE WHEN benefit_cr > capex * opex_share THEN capex / (benefit_cr - capex * opex_share) END AS payback_years
+FROM b
+"""
+
+COST_AT_GIVEN_LEARNING_RATE_SQL = """
+SELECT technology, region, CAST(i AS INTEGER) AS doublings, arg_max(cum_gw, year) * pow(2, i) AS cum_gw,
+       arg_max(lcoe_rs_kwh, year) * pow(0.72, i) AS lcoe_rs_kwh
+FROM technology_costs, range(0, 7) r(i) WHERE cum_gw > 0 AND lcoe_rs_kwh > 0 GROUP BY technology, region, i
+"""

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions import plain_decimal, safe_ratio, sum_or_zero, tidy_label
-from gridlens.functions.text import plain_decimal_sql, tidy_label_sql
+from gridlens.functions.numeric import nan_to_null
+from gridlens.functions.text import is_total_label, plain_decimal_sql, tidy_label_sql
 from gridlens.operators.versions import distinct_rows
 from gridlens.plans.outages import current_reports
 from gridlens.sources import load
@@ -26,6 +27,13 @@ EXTERNALITY_FACTORS = {
     "GAS": (0.45, 0.0),
 }
 
+# Market and external cost in Rs/MWh. Coal: carbon, health, water and land; solar
+# spares emissions, health damage, fuel imports and water, which counts as a benefit.
+SOURCE_COSTS = {
+    "coal": (4500.0, 0.95 * CARBON_USD_PER_T * RS_PER_USD + 120.0 + 30.0 + 45.0),
+    "solar": (2500.0, -(40.0 + 25.0 + 80.0 + 30.0)),
+}
+
 
 def records(gen: DataFrame, *cols: str) -> DataFrame:
     """One row per generation record holding ``cols`` (rows sharing record_id are copies)."""
@@ -86,6 +94,23 @@ def price_externalities(gen: DataFrame) -> DataFrame:
                       (F.col("generation_mwh") * other / 1e7).alias("other_cost_cr"))
 
 
+def social_cost_by_source(gen: DataFrame, renewables: DataFrame) -> DataFrame:
+    """Market, external and social cost of coal and solar generation per state and year; solar's external cost is a benefit."""
+    coal = records(gen, "date", "state_name", "station_type", "todays_gen_act").where(
+        F.upper("station_type").isin("COAL", "LIGNITE")).select("state_name", "date", F.col("todays_gen_act").alias("mu"))
+    solar = renewables.where(~is_total_label("state_name")).select("state_name", "date", nan_to_null("solar_energy").alias("mu"))
+    costs = []
+    for source, rows in (("coal", coal), ("solar", solar)):
+        market, external = SOURCE_COSTS[source]
+        mwh = F.lit(1000.0) * sum_or_zero("mu")
+        costs.append(rows.where(F.col("state_name").isNotNull())
+                     .groupBy(tidy_label("state_name").alias("state_name"), F.year("date").alias("year")).agg(mwh.alias("generation_mwh"))
+                     .select("state_name", "year", F.lit(source).alias("source"), "generation_mwh",
+                             (F.col("generation_mwh") * market / 1e7).alias("market_cost_cr"),
+                             (F.col("generation_mwh") * external / 1e7).alias("external_cost_cr")))
+    return costs[0].union(costs[1]).withColumn("social_cost_cr", F.col("market_cost_cr") + F.col("external_cost_cr"))
+
+
 def station_reliability_scorecard(gen: DataFrame, outages: DataFrame, coal: DataFrame) -> DataFrame:
     """Per station and month: actual and programmed MU, outage reports and MW, and mean coal stock days.
 
@@ -157,6 +182,10 @@ def load_generation_reports_job(spark: SparkSession, data_dir: str, out_dir: str
     return spark.read.parquet(path).select(*CURATED_COLUMNS)
 
 
+def social_cost_by_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return social_cost_by_source(load(spark, data_dir, "generation_reports"), load(spark, data_dir, "renewable_generation"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) -----------------
 
 RECORDS_SQL = "(SELECT DISTINCT * FROM generation_reports)"
@@ -213,3 +242,17 @@ SELECT record_id, date, region, {tidy_label_sql("state_name")} AS state_name, {t
        station_type, power_station, monitored_capacity, todays_gen_prgm, todays_gen_act, reported_at
 FROM {RECORDS_SQL}
 """
+
+SOCIAL_COST_BY_SOURCE_SQL = f"""
+WITH u AS (SELECT state_name, date, 'coal' AS source, todays_gen_act AS mu, 4500 AS market, 0.95 * 51 * 83 + 195 AS external
+           FROM (SELECT DISTINCT ON (record_id) * FROM generation_reports) WHERE upper(station_type) IN ('COAL', 'LIGNITE')
+           UNION ALL
+           SELECT state_name, date, 'solar', CASE WHEN NOT isnan(solar_energy) THEN solar_energy END, 2500, -175
+           FROM renewable_generation WHERE lower(trim(state_name)) <> 'all india'),
+g AS (SELECT {tidy_label_sql('state_name')} AS state_name, CAST(year(date) AS INTEGER) AS year, source, market, external,
+             1000 * coalesce(sum(mu), 0) AS generation_mwh
+      FROM u WHERE state_name IS NOT NULL GROUP BY ALL)
+SELECT state_name, year, source, generation_mwh, generation_mwh * market / 1e7 AS market_cost_cr,
+       generation_mwh * external / 1e7 AS external_cost_cr, generation_mwh * (market + external) / 1e7 AS social_cost_cr
+FROM g
+"""

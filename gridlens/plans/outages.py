@@ -4,7 +4,7 @@ counts and quantiles, and the curated outage table with its quarantine."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions import band, clipped_outage_pct, sum_or_zero, tidy_label
@@ -79,6 +79,24 @@ def top_outage_stations(outages: DataFrame, k: int = 5) -> DataFrame:
     return best.select("state_name", "rank", "power_station", "outage_mw", "reports")
 
 
+def outage_spells(outages: DataFrame) -> DataFrame:
+    """Continuous outages of each generating unit: runs of days that each have a report of capacity out.
+
+    Reports are first reduced to one row per unit and day; numbering a unit's
+    days then leaves the same difference between date and number all through a run.
+    """
+    reports = current_reports(outages, "date", "power_station", "unit_no", "cap_under_outage").where(
+        "date IS NOT NULL AND power_station IS NOT NULL AND unit_no IS NOT NULL AND cap_under_outage > 0")
+    unit = ["power_station", "unit_no"]
+    days = reports.groupBy(*unit, "date").agg(F.count("*").alias("reports"), F.max("cap_under_outage").alias("peak_mw"))
+    run = F.date_sub("date", F.row_number().over(Window.partitionBy(*unit).orderBy("date")))
+    spells = days.withColumn("run", run).groupBy(*unit, "run").agg(
+        F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count("*").cast("int").alias("days"),
+        F.sum("reports").alias("reports"), F.max("peak_mw").alias("peak_mw"))
+    latest = reports.select(F.max("date")).scalar()
+    return spells.select(*unit, "start_date", "end_date", "days", "reports", "peak_mw", (F.col("end_date") == latest).alias("ongoing"))
+
+
 def approx_station_counts(outages: DataFrame, lg_k: int = STATION_SKETCH_LG_K) -> DataFrame:
     """Per state and month: exact distinct reports and a sketch estimate of distinct stations.
 
@@ -181,6 +199,10 @@ def load_outage_reports_job(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(path)
 
 
+def outage_spells_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outage_spells(load(spark, data_dir, "outage_reports"))
+
+
 # Reference SQL (DuckDB, tables as views under their names) -----------------
 
 CURRENT_REPORTS_SQL = """(SELECT * FROM (SELECT DISTINCT * FROM outage_reports)
@@ -238,3 +260,12 @@ WITH v AS (SELECT report_id, CAST(count(DISTINCT reported_at) AS INTEGER) AS ver
 SELECT c.report_id, date, power_station, cap_under_outage, monitored_capacity, reported_at, versions
 FROM {CURRENT_REPORTS_SQL} c JOIN v USING (report_id)
 """
+
+OUTAGE_SPELLS_SQL = """
+WITH r AS (SELECT * FROM (SELECT DISTINCT ON (report_id) * FROM outage_reports ORDER BY report_id, reported_at DESC)
+           WHERE date IS NOT NULL AND power_station IS NOT NULL AND unit_no IS NOT NULL AND cap_under_outage > 0),
+s AS (SELECT *, date - CAST(dense_rank() OVER (PARTITION BY power_station, unit_no ORDER BY date) AS INTEGER) AS run FROM r)
+SELECT power_station, unit_no, min(date) AS start_date, max(date) AS end_date, CAST(count(DISTINCT date) AS INTEGER) AS days,
+       count(*) AS reports, max(cap_under_outage) AS peak_mw, max(date) = (SELECT max(date) FROM r) AS ongoing
+FROM s GROUP BY power_station, unit_no, run
+"""
