@@ -28,6 +28,9 @@ SIGNATURE_CHARS = 12
 SHINGLE_CHARS = 5
 # Lines whose signature sets are 0.8 alike share a band with probability 0.999, 0.7 alike with 0.985.
 BANDS, ROWS = 10, 3
+# Lines and shingles of one block when a bucket is compared throughout.
+BLOCK_LINES, BLOCK_SHINGLES = 100, 200_000
+MAPS = 16
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -58,29 +61,71 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         F.size(F.array_intersect("a_set", "b_set")), lambda c: 100 * c >= SIMILARITY_PERCENT * (sizes - c))).select("a", "b")
 
 
+def bit_map(part: int) -> Column:
+    """One of the 64-bit maps of ``shingles``; every shingle sets one bit in one of them."""
+    return F.aggregate("shingles", F.lit(0).cast("long"), lambda bits, h: F.when(
+        F.shiftright(h, 6).bitwiseAND(F.lit(MAPS - 1)) == part,
+        bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int")))).otherwise(bits))
+
+
+def links_within(bucket_members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) between lines of different components that share a bucket.
+
+    Each pair of blocks of a bucket is one group of bounded size that yields
+    only its links; buckets with the same members are compared once. Bit maps
+    go first: two sets differ in at least as many shingles as their maps in
+    bits, so maps too far apart rule a link out without comparing the sets.
+    """
+    sized = bucket_members.join(sets.select("line_id", F.size("shingles").alias("n")), "line_id")
+    mixed = sized.groupBy("bucket").agg(
+        F.count("*").alias("members"), F.sum("n").alias("size"), F.sum(F.xxhash64("line_id") % (1 << 40)).alias("mark"),
+        F.min("component").alias("low"), F.max("component").alias("high")).where("members > 2 and low <> high").groupBy(
+        "members", "size", "mark").agg(F.min("bucket").alias("bucket"))
+    blocks = F.greatest(F.ceil(F.col("members") / BLOCK_LINES), F.ceil(F.col("size") / BLOCK_SHINGLES)).cast("int")
+    spread = bucket_members.join(mixed.select("bucket", blocks.alias("blocks")), "bucket").withColumn(
+        "own", F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int")).select(
+        "bucket", "line_id", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    mapped = sets.join(spread.select("line_id").distinct(), "line_id", "left_semi").select(
+        "line_id", "shingles", F.size("shingles").alias("n"), *[bit_map(k).alias(f"map{k}") for k in range(MAPS)])
+    # Small in bytes but much work, so the number of partitions is set: adaptive execution would merge them.
+    groups = spread.join(mapped, "line_id").withColumn("row", F.least("own", "other")).withColumn(
+        "column", F.greatest("own", "other")).repartition(
+        4 * sets.sparkSession.sparkContext.defaultParallelism, "bucket", "row", "column").groupBy("bucket", "row", "column").agg(
+        F.collect_list(F.struct("line_id", "component", "own", "n", *[f"map{k}" for k in range(MAPS)], "shingles")).alias("lines"))
+
+    def linked(a: Column, b: Column) -> Column:
+        total = a["n"] + b["n"]
+        apart = sum(F.bit_count(a[f"map{k}"].bitwiseXOR(b[f"map{k}"])) for k in range(MAPS))
+        return (a["component"] != b["component"]) & ((100 + SIMILARITY_PERCENT) * apart <= (100 - SIMILARITY_PERCENT) * total) & (
+            (F.col("row") != F.col("column")) | (a["line_id"] < b["line_id"])) & (
+            (100 + SIMILARITY_PERCENT) * F.size(F.array_intersect(a["shingles"], b["shingles"])) >= SIMILARITY_PERCENT * total)
+
+    side = lambda name: F.filter("lines", lambda line: line["own"] == F.col(name))
+    return groups.withColumn("left", side("row")).withColumn("right", side("column")).select(F.inline(F.flatten(F.transform(
+        "left", lambda a: F.transform(F.filter("right", lambda b: linked(a, b)), lambda b: F.struct(
+            a["line_id"].alias("a"), b["line_id"].alias("b")))))))
+
+
 def similar_lines(lines: DataFrame, scratch: tables.Scratch) -> DataFrame:
     """(node, component) of the lines that resemble another one.
 
-    In each bucket all lines are compared with the smallest; where lines of
-    other components are left, also with the largest.
+    In each bucket all lines are compared with the smallest first, which settles
+    groups of variants at one comparison a line; buckets that still hold several
+    components are then compared throughout.
     """
     buckets = line_buckets(lines)
-    ends = buckets.groupBy("bucket").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
-    members = scratch.keep(buckets.join(ends, "bucket"))
+    shared = buckets.groupBy("bucket").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
+    members = scratch.keep(buckets.join(shared.drop("high"), "bucket"))
     pairs = scratch.keep(members.where("line_id <> low").select(F.col("low").alias("a"), F.col("line_id").alias("b")).distinct())
     wanted = members.select("line_id").distinct()
     sets = scratch.keep(lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")).select(
         "line_id", F.array_distinct(window_hashes(F.transform(F.split("line", ""), lambda c: F.ascii(c)), SHINGLE_CHARS)).alias("shingles")))
     links = scratch.keep(similar(pairs, sets))
     components = connected_components(links, scratch)
-    named = lambda key: components.select(F.col("node").alias(key), F.col("component").alias(f"{key}_component"))
-    apart = scratch.keep(members.where("line_id <> low and line_id <> high").join(named("line_id"), "line_id", "left").join(
-        named("high"), "high", "left").where(
-        F.coalesce("line_id_component", "line_id") != F.coalesce("high_component", "high")).select(
-        F.col("high").alias("a"), F.col("line_id").alias("b")).distinct())
-    if apart.isEmpty():
-        return components
-    return connected_components(links.union(similar(apart, sets)), scratch)
+    placed = members.join(components, F.col("line_id") == F.col("node"), "left").select(
+        "bucket", "line_id", F.coalesce("component", "line_id").alias("component"))
+    more = scratch.keep(links_within(placed, sets))
+    return components if more.isEmpty() else connected_components(links.union(more), scratch)
 
 
 def removed_lines(docs: DataFrame) -> DataFrame:
