@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gridlens.operators.versions import distinct_rows
 from gridlens.sources import load
 
 # Ladder of emission caps (t CO2/h) for the trade-off report; NULL means no cap.
@@ -192,43 +193,43 @@ def solar_counterfactual(demand: DataFrame, levels=SOLAR_LEVELS_GW) -> DataFrame
                        F.lit(0.0).alias("deficit_gw"), (coal * COAL_T_H_PER_GW).alias("co2_t_h"))
 
 
-def market_equilibrium(offers: DataFrame, demand: DataFrame,
+def market_equilibrium(offers: DataFrame, bids: DataFrame, demand: DataFrame,
                        carbon_rs_per_t: float = CARBON_RS_PER_T) -> DataFrame:
-    """Clearing quantity and price per scenario, without and with a carbon tax, and the band between.
+    """Quantity and price per scenario where offers meet demand bids, without and with a carbon tax, and the band between.
 
-    Supply is the step curve of offers in order of (taxed) cost; demand is the
-    scenario's inelastic demand. The price is the cost of the marginal offer,
-    the first whose cumulative usable capacity reaches demand. A scenario
-    whose offers cannot cover demand is marked 'shortage' with no price.
+    The price is the lowest one at which the offers it pays for cover all bids
+    above it; the marginal source is the dearest one running. Where nothing is
+    traded the price is NULL and, without tax, the status 'no_trade'. A scenario
+    has one offer per source and a handful of bids, so its curves are short arrays.
     """
-    rows = usable_offers(offers).join(demand.select("scenario_id", "demand_gw"), "scenario_id")
     tax = F.lit(carbon_rs_per_t / 1000.0) * F.col("emission_tco2_mwh")
-    rows = rows.withColumn("taxed_cost", F.col("cost_rs_kwh") + tax)
-
-    def clearing(cost: str, prefix: str) -> list[Column]:
-        w = Window.partitionBy("scenario_id").orderBy(F.col(cost).asc(), F.col("source").asc()).rowsBetween(
-            Window.unboundedPreceding, 0)
-        return [F.sum("usable_gw").over(w).alias(f"{prefix}cum"), F.col(cost).alias(f"{prefix}price")]
-
-    rows = rows.select("scenario_id", "source", "demand_gw", "usable_gw", *clearing("cost_rs_kwh", "p_"),
-                       *clearing("taxed_cost", "t_"))
-
-    def marginal(prefix: str) -> Column:
-        reached = F.col(f"{prefix}cum") >= F.col("demand_gw")
-        return F.min_by(F.struct(F.col(f"{prefix}price").alias("price"), F.col("source").alias("source")),
-                        F.when(reached, F.col(f"{prefix}cum")))
-
-    per = rows.groupBy("scenario_id").agg(
-        F.first("demand_gw").alias("demand_gw"), F.sum("usable_gw").alias("usable_gw"),
-        marginal("p_").alias("p"), marginal("t_").alias("t"))
-    q = F.least(F.col("demand_gw"), F.col("usable_gw"))
-    return per.select("scenario_id", "demand_gw", q.alias("quantity_gw"),
-                      F.col("p.price").alias("price_rs_kwh"), F.col("p.source").alias("marginal_source"),
-                      F.col("t.price").alias("taxed_price_rs_kwh"), F.col("t.source").alias("taxed_marginal_source"),
-                      (F.col("t.price") - F.col("p.price")).alias("external_cost_band_rs_kwh"),
-                      F.lit(carbon_rs_per_t).alias("carbon_rs_per_t"),
-                      F.when(F.col("usable_gw") < F.col("demand_gw"), F.lit("shortage"))
-                       .otherwise(F.lit("cleared")).alias("status"))
+    supply = usable_offers(offers).where("usable_gw > 0").groupBy("scenario_id").agg(F.collect_list(F.struct(
+        F.col("cost_rs_kwh").alias("price"), (F.col("cost_rs_kwh") + tax).alias("taxed_price"), F.col("usable_gw").alias("gw"),
+        "source")).alias("offers"))
+    wanted = distinct_rows(bids).where("quantity_gw > 0 AND price_rs_kwh IS NOT NULL").groupBy("scenario_id").agg(
+        F.collect_list(F.struct(F.col("price_rs_kwh").alias("price"), F.col("quantity_gw").alias("gw"))).alias("bids"))
+    curves = demand.select("scenario_id").join(supply, "scenario_id", "left").join(wanted, "scenario_id", "left")
+
+    def total(steps: Column) -> Column:
+        return F.aggregate(steps, F.lit(0.0), lambda gw, step: gw + step["gw"])
+
+    def cleared(rows: DataFrame, cost: str, prefix: str) -> DataFrame:
+        running = lambda p: F.filter("offers", lambda o: o[cost] <= p)
+        prices = F.array_sort(F.concat(F.transform("offers", lambda o: o[cost]), F.transform("bids", lambda b: b["price"])))
+        level, quantity = F.col(f"{prefix}level"), F.col(f"{prefix}quantity_gw")
+        rows = rows.withColumn(f"{prefix}level", F.get(F.filter(prices, lambda p: total(running(p)) >= total(
+            F.filter("bids", lambda b: b["price"] > p))), F.lit(0)))
+        rows = rows.withColumn(f"{prefix}quantity_gw", F.coalesce(F.least(
+            total(running(level)), total(F.filter("bids", lambda b: b["price"] >= level))), F.lit(0.0)))
+        dearest = F.array_min(F.transform(running(level), lambda o: F.struct((-o[cost]).alias("order"), o["source"].alias("source"))))
+        return rows.withColumn(f"{prefix}price_rs_kwh", F.when(quantity > 0, level)).withColumn(
+            f"{prefix}marginal_source", F.when(quantity > 0, dearest["source"]))
+
+    rows = cleared(cleared(curves, "price", ""), "taxed_price", "taxed_")
+    return rows.select("scenario_id", "quantity_gw", "price_rs_kwh", "marginal_source", "taxed_quantity_gw", "taxed_price_rs_kwh",
+                       "taxed_marginal_source", (F.col("taxed_price_rs_kwh") - F.col("price_rs_kwh")).alias("external_cost_band_rs_kwh"),
+                       F.lit(carbon_rs_per_t).alias("carbon_rs_per_t"),
+                       F.when(F.col("quantity_gw") > 0, F.lit("cleared")).otherwise(F.lit("no_trade")).alias("status"))
 
 
 # Jobs over the landed tables ------------------------------------------------
@@ -254,7 +255,8 @@ def solar_counterfactual_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def market_equilibrium_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return market_equilibrium(*_tables(spark, data_dir))
+    offers, demand = _tables(spark, data_dir)
+    return market_equilibrium(offers, load(spark, data_dir, "demand_bids"), demand)
 
 
 # Reference SQL (DuckDB, tables as views under their names) -----------------

@@ -62,6 +62,9 @@ DISPATCH_DEMAND = _schema(
     ("scenario_id", L), ("region", S), ("interval_start", TS), ("demand_gw", D),
     ("emission_cap_t_h", D))
 
+DEMAND_BIDS = _schema(
+    ("bid_id", L), ("scenario_id", L), ("buyer", S), ("quantity_gw", D), ("price_rs_kwh", D))
+
 STORAGE_PROJECTS = _schema(
     ("project_id", L), ("state_name", S), ("storage_gwh", D), ("capex_cr_mwh", D),
     ("rate", D), ("life_years", I), ("annual_benefit_cr", D), ("opex_share", D),

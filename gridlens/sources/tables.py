@@ -19,6 +19,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "capacity_pages": schemas.CAPACITY_PAGES,
     "dispatch_offers": schemas.DISPATCH_OFFERS,
     "dispatch_demand": schemas.DISPATCH_DEMAND,
+    "demand_bids": schemas.DEMAND_BIDS,
     "storage_projects": schemas.STORAGE_PROJECTS,
     "technology_costs": schemas.TECHNOLOGY_COSTS,
 }

@@ -125,15 +125,30 @@ def test_tradeoff_cost_never_falls_as_cap_tightens(spark):
             assert all(s == "cap_infeasible" for s in statuses[first:])
 
 
+BID_SCHEMA = "bid_id bigint, scenario_id bigint, buyer string, quantity_gw double, price_rs_kwh double"
+
+
 def test_market_clearing_hand_case(spark):
     offers = spark.createDataFrame([(1, "solar", 50.0, 1.0, 2.0, 0.0), (1, "coal", 100.0, 1.0, 3.0, 1.0),
                                     (1, "gas", 100.0, 1.0, 5.0, 0.4)], OFFER_SCHEMA)
     demand_df = spark.createDataFrame([(1, "X", dt.datetime(2030, 1, 1), 120.0, None)], DEMAND_SCHEMA)
-    r = dispatch.market_equilibrium(offers, demand_df, carbon_rs_per_t=4000.0).collect()[0]
+    clear = lambda *bids: dispatch.market_equilibrium(
+        offers, spark.createDataFrame([(i, 1, "x", gw, price) for i, gw, price in bids], BID_SCHEMA), demand_df,
+        carbon_rs_per_t=4000.0).collect()[0]
+    r = clear((1, 120.0, 10.0))
     # Untaxed: solar then coal, coal is marginal at 3. Taxed: coal costs 7, gas 6.6, so gas is marginal.
     assert (r.marginal_source, r.price_rs_kwh) == ("coal", 3.0)
     assert r.taxed_marginal_source == "gas" and math.isclose(r.taxed_price_rs_kwh, 6.6)
     assert math.isclose(r.external_cost_band_rs_kwh, 3.6) and r.status == "cleared"
+    # A buyer who pays 4 leaves the market once carbon is taxed; a repeated bid counts once.
+    r = clear((1, 40.0, 10.0), (2, 80.0, 4.0), (2, 80.0, 4.0), (3, None, 9.0), (4, 5.0, None))
+    assert (r.quantity_gw, r.price_rs_kwh, r.taxed_quantity_gw, r.taxed_price_rs_kwh) == (120.0, 3.0, 50.0, 4.0)
+    # More wanted than offered: the price rises to what the last buyer served pays.
+    r = clear((1, 200.0, 10.0), (2, 100.0, 8.0))
+    assert (r.quantity_gw, r.price_rs_kwh, r.marginal_source) == (250.0, 8.0, "gas")
+    for bids in ([(1, 10.0, 1.0)], []):
+        r = clear(*bids)
+        assert (r.quantity_gw, r.price_rs_kwh, r.marginal_source, r.status) == (0.0, None, None, "no_trade")
 
 
 def test_planted_segments_recovered(spark):
