@@ -10,19 +10,23 @@ from gridlens.functions import plain_decimal
 from gridlens.operators.versions import latest_version
 from gridlens.sources.schemas import NATIONAL_SOURCES
 
+
+def record_schema(figure: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("yyyymm", T.StringType())] + [T.StructField(name, figure) for name in NATIONAL_SOURCES])
+
+
+# Records with their figures as text, for landing page files as they are.
+RECORD_SCHEMA = record_schema(T.StringType())
+
 # Figures arrive as JSON numbers or text. A variant keeps the difference: a number
 # may have an exponent, a text must be a plain decimal.
-RECORD_SCHEMA = T.StructType(
-    [T.StructField("yyyymm", T.StringType())]
-    + [T.StructField(name, T.VariantType()) for name in NATIONAL_SOURCES])
-
 PAGE_SCHEMA = T.StructType([
     T.StructField("success", T.BooleanType()),
     T.StructField("result", T.StructType([
         T.StructField("total", T.LongType()),
         T.StructField("offset", T.LongType()),
         T.StructField("limit", T.LongType()),
-        T.StructField("records", T.ArrayType(RECORD_SCHEMA)),
+        T.StructField("records", T.ArrayType(record_schema(T.VariantType()))),
     ])),
 ])
 
