@@ -1,12 +1,11 @@
 """Deal documents into shards of equal row counts that keep equal texts together.
 
-Documents of equal text are linked. Every document starts in a shard given by
-its id; then, round by round, linked documents move to the shard where most of
-their group already is, as far as the shard has room. Moves are worked out for
-cells, the documents of a group that started in one shard, so the work grows
-with the groups and not with the pairs in them. Unlinked documents fill the
-room left, so that shard sizes differ by one row at most. A group too large for
-a shard is cut into as few as its room allows.
+Documents of equal text are linked. Groups of equal size are interchangeable, so
+the shards are planned on the number of groups of each size, which are few
+however large the corpus is: largest first, groups go whole to the shards with
+the most room. A group that no shard has room for is cut into as few parts as
+the room left allows. Unlinked documents fill what is free, so that shard sizes
+differ by one row at most.
 
 Defined cases: a null text has no bytes and is linked with nothing; an empty
 table gives an empty result. Other columns are ignored.
@@ -26,84 +25,122 @@ from gridlens.llm.numbering import number_in_tasks, number_rows
 
 SHARDS = 40
 ROW_BYTES = 16
-ROUNDS = 8
-# Moves into a shard are let in by lots, so that its room is kept without ranking them.
-LOTS = 256
 
 
-def settle(cells: DataFrame, room: list[int], scratch: tables.Scratch) -> DataFrame:
-    """Balanced label propagation over ``cells`` (copy_key, home, n): adds ``shard``.
+class Stretches:
+    """Values of rows that are numbered within keys: each of ``rows`` is (key, first number, values...)."""
 
-    ``room`` is the number of rows each shard may hold.
-    """
-    cells = scratch.keep(cells.withColumn("shard", F.col("home")))
-    for _ in range(ROUNDS):
-        load = dict.fromkeys(range(len(room)), 0) | {r[0]: r[1] for r in cells.groupBy("shard").agg(F.sum("n")).collect()}
-        free = {s: room[s] - load[s] for s in load}
-        rank = F.struct(F.col("votes"), F.xxhash64("copy_key", "shard"), F.col("shard"))
-        votes = cells.groupBy("copy_key", "shard").agg(F.sum("n").alias("votes")).withColumn("rank", rank)
-        goals = votes.where(F.col("shard").isin([s for s in free if free[s] > 0])).groupBy("copy_key").agg(F.max("rank").alias("goal"))
-        placed = cells.join(votes.select("copy_key", "shard", "rank"), ["copy_key", "shard"]).join(goals, "copy_key", "left")
-        wishes = scratch.keep(placed.select("copy_key", "home", "n", "shard", F.when(
-            F.col("goal") > F.col("rank"), F.col("goal.shard")).alias("wish"),
-            F.pmod(F.xxhash64("copy_key", "home"), F.lit(LOTS)).cast("int").alias("lot")))
-        demand = wishes.where("wish is not null").groupBy("wish", "lot").agg(F.sum("n").alias("n")).collect()
-        admitted = []
-        for row in sorted(demand):
-            if row["n"] <= free[row["wish"]]:
-                free[row["wish"]] -= row["n"]
-                admitted.append(row["wish"] * LOTS + row["lot"])
-        if not admitted:
-            break
-        cells = scratch.keep(wishes.withColumn("shard", F.when(
-            (F.col("wish") * LOTS + F.col("lot")).isin(admitted), F.col("wish")).otherwise(F.col("shard"))).drop("wish", "lot"))
-    return cells
-
-
-def places(counts: dict[int, int], room: list[int]):
-    """A task function giving each numbered row its shard and slot.
-
-    ``counts`` has the rows per wanted shard; rows beyond a shard's room, and
-    those that want none (shard number ``len(room)``), fill what is free.
+    def __init__(self, rows: list[tuple[int, ...]], values: int, span: int):
+        """``span`` must exceed every number."""
+        table = np.array(sorted(rows), "i8").reshape(-1, 2 + values)
+        self.keys, rank = np.unique(table[:, 0], return_inverse=True)
+        self.span, self.begins, self.values = span, rank * span + table[:, 1], table[:, 2:]
+
+    def find(self, keys: pd.Series, numbers: pd.Series) -> np.ndarray:
+        """One array for each value."""
+        at = np.searchsorted(self.keys, keys.to_numpy()) * self.span + numbers.to_numpy()
+        return self.values[np.searchsorted(self.begins, at, "right") - 1].T
+
+
+def shares(free: np.ndarray, size: int, count: int) -> np.ndarray:
+    """How many of ``count`` groups each shard takes whole so that the room left is as even as possible."""
+    taken = lambda level: np.maximum(free - level, 0) // size
+    if taken(0).sum() <= count:
+        return taken(0)
+    low, high = 0, int(free.max())
+    while high - low > 1:
+        level = (low + high) // 2
+        low, high = (level, high) if taken(level).sum() >= count else (low, level)
+    each = taken(low)
+    each[np.flatnonzero(each > taken(high))[:each.sum() - count]] -= 1
+    return each
+
+
+def plan_groups(sizes: dict[int, int], room: list[int]) -> tuple[list[tuple[int, int, int]], list[list[tuple[int, int]]]]:
+    """Places for ``sizes`` (number of groups by size) in shards with ``room``.
+
+    Returns (size, first group, place) and the parts (shard, rows) of each group
+    that is cut. A place below ``len(room)`` is a shard; ``len(room) + 1 + k`` is
+    the k-th cut group.
     """
-    size = np.array(room)
-    held = np.minimum([counts.get(s, 0) for s in range(len(room))], size)
-    over = np.append(np.array([counts.get(s, 0) for s in range(len(room))]) - held, 0)
-    over_begins = np.cumsum(over) - over
-    free_begins = np.cumsum(size - held) - (size - held)
+    free, places, cuts = np.array(room), [], []
+    for size in sorted(sizes, reverse=True):
+        each, number = shares(free, size, sizes[size]), 0
+        free -= each * size
+        for shard in np.flatnonzero(each).tolist():
+            places.append((size, number, shard))
+            number += int(each[shard])
+        for group in range(number, sizes[size]):
+            parts, rest = [], size
+            while rest:
+                # Full shards first, then the one that the rest fills best.
+                fits = np.flatnonzero(free >= rest)
+                shard = int(fits[free[fits].argmin()] if fits.size else free.argmax())
+                parts.append((shard, min(rest, int(free[shard]))))
+                free[shard] -= parts[-1][1]
+                rest -= parts[-1][1]
+            places.append((size, group, len(room) + 1 + len(cuts)))
+            cuts.append(parts)
+    return places, cuts
+
+
+def plan_slots(counts: dict[int, int], cuts: list[list[tuple[int, int]]], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """(place, first row, shard, slot less row number) for the rows of each place; place ``len(room)`` fills what is free."""
+    used = [counts.get(s, 0) for s in range(len(room))]
+    slots = [(s, 0, s, 0) for s in range(len(room))]
+
+    def lay(place: int, parts: list[tuple[int, int]]) -> None:
+        number = 0
+        for shard, n in parts:
+            slots.append((place, number, shard, used[shard] - number))
+            used[shard] += n
+            number += n
+
+    for k, parts in enumerate(cuts):
+        lay(len(room) + 1 + k, parts)
+    lay(len(room), [(s, room[s] - used[s]) for s in range(len(room)) if room[s] > used[s]])
+    return slots
+
+
+def group_places(groups: DataFrame, places: list[tuple[int, int, int]], total: int) -> DataFrame:
+    """(copy_key, place) of the numbered ``groups``."""
+    stretches = Stretches(places, 1, total + 1)
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            wanted, number = batch["shard"].to_numpy(), batch["number"].to_numpy()
-            limit = np.append(held, 0)[wanted]
-            spare = number >= limit
-            order = number - limit + over_begins[wanted]
-            # Shards without free room share their beginning with the next one.
-            other = np.searchsorted(free_begins, order, "right") - 1
-            shard = np.where(spare, other, wanted)
-            slot = np.where(spare, held[other] + order - free_begins[other], number)
-            yield batch.drop(columns="number").assign(shard=shard.astype("int32"), slot=slot.astype("int64"))
+            (place,) = stretches.find(batch["members"], batch["number"])
+            yield batch[["copy_key"]].assign(place=place.astype("int32"))
 
-    return placed
+    return number_rows(groups, "members").select("copy_key", "members", "number").mapInPandas(placed, "copy_key string, place int")
 
 
 def shard_documents(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """Each document's ``size``, ``text_crc32``, ``shard`` and ``slot``."""
     scratch = tables.Scratch(docs.sparkSession, "sharding")
     text = F.coalesce("text", F.lit("")).cast("binary")
+    # A group's rows are joined by cell, a part of the group, so that a large one is not gathered in one task.
     rows = scratch.keep(tables.with_copy_key(docs).select(
         "doc_id", (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "copy_key",
-        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("home")))
+        F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("cell")))
     total = rows.count()
     room = [total // shards + (s < total % shards) for s in range(shards)]
-    groups = rows.where("copy_key is not null").groupBy("copy_key", "home").agg(F.count("*").alias("n"))
-    linked = groups.groupBy("copy_key").agg(F.sum("n").alias("members")).where("members > 1").select("copy_key")
-    cells = settle(groups.join(linked, "copy_key"), room, scratch)
-    numbered = scratch.keep(number_in_tasks(rows.join(cells.select("copy_key", "home", "shard"), ["copy_key", "home"], "left").select(
-        "doc_id", "size", "text_crc32", F.coalesce("shard", F.lit(shards)).alias("shard")), "shard"))
-    counts = {r["shard"]: r["count"] for r in numbered.groupBy("shard").count().collect()}
-    return number_rows(numbered, "shard").select("doc_id", "size", "text_crc32", "shard", "number").mapInPandas(
-        places(counts, room), "doc_id bigint, size bigint, text_crc32 bigint, shard int, slot bigint")
+    cells = scratch.keep(rows.where("copy_key is not null").groupBy("copy_key", "cell").agg(F.count("*").alias("n")))
+    groups = scratch.keep(number_in_tasks(cells.groupBy("copy_key").agg(F.sum("n").alias("members")).where("members > 1"), "members"))
+    places, cuts = plan_groups({r["members"]: r["count"] for r in groups.groupBy("members").count().collect()}, room)
+    placed_cells = cells.select("copy_key", "cell").join(group_places(groups, places, total), "copy_key")
+    numbered = scratch.keep(number_in_tasks(rows.join(placed_cells, ["copy_key", "cell"], "left").select(
+        "doc_id", "size", "text_crc32", F.coalesce("place", F.lit(shards)).alias("place")), "place"))
+    counts = {r["place"]: r["count"] for r in numbered.groupBy("place").count().collect()}
+    stretches = Stretches(plan_slots(counts, cuts, room), 2, total + 1)
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            place, number = batch.pop("place"), batch.pop("number")
+            shard, slot = stretches.find(place, number)
+            yield batch.assign(shard=shard.astype("int32"), slot=slot + number.to_numpy())
+
+    return number_rows(numbered, "place").select("doc_id", "size", "text_crc32", "place", "number").mapInPandas(
+        placed, "doc_id bigint, size bigint, text_crc32 bigint, shard int, slot bigint")
 
 
 def balanced_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
