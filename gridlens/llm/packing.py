@@ -16,6 +16,7 @@ ignored.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -39,12 +40,17 @@ PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.
                     ("ids_crc32", pa.int64())])
 
 
+def ends_in_letter(word: str) -> bool:
+    """Whether ``word`` still ends in a letter as the tokenizer sees it; some letters become a letter and a mark."""
+    return word.isascii() or unicodedata.normalize("NFC", word).lower()[-1].isalpha()
+
+
 class ChunkEncoder:
     """Ids of whole texts by way of their space-separated chunks.
 
     The tokenizer never joins symbols across white space, nor letters with
     punctuation, so a text's ids are the ids of its chunks in order, and a word
-    with a closing mark has the ids of both. Letter case doesn't matter either.
+    that ends in a letter has, with a closing mark, the ids of both. Letter case doesn't matter either.
     Unknown chunks are encoded together, set apart by a control character.
     """
 
@@ -69,7 +75,9 @@ class ChunkEncoder:
             if chunk in older:
                 known[chunk] = older[chunk]
                 continue
-            stem, close = (chunk[:-1], chunk[-1]) if chunk[-1] in ".," and chunk[:-1].isalpha() else (chunk, "")
+            stem, close = chunk[:-1], chunk[-1]
+            if close not in ".," or not stem.isalpha() or not ends_in_letter(stem):
+                stem, close = chunk, ""
             if stem.isascii() and "<" not in stem:
                 stem = stem.lower()
             if stem is not chunk:
