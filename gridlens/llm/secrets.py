@@ -1,12 +1,14 @@
 """Find secrets in texts: known forms, and strings that look randomly generated.
 
 Known forms are assignments to password-like names, access key ids and long hex
-runs. Beyond them, long unbroken strings with digits are tested for randomness:
+runs. Beyond them, long unbroken strings with letters are tested for randomness:
 their encoding is inferred, and chi-squared uniformity over its alphabet, the
-number of runs about its middle and the correlation of neighbouring symbols are
-combined into one p-value. Long strings betray order more easily than short
-ones, so non-random strings are ruled out by false-discovery control within
-each length class, over the whole corpus; what remains is reported.
+number of runs about its middle, the correlation of neighbouring symbols and the
+share of letters that are common in words are combined into one p-value. Long
+strings betray order more easily than short ones, and strings of letters are
+words more often than those of hex digits, so non-random strings are ruled out
+by false-discovery control within each class of length and encoding, over the
+whole corpus; what remains is reported.
 
 Spans are code point positions, end exclusive. Defined cases: a null text is
 empty and has no spans; equal texts get equal spans; an empty table gives an
@@ -32,14 +34,12 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
 KINDS = ("assign", "access", "hex", "random")
 SPANS = "array<struct<start:int,end:int>>"
 
-# Encodings a candidate may have, narrowest first: pattern and ordered alphabet.
-ENCODINGS = (
-    (r"^(?=.*[0-9])(?=.*[a-f])[0-9a-f]+$", "0123456789abcdef"),
-    (r"^(?=.*[0-9])(?=.*[A-F])[0-9A-F]+$", "0123456789ABCDEF"),
-    (r"^(?=.*[2-7])(?=.*[A-Z])[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
-    (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9]+$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz"),
-    (r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])[A-Za-z0-9+/_-]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"),
-)
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+# Ordered alphabets a candidate may be written in, narrowest first.
+ALPHABETS = (DIGITS + "abcdef", DIGITS + "ABCDEF", LOWER, UPPER, LOWER + "234567", UPPER + "234567", DIGITS + LOWER, DIGITS + UPPER,
+             UPPER + LOWER, DIGITS + UPPER + LOWER, UPPER + LOWER + DIGITS + "+/_-")
+# Four of five letters of European texts are among these twelve.
+UNCOMMON = r"(?i)[^aeionrstlhdu]"
 BINS = 4
 FALSE_DISCOVERY_RATE = 0.05
 BUCKETS_PER_DECADE = 20
@@ -70,8 +70,16 @@ def _tail(z: Column) -> Column:
     return 1 / (1 + F.exp(F.least(1.5976 * z + 0.07056 * z * z * z, F.lit(700.0))))
 
 
-def _battery(symbols: Column, size: Column) -> Column:
-    """Combined p-value of randomness for symbol numbers 0..size-1; small means ordered."""
+def _common(text: Column) -> Column:
+    """Number of letters that are common in words."""
+    return F.char_length(F.regexp_replace(text, UNCOMMON, ""))
+
+
+def _battery(symbols: Column, size: Column, common: Column, share: Column) -> Column:
+    """Combined p-value of randomness for symbol numbers 0..size-1; small means ordered.
+
+    ``common`` symbols are letters common in words, as are a ``share`` of the alphabet.
+    """
     n = F.size(symbols).cast("double")
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
 
@@ -93,21 +101,28 @@ def _battery(symbols: Column, size: Column) -> Column:
     variance = F.greatest(total(F.transform(centred, lambda c: c * c)), F.lit(1e-9))
     serial = total(F.transform(centred, lambda c, i: F.when(i == 0, F.lit(0.0)).otherwise(c * F.get(centred, i - 1)))) / variance
     serial_p = 2 * _tail(F.abs(serial) * F.sqrt(n))
-    return F.least(F.lit(1.0), 3 * F.least(uniform, runs_p, serial_p))
+    wordlike = _tail((common - 0.5 - n * share) / F.sqrt(n * share * (1 - share)))
+    return F.least(F.lit(1.0), 4 * F.least(uniform, runs_p, serial_p, wordlike))
+
+
+def encoding(token: Column) -> Column:
+    """Number of the narrowest of ``ALPHABETS`` that ``token`` fits; null without letters."""
+    return F.when(token.rlike("[A-Za-z]"), F.coalesce(*[
+        F.when(token.rlike(f"^[{letters}]+$"), F.lit(k)) for k, letters in enumerate(ALPHABETS)]))
 
 
 def randomness(token: Column) -> Column:
-    """p-value of ``token`` under random generation; null where no encoding fits."""
-    alphabet = F.coalesce(*[F.when(token.rlike(pattern), F.lit(letters)) for pattern, letters in ENCODINGS])
+    """p-value of ``token`` under random generation; null without letters."""
+    alphabet = F.get(F.array(*[F.lit(letters) for letters in ALPHABETS]), encoding(token))
     chars = F.filter(F.split(token, ""), lambda c: c != "")
     return let(alphabet, lambda letters: F.when(letters.isNotNull(), let(
         F.transform(chars, lambda c: F.instr(letters, c).cast("double") - 1),
-        lambda numbers: _battery(numbers, F.char_length(letters).cast("double")))))
+        lambda numbers: _battery(numbers, F.char_length(letters).cast("double"), _common(token), _common(letters) / F.char_length(letters)))))
 
 
-def length_class(size: Column) -> Column:
-    """Length classes by doubling: 20-31, 32-63, 64-127 and so on."""
-    return F.floor(F.log2(size.cast("double"))).cast("int")
+def token_class(token: Column) -> Column:
+    """Length classes by doubling (16-31, 32-63, 64-127 and so on), each by encoding."""
+    return (len(ALPHABETS) * F.floor(F.log2(F.char_length(token).cast("double"))) + encoding(token)).cast("int")
 
 
 def p_bucket(p: Column) -> Column:
@@ -115,24 +130,24 @@ def p_bucket(p: Column) -> Column:
 
 
 def ordered_limits(docs: DataFrame) -> dict[int, int]:
-    """Per length class, the p-value bucket from which candidates are ruled out as ordered.
+    """Per token class, the p-value bucket from which candidates are ruled out as ordered.
 
-    Benjamini-Hochberg over bucket counts: at most 31 classes of 401 buckets,
-    however many candidates there are.
+    Benjamini-Hochberg over bucket counts: 31 lengths, 11 encodings and 401
+    buckets at most, however many candidates there are.
     """
     counts = docs.where(F.col("text").rlike(CANDIDATE)).select(F.explode(
-        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("token")).where(F.col("token").rlike("[0-9]")).select(
-        length_class(F.char_length("token")).alias("length"), randomness(F.col("token")).alias("p")).where(
-        F.col("p").isNotNull()).groupBy("length", p_bucket(F.col("p")).alias("bucket")).count().collect()
+        F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("token")).select(
+        token_class(F.col("token")).alias("class"), randomness(F.col("token")).alias("p")).where(
+        F.col("p").isNotNull()).groupBy("class", p_bucket(F.col("p")).alias("bucket")).count().collect()
     limits: dict[int, int] = {}
-    for length in {r["length"] for r in counts}:
-        own = {r["bucket"]: r["count"] for r in counts if r["length"] == length}
+    for kind in {r["class"] for r in counts}:
+        own = {r["bucket"]: r["count"] for r in counts if r["class"] == kind}
         total, below, limit = sum(own.values()), 0, MAX_BUCKET + 1
         for bucket in sorted(own, reverse=True):
             below += own[bucket]
             if 10 ** (-bucket / BUCKETS_PER_DECADE) <= FALSE_DISCOVERY_RATE * below / total:
                 limit = bucket
-        limits[length] = limit
+        limits[kind] = limit
     return limits
 
 
@@ -148,9 +163,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             match_spans(text, ACCESS), match_spans(text, HEX)))])).alias("known"))
 
     def generated(token: Column) -> Column:
-        limit = F.coalesce(*[F.when(length_class(F.char_length(token)) == n, F.lit(b)) for n, b in sorted(limits.items())],
-                           F.lit(0))
-        return token.rlike("[0-9]") & F.coalesce(p_bucket(randomness(token)) < limit, F.lit(False))
+        limit = F.try_element_at(F.create_map(*[F.lit(x) for pair in sorted({-1: 0, **limits}.items()) for x in pair]), token_class(token))
+        return F.coalesce(p_bucket(randomness(token)) < limit, F.lit(False))
 
     tokens = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
     extra = F.filter(match_spans(text, CANDIDATE, F.transform(tokens, generated)), lambda s: ~F.exists(
