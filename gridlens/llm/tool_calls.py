@@ -10,8 +10,9 @@ Defined cases: of repeated calls or results the first (by turn) counts; a call w
 has status ``unanswered``, a result without a call ``orphan``; calls that build
 on each other in a circle, or on a call that doesn't exist, have no generation
 and status ``unordered``; arguments that aren't a JSON object, or don't fit the
-schema, are listed in ``problems``; a null id joins nothing. Empty tables give
-an empty result. Other columns are ignored.
+schema, are listed in ``problems``; a null id joins nothing, so each such call is
+``unanswered``, without a generation, and each such result an ``orphan``. Empty
+tables give an empty result. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -44,13 +45,13 @@ def generations(calls: DataFrame, scratch: tables.Scratch) -> DataFrame:
 
 
 def argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
-    """(conv_id, call_id, problems) of calls whose arguments don't fit; ``schemas`` has (tool, parameter, type, required)."""
+    """``calls`` with the ``problems`` of their arguments; ``schemas`` has (tool, parameter, type, required)."""
     declared = schemas.groupBy("tool").agg(F.collect_list(F.struct("parameter", "type", "required")).alias("parameters"))
     types = F.create_map(*[F.lit(x) for pair in JSON_TYPES.items() for x in pair])
     kind = lambda name: F.regexp_replace(F.schema_of_variant(F.try_element_at("given", name)), r"[(<].*$", "")
     parsed = calls.withColumn("v", F.try_parse_json("arguments")).withColumn("given", F.expr("try_cast(v as map<string, variant>)"))
     given = F.map_keys("given")
-    found = parsed.join(declared, "tool", "left").select(*KEY, F.when(F.col("given").isNull(), F.array(F.lit("not an object"))).when(
+    found = parsed.join(declared, "tool", "left").select(*calls.columns, F.when(F.col("given").isNull(), F.array(F.lit("not an object"))).when(
         F.col("parameters").isNull(), F.array(F.lit("unknown tool"))).otherwise(F.concat(
             F.transform(F.filter("parameters", lambda p: p["required"] & ~F.array_contains(given, p["parameter"])),
                         lambda p: F.concat(F.lit("missing "), p["parameter"])),
@@ -69,18 +70,22 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
     ``results``: conv_id, call_id, turn, content.
     """
     scratch = tables.Scratch(calls.sparkSession, "tool-calls")
-    first = lambda rows, names: rows.where("conv_id is not null and call_id is not null").groupBy(*KEY).agg(
+    unnamed = "conv_id is null or call_id is null"
+    first = lambda rows, names: rows.where(f"not ({unnamed})").groupBy(*KEY).agg(
         F.min(F.struct("turn", *names)).alias("r")).select(*KEY, "r.*")
+    unlinked = argument_problems(calls.where(unnamed).select(*KEY, "turn", "tool", "arguments"), schemas).withColumn(
+        "status", F.lit("unanswered")).unionByName(results.where(unnamed).select(
+            *KEY, F.col("turn").alias("result_turn"), "content", F.lit("orphan").alias("status")), allowMissingColumns=True)
     calls = scratch.keep(first(calls, ["tool", "arguments", "after"]))
     answers = first(results, ["content"]).withColumnRenamed("turn", "result_turn")
     linked = calls.join(answers, KEY, "full_outer").join(generations(calls, scratch), KEY, "left").join(
-        argument_problems(calls, schemas), KEY, "left")
+        argument_problems(calls, schemas).select(*KEY, "problems"), KEY, "left")
     status = F.when(F.col("turn").isNull() & F.col("tool").isNull(), "orphan").when(F.col("generation").isNull(), "unordered").when(
         F.col("result_turn").isNull(), "unanswered").when(F.size("problems") > 0, "invalid").otherwise("ok")
     # A variant keeps the keys of every object sorted, so its text is canonical.
     arguments = F.coalesce(F.try_parse_json("arguments"), F.parse_json(F.lit("null")))
     record = F.to_json(F.struct(
         F.to_json(arguments).alias("arguments"), "call_id", "content", "tool"))
-    return linked.withColumn("status", status).select(
+    return linked.withColumn("status", status).drop("after").unionByName(unlinked, allowMissingColumns=True).select(
         *KEY, "generation", "turn", "result_turn", "tool", "status", F.coalesce("problems", F.array().cast("array<string>")).alias("problems"),
         F.when(F.col("status") != "orphan", record).alias("json"))
