@@ -1,8 +1,9 @@
 """Remove lines that repeat, exactly or nearly, in a corpus.
 
 Every distinct line gets a MinHash signature over character shingles taken at
-the beginnings of its words; lines that agree in a band are compared on all
-their character shingles. Links form components by distributed union-find, and
+the beginnings of its words, and throughout its long words, such as addresses
+and text in scripts without spaces; lines that agree in a band are compared on
+all their character shingles. Links form components by distributed union-find, and
 the first line of each component (by document id, then place) is kept; exact
 repeats count as links.
 
@@ -39,16 +40,28 @@ def text_lines(docs: DataFrame) -> DataFrame:
         F.char_length("line") >= MIN_LINE_CHARS).withColumn("line_id", F.xxhash64("line"))
 
 
-def word_start_shingles(line: Column) -> Column:
-    """Hashes of the characters that follow the beginning of each word, into the next word where there is one."""
-    return let(F.split(line, " "), lambda w: F.transform(w, lambda word, i: F.hash(
-        F.left(F.concat_ws(" ", word, F.get(w, i + 1)), F.lit(SIGNATURE_CHARS)))))
+def character_shingles(text: Column) -> Column:
+    """Hashes of every run of ``SHINGLE_CHARS`` characters."""
+    return window_hashes(F.transform(F.split(text, ""), lambda c: F.ascii(c)), SHINGLE_CHARS)
+
+
+def signature_shingles(line: Column) -> Column:
+    """Hashes of the characters that follow the beginning of each word, into the next word where there is one.
+
+    Words as long as a line may be count with all their character shingles instead.
+    """
+    is_long = lambda word: F.char_length(word) >= MIN_LINE_CHARS
+    starts = lambda w: F.transform(w, lambda word, i: F.hash(
+        F.left(F.concat_ws(" ", word, F.get(w, i + 1)), F.lit(SIGNATURE_CHARS))).cast("long"))
+    return let(F.split(line, " "), lambda w: F.when(F.exists(w, is_long), F.concat(
+        F.filter(starts(w), lambda h, i: ~is_long(F.get(w, i))),
+        F.flatten(F.transform(F.filter(w, is_long), character_shingles)))).otherwise(starts(w)))
 
 
 def line_buckets(lines: DataFrame) -> DataFrame:
     """(bucket, line_id): the bands of each distinct line's signature."""
     ranks = [F.min(F.hash("h", F.lit(k))).alias(f"m{k}") for k in range(BANDS * ROWS)]
-    signed = lines.select("line_id", F.explode(word_start_shingles(F.col("line"))).alias("h")).groupBy("line_id").agg(*ranks)
+    signed = lines.select("line_id", F.explode(signature_shingles(F.col("line"))).alias("h")).groupBy("line_id").agg(*ranks)
     return signed.select("line_id", F.explode(F.array(*[
         F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])).alias("bucket"))
 
@@ -119,7 +132,7 @@ def similar_lines(lines: DataFrame, scratch: tables.Scratch) -> DataFrame:
     pairs = scratch.keep(members.where("line_id <> low").select(F.col("low").alias("a"), F.col("line_id").alias("b")).distinct())
     wanted = members.select("line_id").distinct()
     sets = scratch.keep(lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")).select(
-        "line_id", F.array_distinct(window_hashes(F.transform(F.split("line", ""), lambda c: F.ascii(c)), SHINGLE_CHARS)).alias("shingles")))
+        "line_id", F.array_distinct(character_shingles(F.col("line"))).alias("shingles")))
     links = scratch.keep(similar(pairs, sets))
     components = connected_components(links, scratch)
     placed = members.join(components, F.col("line_id") == F.col("node"), "left").select(
