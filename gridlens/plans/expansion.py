@@ -1,133 +1,132 @@
-"""Least-cost yearly build plan of solar, wind and storage per region.
+"""Least-cost build plans of solar, wind and storage.
 
-Capacity built in a year serves every later year. Each region's firm
-capacity at the evening peak must reach its yearly peak demand; builds are
-limited per year and by an annual budget, and spend is discounted at 10%.
+A plan has a peak to meet in every year, existing firm capacity and perhaps a
+yearly budget; its options say what can be built each year, at what cost, and
+how much of it serves the peak. Capacity built in a year serves every later
+year. All years are decided together, at the least discounted cost.
 """
 
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from gridlens.functions import sum_or_zero
-from gridlens.operators.snapshot import latest_snapshot
-from gridlens.plans.capacity import SOLAR_SHARE_OF_RES, WIND_SHARE_OF_RES
+from gridlens.operators import linear_programs
+from gridlens.operators.linear_programs import minimise
 from gridlens.sources import load
 
-# Availability at the 8 PM peak by source.
-PEAK_AVAILABILITY = {"solar": 0.00, "wind": 0.25, "hydro": 0.65, "nuclear": 0.82, "coal": 0.72,
-                     "storage": 1.00}
-# Build cost in Rs Cr per GW by years since the first plan year: solar falls 50 a
-# year to a floor of 600, wind stays at 750, storage falls 200 a year to 3000.
-BUILD_COST = {
-    "solar": lambda t: max(600.0, 900.0 - 50.0 * t),
-    "wind": lambda t: 750.0,
-    "storage": lambda t: max(3000.0, 4000.0 - 200.0 * t),
-}
-MAX_BUILD_GW = {"solar": 40.0, "wind": 12.0, "storage": 5.0}
-ANNUAL_BUDGET_CR = 80000.0
 DISCOUNT_RATE = 0.10
+SHORT_GW = 1e-6
+PLANS_AT_ONCE = 500
+# Costs are solved in thousands, so that all figures of a programme are of similar size.
+COST_UNIT = 1000.0
+BUILDS = "plan_id bigint, region string, year int, source string, build_gw double, shortfall_gw double"
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(linear_programs)
 
-PLAN_SCHEMA = T.StructType([
-    T.StructField("region", T.StringType()), T.StructField("year", T.IntegerType()),
-    T.StructField("source", T.StringType()), T.StructField("build_gw", T.DoubleType()),
-    T.StructField("cumulative_gw", T.DoubleType()), T.StructField("spend_cr", T.DoubleType()),
-    T.StructField("discounted_cr", T.DoubleType()), T.StructField("peak_gw", T.DoubleType()),
-    T.StructField("firm_gw", T.DoubleType()), T.StructField("shortfall_gw", T.DoubleType()),
-    T.StructField("status", T.StringType())])
 
+def least_cost_builds(need: np.ndarray, budget: np.ndarray, cost: np.ndarray, most: np.ndarray, share: np.ndarray,
+                      discount: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Builds (plans, years, sources) and the part of each year's need (plans, years) that can't be met.
 
-def plan_region(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy yearly plan for one region's few (year, peak, existing firm GW) rows.
-
-    Years are taken in order; each year's shortfall is covered from the
-    cheapest unused build slots (source, build year <= year), ranked by
-    discounted cost per firm GW at the peak. Sources with no peak availability
-    are never built. This is exact while budgets do not bind; a plan where a
-    budget limited a choice is marked 'budget_bound', and one that cannot meet
-    a peak 'short'.
+    The total unmet need is made as small as limits and budgets allow, then the
+    discounted cost. ``need`` is above existing capacity; an infinite ``budget`` is no limit.
     """
-    pdf = pdf.sort_values("year")
-    region = pdf["region"].iloc[0]
-    years = [int(y) for y in pdf["year"]]
-    y0 = years[0]
-    existing = float(pdf["existing_firm_gw"].iloc[0])
-    left = {(s, y): MAX_BUILD_GW[s] for s in MAX_BUILD_GW for y in years}
-    budget = {y: ANNUAL_BUDGET_CR for y in years}
-    built = {(s, y): 0.0 for s in MAX_BUILD_GW for y in years}
-    firm, bound, short_any, short_by_year = 0.0, False, False, {}
-    for y, peak in zip(years, pdf["peak_gw"]):
-        need = max(0.0, float(peak) - existing - firm)
-        slots = []
-        for (s, b), room in left.items():
-            avail = PEAK_AVAILABILITY[s]
-            if b <= y and room > 1e-12 and avail > 0:
-                cost = BUILD_COST[s](b - y0)
-                slots.append((cost / (1 + DISCOUNT_RATE) ** (b - y0) / avail, b, s, cost, avail))
-        for _, b, s, cost, avail in sorted(slots):
-            if need <= 1e-12:
-                break
-            gw = min(need / avail, left[(s, b)])
-            affordable = budget[b] / cost
-            if affordable < gw:
-                gw, bound = affordable, True
-            if gw <= 0:
-                continue
-            left[(s, b)] -= gw
-            budget[b] -= gw * cost
-            built[(s, b)] += gw
-            firm += gw * avail
-            need -= gw * avail
-        short_by_year[y] = max(0.0, need)
-        short_any = short_any or need > 1e-9
-    status = "short" if short_any else ("budget_bound" if bound else "optimal")
-    rows, cum, firm_total = [], {s: 0.0 for s in MAX_BUILD_GW}, existing
-    for y, peak in zip(years, pdf["peak_gw"]):
-        firm_total += sum(built[(s, y)] * PEAK_AVAILABILITY[s] for s in MAX_BUILD_GW)
-        for s in MAX_BUILD_GW:
-            gw = built[(s, y)]
-            cum[s] += gw
-            spend = gw * BUILD_COST[s](y - y0)
-            rows.append((region, y, s, gw, cum[s], spend, spend / (1 + DISCOUNT_RATE) ** (y - y0), float(peak),
-                         firm_total, short_by_year[y], status))
-    return pd.DataFrame(rows, columns=[f.name for f in PLAN_SCHEMA.fields])
-
-
-def region_firm_capacity(installed: DataFrame) -> DataFrame:
-    """Existing firm GW at the evening peak per region and for 'All India', from the latest snapshot."""
-    snap = latest_snapshot(installed)
-    sums = (snap.rollup("region").agg(F.grouping("region").alias("_g"),
-                                      *[sum_or_zero(c).alias(c) for c in
-                                        ("res_cap", "hydro_cap", "nuclear_cap", "coal_cap", "lignite_cap")])
-            .filter((F.col("_g") == 1) | F.col("region").isNotNull())
-            .withColumn("region", F.when(F.col("_g") == 1, F.lit("All India")).otherwise(F.col("region"))))
-    a = PEAK_AVAILABILITY
-    firm = (F.col("res_cap") * (SOLAR_SHARE_OF_RES * a["solar"] + WIND_SHARE_OF_RES * a["wind"])
-            + F.col("hydro_cap") * a["hydro"] + F.col("nuclear_cap") * a["nuclear"]
-            + (F.col("coal_cap") + F.col("lignite_cap")) * a["coal"]) / 1000.0
-    return sums.select("region", firm.alias("existing_firm_gw"))
-
-
-def expansion_plan(demand: DataFrame, installed: DataFrame) -> DataFrame:
-    """Yearly build plan per region: peaks are each region's largest demand case in the year.
-
-    Spark reduces demand cases to one peak per (region, year) and joins the
-    region's existing firm capacity; each region's handful of yearly rows is
-    then planned in a grouped pandas function.
+    plans, years, sources = cost.shape
+    builds = years * sources
+    # Columns: builds, capacity beyond the need, unmet need, unused part of each limit, unused budget.
+    surplus, unmet, unused = builds, builds + years, builds + 2 * years
+    rows = np.zeros((plans, 2 * years + builds, 2 * builds + 3 * years))
+    year = np.arange(years)
+    for y in range(years):
+        rows[:, y, :(y + 1) * sources] = share[:, :y + 1].reshape(plans, -1)
+        rows[:, years + builds + y, y * sources:(y + 1) * sources] = cost[:, y] / COST_UNIT
+    rows[:, year, surplus + year] = -1.0
+    limit = np.arange(builds)
+    rows[:, years + limit, limit] = 1.0
+    basis = np.concatenate([unmet + year, unused + np.arange(builds + years)])
+    rows[:, np.arange(len(basis)), basis] = 1.0
+    never_reached = (cost * most).sum(axis=2) + 1.0
+    limits = np.concatenate([np.maximum(need, 0.0), most.reshape(plans, -1), np.minimum(budget, never_reached) / COST_UNIT], axis=1)
+    shortage, spend = np.zeros((2, plans, rows.shape[2]))
+    shortage[:, unmet:unused] = 1.0
+    spend[:, :builds] = (cost / COST_UNIT * discount[:, :, None]).reshape(plans, -1)
+    values = minimise([shortage, spend], rows, limits, basis)
+    return values[:, :builds].reshape(cost.shape), values[:, unmet:unused]
+
+
+def planned_builds(rate: float):
+    """A task function from plans (plan_id, region, years, options) to their builds."""
+
+    def planned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for begin in range(0, len(batch), PLANS_AT_ONCE):
+                part = batch.iloc[begin:begin + PLANS_AT_ONCE]
+                years = [sorted(rows, key=lambda r: r["year"]) for rows in part["years"]]
+                sources = sorted({o["source"] for options in part["options"] for o in options})
+                shape = (len(part), max(map(len, years)), len(sources))
+                need, discount = np.zeros(shape[:2]), np.ones(shape[:2])
+                budget = np.full(shape[:2], np.inf)
+                cost, most, share = np.zeros((3, *shape))
+                for k, (rows, options) in enumerate(zip(years, part["options"], strict=True)):
+                    place = {r["year"]: y for y, r in enumerate(rows)}
+                    for r, y in zip(rows, place.values(), strict=True):
+                        need[k, y] = r["peak_gw"] - r["firm_gw"]
+                        discount[k, y] = (1 + rate) ** (rows[0]["year"] - r["year"])
+                        if r["budget_cr"] is not None and not np.isnan(r["budget_cr"]):
+                            budget[k, y] = max(r["budget_cr"], 0.0)
+                    for o in options:
+                        if o["year"] in place:
+                            at = k, place[o["year"]], sources.index(o["source"])
+                            cost[at], most[at], share[at] = o["cost_cr_gw"], o["max_gw"], o["peak_share"]
+                builds, unmet = least_cost_builds(need, budget, cost, most, share, discount)
+                yield pd.DataFrame(
+                    [(plan, region, r["year"], source, builds[k, y, s], unmet[k, y])
+                     for k, (plan, region, rows) in enumerate(zip(part["plan_id"], part["region"], years, strict=True))
+                     for y, r in enumerate(rows) for s, source in enumerate(sources)],
+                    columns=["plan_id", "region", "year", "source", "build_gw", "shortfall_gw"])
+
+    return planned
+
+
+def expansion_plan(peaks: DataFrame, options: DataFrame, rate: float = DISCOUNT_RATE) -> DataFrame:
+    """What each plan builds every year, at the least discounted cost that meets its peaks.
+
+    One row per plan, year and source on offer, with the capacity built so far,
+    spend, and the firm capacity of the year after all builds. A plan whose
+    peaks can't all be met has status ``short``: it comes as close as limits and
+    budgets allow, and ``shortfall_gw`` says by how much each year misses. Options
+    in years without a peak are left out; a plan without options has no rows.
+
+    A plan has a few years and sources, so Spark gathers each into one row;
+    tasks then solve hundreds of plans together.
     """
-    peaks = demand.groupBy("region", F.year("interval_start").alias("year")).agg(
-        F.max("demand_gw").alias("peak_gw"))
-    rows = peaks.join(region_firm_capacity(installed), "region", "left").fillna(0.0, ["existing_firm_gw"])
-    return rows.groupBy("region").applyInPandas(plan_region, PLAN_SCHEMA)
+    once = lambda df, keys: df.groupBy(*keys).agg(*[F.first(c).alias(c) for c in df.columns if c not in keys])
+    peaks, options = once(peaks, ["plan_id", "year"]), once(options, ["plan_id", "year", "source"])
+    plans = peaks.groupBy("plan_id").agg(
+        F.first("region").alias("region"), F.collect_list(F.struct("year", "peak_gw", "firm_gw", "budget_cr")).alias("years")).join(
+        options.groupBy("plan_id").agg(F.collect_list(F.struct("year", "source", "cost_cr_gw", "max_gw", "peak_share")).alias("options")),
+        "plan_id")
+    builds = plans.mapInPandas(planned_builds(rate), BUILDS)
+    offered = builds.join(options, ["plan_id", "year", "source"]).join(
+        peaks.select("plan_id", "year", "peak_gw", F.col("firm_gw").alias("existing_gw")), ["plan_id", "year"])
+    # Windows stay within one plan.
+    plan = "PARTITION BY plan_id"
+    return offered.select(
+        "plan_id", "region", "year", "source", "build_gw",
+        F.expr(f"sum(build_gw) OVER ({plan}, source ORDER BY year)").alias("cumulative_gw"),
+        (F.col("build_gw") * F.col("cost_cr_gw")).alias("spend_cr"),
+        F.expr(f"build_gw * cost_cr_gw / power({1 + rate}D, year - min(year) OVER ({plan}))").alias("discounted_cr"), "peak_gw",
+        F.expr(f"existing_gw + sum(build_gw * peak_share) OVER ({plan} ORDER BY year)").alias("firm_gw"), "shortfall_gw",
+        F.expr(f"if(max(shortfall_gw) OVER ({plan}) > {SHORT_GW}, 'short', 'met')").alias("status"))
 
 
 def expansion_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return expansion_plan(load(spark, data_dir, "dispatch_demand"), load(spark, data_dir, "installed_capacity"))
+    return expansion_plan(load(spark, data_dir, "plan_peaks"), load(spark, data_dir, "build_options"))

@@ -65,6 +65,12 @@ DISPATCH_DEMAND = _schema(
 DEMAND_BIDS = _schema(
     ("bid_id", L), ("scenario_id", L), ("buyer", S), ("quantity_gw", D), ("price_rs_kwh", D))
 
+PLAN_PEAKS = _schema(
+    ("plan_id", L), ("region", S), ("year", I), ("peak_gw", D), ("firm_gw", D), ("budget_cr", D))
+
+BUILD_OPTIONS = _schema(
+    ("plan_id", L), ("year", I), ("source", S), ("cost_cr_gw", D), ("max_gw", D), ("peak_share", D))
+
 STORAGE_PROJECTS = _schema(
     ("project_id", L), ("state_name", S), ("storage_gwh", D), ("capex_cr_mwh", D),
     ("rate", D), ("life_years", I), ("annual_benefit_cr", D), ("opex_share", D),

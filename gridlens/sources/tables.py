@@ -20,6 +20,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "dispatch_offers": schemas.DISPATCH_OFFERS,
     "dispatch_demand": schemas.DISPATCH_DEMAND,
     "demand_bids": schemas.DEMAND_BIDS,
+    "plan_peaks": schemas.PLAN_PEAKS,
+    "build_options": schemas.BUILD_OPTIONS,
     "storage_projects": schemas.STORAGE_PROJECTS,
     "technology_costs": schemas.TECHNOLOGY_COSTS,
 }

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.plans import dispatch, expansion, forecast, segments
+from gridlens.plans import dispatch, forecast, segments
 
 OFFER_SCHEMA = ("scenario_id long, source string, capacity_gw double, availability double, cost_rs_kwh double, "
                 "emission_tco2_mwh double")
@@ -236,19 +236,3 @@ def test_arima_job_marks_short_series(spark):
     out = forecast.arima_demand_forecast(readings).collect()
     assert len(out) == 5 and {r.status for r in out} == {"too_short"}
     assert [r.date for r in out][0] == dt.date(2024, 1, 6)
-
-
-def test_expansion_plan_meets_peaks_within_limits():
-    pdf = pd.DataFrame({"region": "R", "year": [2025, 2026, 2027, 2028], "peak_gw": [100.0, 104.0, 103.0, 112.0],
-                        "existing_firm_gw": 99.0})
-    out = expansion.plan_region(pdf)
-    assert set(out.status) == {"optimal"}
-    firm = out.groupby("year").firm_gw.first()
-    peaks = pdf.set_index("year").peak_gw
-    assert all(firm[y] >= peaks[y] - 1e-9 for y in peaks.index)
-    assert (out.build_gw <= out.source.map(expansion.MAX_BUILD_GW) + 1e-9).all()
-    assert (out.loc[out.source == "solar", "build_gw"] == 0).all()
-    spend = out.groupby("year").spend_cr.sum()
-    assert (spend <= expansion.ANNUAL_BUDGET_CR + 1e-6).all()
-    short = expansion.plan_region(pdf.assign(peak_gw=[100.0, 200.0, 300.0, 400.0]))
-    assert set(short.status) == {"short"} and short.shortfall_gw.max() > 0
