@@ -9,19 +9,20 @@ from collections.abc import Sequence
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gridlens.operators import arima
+from gridlens.operators.arima import expected_levels
 from gridlens.operators.fits import quadratic_fit
 from gridlens.plans.demand import annual_peak_demand, state_hourly
 from gridlens.sources import load
 
-Z_95 = 1.959963984540054
-
 # The grouped pandas functions below are shipped to Python workers by value,
 # so workers need numpy and pandas but not this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(arima)
 
 
 def quadratic_forecast(series: DataFrame, keys: Sequence[str], year: str = "year",
@@ -38,17 +39,21 @@ def quadratic_forecast(series: DataFrame, keys: Sequence[str], year: str = "year
                                  horizon, min_points)
         return out.drop("_series")
     keys = list(keys)
-    first = series.groupBy(*keys).agg(F.min(year).alias("_first"), F.max(year).alias("_last"))
-    pts = series.join(first, keys).withColumn("_x", F.col(year) - F.col("_first"))
-    fit = quadratic_fit(pts, keys, "_x", value).join(first, keys).filter(
-        (F.col("points") >= min_points) & F.col("c").isNotNull())
-    future = fit.withColumn(year, F.explode(F.sequence(F.col("_last") + 1, F.col("_last") + horizon)))
-    x = (F.col(year) - F.col("_first")).cast("double")
-    forecast = future.select(*keys, F.col(year).cast("int").alias(year), F.lit("forecast").alias("kind"),
-                             F.bround(F.col("a") + F.col("b") * x + F.col("c") * x * x, 0).alias(value))
-    actual = series.select(*keys, F.col(year).cast("int").alias(year), F.lit("actual").alias("kind"),
-                           F.col(value).cast("double").alias(value))
-    return actual.unionByName(forecast)
+    own = Window.partitionBy(*keys)
+    points = series.withColumn("_first", F.min(year).over(own)).withColumn("_x", F.col(year) - F.col("_first"))
+    # A series has one value a year, so its history fits beside its sums in one row.
+    fit = quadratic_fit(points, keys, "_x", value, F.min("_first").alias("_first"), F.max(year).alias("_last"),
+                        F.collect_list(F.struct(F.col(year).cast("int").alias(year), F.lit("actual").alias("kind"),
+                                                F.col(value).cast("double").alias(value))).alias("_history"))
+
+    def forecast(at: Column) -> Column:
+        x = (at - F.col("_first")).cast("double")
+        return F.struct(at.cast("int").alias(year), F.lit("forecast").alias("kind"),
+                        F.bround(F.col("a") + F.col("b") * x + F.col("c") * x * x, 0).alias(value))
+
+    future = F.when((F.col("points") >= min_points) & F.col("c").isNotNull(),
+                    F.transform(F.sequence(F.col("_last") + 1, F.col("_last") + horizon), forecast))
+    return fit.select(*keys, F.inline(F.concat("_history", F.coalesce(future, F.slice("_history", 1, 0)))))
 
 
 def peak_demand_forecast(readings: DataFrame, horizon: int = 5) -> DataFrame:
@@ -85,134 +90,77 @@ ARIMA_SCHEMA = T.StructType([
     T.StructField("observations", T.IntegerType()), T.StructField("status", T.StringType())])
 
 
-def _css_residuals(d: np.ndarray, start: int, params: np.ndarray):
-    """Innovations of ARMA(2,1) with constant on ``d`` from ``start`` (earlier ones 0), and their gradients.
+LEAST_DAYS = 20
 
-    Each innovation and gradient follows z_t = u_t - theta * z_{t-1}; the
-    recursion runs over plain floats, which is several times faster than
-    per-step array operations for series of a few thousand days.
-    """
-    c, phi1, phi2, theta = (float(v) for v in params)
-    x = d.tolist()
-    n = len(x)
-    e = [0.0] * n
-    g = [[0.0] * n for _ in range(4)]
-    e_prev = gc = g1 = g2 = gt = 0.0
-    for t in range(start, n):
-        e_t = x[t] - c - phi1 * x[t - 1] - phi2 * x[t - 2] - theta * e_prev
-        gc = -1.0 - theta * gc
-        g1 = -x[t - 1] - theta * g1
-        g2 = -x[t - 2] - theta * g2
-        gt = -e_prev - theta * gt
-        e[t] = e_t
-        g[0][t], g[1][t], g[2][t], g[3][t] = gc, g1, g2, gt
-        e_prev = e_t
-    return np.array(e), np.array(g).T
-
-
-def fit_arima_211(y: np.ndarray, long_ar: int = 10, iterations: int = 50):
-    """Conditional-least-squares estimate of ARIMA(2,1,1) with constant on series ``y``.
-
-    Differences once; a Hannan-Rissanen regression (long autoregression for the
-    innovations, then the difference on a constant, two lags and the lagged
-    innovation) gives the start, and Gauss-Newton steps with step halving then
-    minimise the sum of squared innovations, keeping the moving-average term
-    invertible. Returns (c, phi1, phi2, theta1, sigma2, d, e) or None when the
-    series is too short.
-    """
-    d = np.diff(y)
-    m = min(long_ar, max(2, len(d) // 5))
-    if len(d) < m + 12:
-        return None
-    # Long autoregression: d_t on 1, d_{t-1..t-m}.
-    X = np.column_stack([np.ones(len(d) - m)] + [d[m - i:len(d) - i] for i in range(1, m + 1)])
-    beta, *_ = np.linalg.lstsq(X, d[m:], rcond=None)
-    e0 = np.zeros(len(d))
-    e0[m:] = d[m:] - X @ beta
-    t = np.arange(m + 2, len(d))
-    Z = np.column_stack([np.ones(len(t)), d[t - 1], d[t - 2], e0[t - 1]])
-    params, *_ = np.linalg.lstsq(Z, d[t], rcond=None)
-    params[3] = np.clip(params[3], -0.99, 0.99)
-    start = 2
-    e, grad = _css_residuals(d, start, params)
-    sse = float(e @ e)
-    for _ in range(iterations):
-        step, *_ = np.linalg.lstsq(grad[start:], -e[start:], rcond=None)
-        scale, improved = 1.0, False
-        while scale > 1e-6:
-            trial = params + scale * step
-            trial[3] = np.clip(trial[3], -0.99, 0.99)
-            e_t, grad_t = _css_residuals(d, start, trial)
-            sse_t = float(e_t @ e_t)
-            if sse_t < sse:
-                improved = True
-                break
-            scale /= 2
-        if not improved:
-            break
-        gain = (sse - sse_t) / max(sse, 1e-300)
-        params, e, grad, sse = trial, e_t, grad_t, sse_t
-        if gain < 1e-10:
-            break
-    n_fit = len(d) - start
-    sigma2 = sse / max(n_fit - 4, 1)
-    c, phi1, phi2, theta1 = (float(v) for v in params)
-    return c, phi1, phi2, theta1, float(sigma2), d, e
-
-
-def arima_forecast_series(y: np.ndarray, horizon: int = 5):
-    """Point forecasts and 95% half-widths of ARIMA(2,1,1) with constant for the next ``horizon`` steps."""
-    est = fit_arima_211(y)
-    if est is None:
-        return None
-    c, phi1, phi2, theta1, sigma2, d, e = est
-    d_hist, e_last = list(d[-2:]), e[-1]
-    level, out = float(y[-1]), []
-    for h in range(horizon):
-        nxt = c + phi1 * d_hist[-1] + phi2 * d_hist[-2] + (theta1 * e_last if h == 0 else 0.0)
-        d_hist.append(nxt)
-        level += nxt
-        out.append(level)
-    # Psi weights of the level process (1 - phi1 B - phi2 B^2)(1 - B) y = c + (1 + theta1 B) e.
-    a = [1.0 + phi1, phi2 - phi1, -phi2]
-    psi = [1.0]
-    for j in range(1, horizon):
-        v = (theta1 if j == 1 else 0.0) + sum(a[i - 1] * psi[j - i] for i in range(1, 4) if j - i >= 0)
-        psi.append(v)
-    half = [Z_95 * np.sqrt(sigma2 * sum(p * p for p in psi[:h + 1])) for h in range(horizon)]
-    return np.array(out), np.array(half)
+
+def on_calendar(pdf: pd.DataFrame) -> pd.Series:
+    """The daily peaks of one state by date, with NaN on days without one."""
+    peaks = pdf.assign(date=pd.to_datetime(pdf["date"])).set_index("date")["peak_mw"].astype("float64").sort_index()
+    return peaks.asfreq("D")
 
 
 def _arima_group(pdf: pd.DataFrame, horizon: int) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
-    state = pdf["state_name"].iloc[0]
-    y = pdf["peak_mw"].to_numpy(dtype=float)
-    last = pd.Timestamp(pdf["date"].iloc[-1])
-    dates = [(last + pd.Timedelta(days=h)).date() for h in range(1, horizon + 1)]
-    try:
-        res = arima_forecast_series(y, horizon)
-        status = "ok" if res is not None else "too_short"
-    except np.linalg.LinAlgError:
-        res, status = None, "singular"
-    if res is None:
-        fc = half = np.full(horizon, np.nan)
-    else:
-        fc, half = res
+    peaks = on_calendar(pdf)
+    ahead = np.full((horizon, 2), np.nan)
+    if len(pdf) >= LEAST_DAYS:
+        ahead = np.hstack(expected_levels(np.append(peaks.to_numpy(), ahead[:, 0])[:, None]))[-horizon:]
     return pd.DataFrame({
-        "state_name": state, "step": np.arange(1, horizon + 1, dtype="int32"), "date": dates,
-        "forecast_mw": fc, "lower_95_mw": fc - half, "upper_95_mw": fc + half,
-        "observations": np.int32(len(y)), "status": status})
+        "state_name": pdf["state_name"].iloc[0], "step": np.arange(1, horizon + 1, dtype="int32"),
+        "date": (peaks.index[-1] + pd.to_timedelta(np.arange(1, horizon + 1), "D")).date,
+        "forecast_mw": ahead[:, 0], "lower_95_mw": ahead[:, 0] - ahead[:, 1], "upper_95_mw": ahead[:, 0] + ahead[:, 1],
+        "observations": np.int32(len(pdf)), "status": "ok" if len(pdf) >= LEAST_DAYS else "too_short"})
+
+
+def daily_peaks(readings: DataFrame) -> DataFrame:
+    """(state_name, date, peak_mw): each state's highest hourly demand of the day."""
+    return state_hourly(readings).groupBy("state_name", F.to_date("ts").alias("date")).agg(F.max("demand_mw").alias("peak_mw"))
 
 
 def arima_demand_forecast(readings: DataFrame, horizon: int = 5) -> DataFrame:
     """ARIMA(2,1,1) forecast with constant of each state's daily peak demand, ``horizon`` days ahead.
 
     Spark reduces the readings to one daily peak per state; each state's
-    series (one value per day) is then fitted in a grouped pandas function.
+    series (one value per day) is then fitted in a grouped pandas function, by
+    exact likelihood. Days without a reading are stepped over, so a gap counts
+    as the time it lasts. States with under 20 observed days have status ``too_short``.
+    """
+    return daily_peaks(readings).groupBy("state_name").applyInPandas(lambda pdf: _arima_group(pdf, horizon), ARIMA_SCHEMA)
+
+
+def _past_forecasts(pdf: pd.DataFrame, horizon: int, least_days: int) -> pd.DataFrame:
+    """What the model would have forecast at the end of every month, beside what came."""
+    peaks = on_calendar(pdf)
+    observed = peaks.dropna()
+    ends = observed.groupby(observed.index.to_period("M")).tail(1).index
+    origins = [end for end in ends if (observed.index <= end).sum() >= least_days and end < observed.index[-1]]
+    rows = []
+    if origins:
+        day = np.arange(len(peaks))[:, None]
+        place = peaks.index.get_indexer(origins)
+        known = np.where(day <= place, peaks.to_numpy()[:, None], np.nan)
+        level, half = expected_levels(known)
+        for k, at in enumerate(place.tolist()):
+            for step in range(1, min(horizon, len(peaks) - 1 - at) + 1):
+                came = peaks.iloc[at + step]
+                if not np.isnan(came):
+                    rows.append((pdf["state_name"].iloc[0], step, abs(level[at + step, k] - came), abs(peaks.iloc[at] - came),
+                                 abs(level[at + step, k] - came) <= half[at + step, k]))
+    return pd.DataFrame(rows, columns=["state_name", "step", "model_error", "naive_error", "inside"])
+
+
+def forecast_backtest(readings: DataFrame, horizon: int = 5, least_days: int = 60) -> DataFrame:
+    """How far forecasts made at the end of each month would have missed, per state and step.
+
+    At each origin the model is fitted anew to the days up to it. The errors
+    stand beside those of repeating the origin's peak, with the share of observed
+    peaks inside the 95% interval. Origins need ``least_days`` observed days.
     """
-    daily = (state_hourly(readings).groupBy("state_name", F.to_date("ts").alias("date"))
-             .agg(F.max("demand_mw").alias("peak_mw")))
-    return daily.groupBy("state_name").applyInPandas(lambda pdf: _arima_group(pdf, horizon), ARIMA_SCHEMA)
+    past = daily_peaks(readings).groupBy("state_name").applyInPandas(
+        lambda pdf: _past_forecasts(pdf, horizon, least_days),
+        "state_name string, step int, model_error double, naive_error double, inside boolean")
+    return past.groupBy("state_name", "step").agg(
+        F.count("*").alias("forecasts"), F.avg("model_error").alias("model_error_mw"), F.avg("naive_error").alias("naive_error_mw"),
+        (100 * F.avg(F.col("inside").cast("double"))).alias("inside_pct"))
 
 
 # Jobs over the landed tables ------------------------------------------------
@@ -229,6 +177,10 @@ def arima_demand_forecast_job(spark: SparkSession, data_dir: str, horizon: int =
     return arima_demand_forecast(load(spark, data_dir, "grid_readings"), horizon)
 
 
+def forecast_backtest_job(spark: SparkSession, data_dir: str, horizon: int = 5) -> DataFrame:
+    return forecast_backtest(load(spark, data_dir, "grid_readings"), horizon)
+
+
 # Reference SQL (DuckDB, tables as views under their names) -----------------
 
 def _det3(a11, a12, a13, a21, a22, a23, a31, a32, a33) -> str:

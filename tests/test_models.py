@@ -188,46 +188,6 @@ def test_planted_segments_recovered(spark):
         assert all(d_own <= np.linalg.norm(x[i] - m) + 1e-9 for m in means.values())
 
 
-def test_arima_recovers_planted_coefficients():
-    rng = np.random.default_rng(1)
-    n, c, phi1, phi2, theta = 4000, 0.5, 0.5, -0.2, 0.3
-    eps = rng.normal(0, 1, n + 2)
-    d = np.zeros(n + 2)
-    for t in range(2, n + 2):
-        d[t] = c + phi1 * d[t - 1] + phi2 * d[t - 2] + eps[t] + theta * eps[t - 1]
-    y = 1000 + np.cumsum(d[2:])
-    est_c, est_p1, est_p2, est_th, sigma2, _, _ = forecast.fit_arima_211(y)
-    assert abs(est_p1 - phi1) < 0.1 and abs(est_p2 - phi2) < 0.1 and abs(est_th - theta) < 0.1
-    assert abs(sigma2 - 1.0) < 0.15
-    fc, half = forecast.arima_forecast_series(y, 5)
-    assert np.all(np.diff(half) > 0) and len(fc) == 5
-    assert forecast.fit_arima_211(y[:10]) is None
-
-
-def test_arima_fit_is_a_least_squares_minimum():
-    rng = np.random.default_rng(11)
-    n, c, phi1, phi2, theta = 600, 0.2, 0.6, -0.3, -0.5
-    eps = rng.normal(0, 2, n + 2)
-    d = np.zeros(n + 2)
-    for t in range(2, n + 2):
-        d[t] = c + phi1 * d[t - 1] + phi2 * d[t - 2] + eps[t] + theta * eps[t - 1]
-    y = 500 + np.cumsum(d[2:])
-    est = np.array(forecast.fit_arima_211(y)[:4])
-    diff = np.diff(y)
-
-    def sse(p):
-        e, _ = forecast._css_residuals(diff, 2, p)
-        return float(e @ e)
-
-    best = sse(est)
-    for i in range(4):
-        for delta in (1e-3, -1e-3):
-            moved = est.copy()
-            moved[i] += delta
-            assert sse(moved) >= best - 1e-9
-    assert abs(est[3] - theta) < 0.15
-
-
 def test_arima_job_marks_short_series(spark):
     ts = [dt.datetime(2024, 1, 1) + dt.timedelta(days=i) for i in range(5)]
     readings = spark.createDataFrame([(1, "Tiny", t, 100.0 + i, 0.0, 0.0, t) for i, t in enumerate(ts)],
