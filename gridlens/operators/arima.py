@@ -114,7 +114,7 @@ def fit(values: np.ndarray) -> np.ndarray:
         better = least < best
         x = np.where(better, np.take_along_axis(trial, choice[None, None], 1)[:, 0], x)
         gained, best = np.where(better, best - least, 0.0), np.where(better, least, best)
-        if gained.max() < 1e-7:
+        if gained.max() < 1e-4:
             break
     return np.take_along_axis(x, best.argmin(axis=0)[None, None], 1)[:, 0]
 

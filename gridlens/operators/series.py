@@ -26,32 +26,31 @@ def normalize_to_peak(col: str, keys: Sequence[str] = ()) -> Column:
     return F.try_divide(F.col(col), F.max(col).over(Window.partitionBy(*keys)))
 
 
+def on_line(value: str, at: str, keys: Sequence[str]) -> Column:
+    """``value`` where it is given, else on the line between its nearest given values before and after ``at``.
+
+    Beyond the first or last given value that value holds; without any it is
+    NULL. The next value is sought in descending order, because a running value
+    costs one step a row where a frame reaching to the end costs all of them.
+    """
+    given = F.when(F.col(value).isNotNull(), F.struct(F.col(at).alias("at"), F.col(value).alias("value")))
+    nearest = lambda order: F.last(given, ignorenulls=True).over(Window.partitionBy(*keys).orderBy(order))
+    before, after = nearest(F.col(at).asc()), nearest(F.col(at).desc())
+    part = F.try_divide(F.col(at) - before["at"], after["at"] - before["at"])
+    return F.coalesce(F.col(value), before["value"] + part * (after["value"] - before["value"]), before["value"], after["value"])
+
+
 def interpolate(curve: DataFrame, points: DataFrame, keys: Sequence[str], x: str = "x", y: str = "y") -> DataFrame:
-    """Linear interpolation of ``curve`` (keys, x, y) at ``points`` (keys, x, ...), constant beyond the ends.
+    """``points`` (keys, x, ...) with ``<y>_interp``: linear between the knots of ``curve`` (keys, x, y), constant beyond the ends.
 
-    Points and knots are merged into one ordered series per key; the nearest
-    knot on each side is found with windows, so no range join is needed.
+    Points travel with all their columns among the knots of their key, in the
+    order of ``x``, so nothing is joined back and repeated points are kept.
     """
     keys = list(keys)
-    knots = curve.select(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"), F.lit(0).alias("_pt"))
-    pts = points.withColumn("_id", F.monotonically_increasing_id())
-    probe = pts.select(*keys, F.col(x).alias("_x"), F.lit(None).cast("double").alias("_y"), F.lit(1).alias("_pt"),
-                       "_id")
-    both = knots.withColumn("_id", F.lit(None).cast("long")).unionByName(probe)
-    before = Window.partitionBy(*keys).orderBy("_x", "_pt").rowsBetween(Window.unboundedPreceding, 0)
-    after = Window.partitionBy(*keys).orderBy("_x", F.col("_pt").desc()).rowsBetween(0, Window.unboundedFollowing)
-    knot_x = F.when(F.col("_pt") == 0, F.col("_x"))
-    both = both.select(*keys, "_x", "_pt", "_id",
-                       F.last(knot_x, ignorenulls=True).over(before).alias("x0"),
-                       F.last(F.when(F.col("_pt") == 0, F.col("_y")), ignorenulls=True).over(before).alias("y0"),
-                       F.first(knot_x, ignorenulls=True).over(after).alias("x1"),
-                       F.first(F.when(F.col("_pt") == 0, F.col("_y")), ignorenulls=True).over(after).alias("y1"))
-    value = (F.when(F.col("x0").isNull(), F.col("y1")).when(F.col("x1").isNull(), F.col("y0"))
-              .when(F.col("x1") == F.col("x0"), F.col("y0"))
-              .otherwise(F.col("y0") + (F.col("y1") - F.col("y0")) * (F.col("_x") - F.col("x0"))
-                         / (F.col("x1") - F.col("x0"))))
-    found = both.filter(F.col("_pt") == 1).select("_id", value.alias(f"{y}_interp"))
-    return pts.join(found, "_id").drop("_id")
+    asked = points.select(*keys, F.col(x).cast("double").alias("_x"), F.struct(*points.columns).alias("_point"))
+    both = curve.select(*keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y")).unionByName(
+        asked, allowMissingColumns=True)
+    return both.withColumn("_y", on_line("_y", "_x", keys)).where("_point IS NOT NULL").select("_point.*", F.col("_y").alias(f"{y}_interp"))
 
 
 def to_matrix(df: DataFrame, row: Sequence[str], col: str, value: str, values: Sequence) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from gridlens.functions.text import plain_decimal_sql, tidy_label_sql
 from gridlens.functions import (band, critical_exact, critical_mentioned, plain_decimal,
                                 sum_or_zero, tidy_label)
-from gridlens.operators.quantiles import exact_percentile
 from gridlens.operators.ranking import top_k
 from gridlens.operators.snapshot import latest_year_rows
 from gridlens.operators.versions import distinct_rows
@@ -82,11 +81,11 @@ def stock_crisis_rows(coal: DataFrame, low_share: float = 0.35,
                       critical_share: float = 0.30) -> DataFrame:
     """Station-days with stock days below ``low_share`` of the table-wide exact median.
 
-    The median is found by narrowing distributed passes (see
-    :func:`exact_percentile`), so no task holds more than a bounded band of values.
+    Spark's median counts rows per distinct value. Stock days are reported with
+    one or two decimals, so these are few however many rows there are.
     """
     rows = station_days(coal, "stock_days").filter(F.col("stock_days").isNotNull())
-    median = F.lit(exact_percentile(rows, "stock_days", 0.5)).cast("double")
+    median = rows.select(F.median("stock_days")).scalar()
     return (rows.filter(F.col("stock_days") < F.lit(low_share) * median)
                 .select("date", "power_station_name", "stock_days", median.alias("median"),
                         F.when(F.col("stock_days") < F.lit(critical_share) * median,

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from gridlens.operators.fits import linear_fit
 from gridlens.operators.versions import distinct_rows
+from gridlens.operators.series import scenario_grid
 from gridlens.sources import load
 from gridlens.sources.store import write_version
 
@@ -79,11 +80,11 @@ def appraise_projects(storage: DataFrame) -> DataFrame:
 def npv_sensitivity(storage: DataFrame, rates=SENSITIVITY_RATES, costs=SENSITIVITY_COSTS) -> DataFrame:
     """NPV of each project's flat annual benefit over a grid of discount rates and capital costs (no opex)."""
     p = projects(storage).select("project_id", "storage_gwh", "annual_benefit_cr", "life_years")
-    grid = (p.withColumn("rate", F.explode(F.array(*[F.lit(float(r)) for r in rates])))
-             .withColumn("capex_cr_mwh", F.explode(F.array(*[F.lit(float(c)) for c in costs]))))
-    pv = discounted_sum(F.col("annual_benefit_cr"), F.col("rate"), F.col("life_years"))
-    return grid.select("project_id", "rate", "capex_cr_mwh",
-                       (pv - F.col("storage_gwh") * 1000.0 * F.col("capex_cr_mwh")).alias("npv_cr"))
+    # The present value depends on the rate only, so it is worked out before costs multiply the rows.
+    by_rate = scenario_grid(p, rate=[float(r) for r in rates]).withColumn(
+        "pv", discounted_sum(F.col("annual_benefit_cr"), F.col("rate"), F.col("life_years")))
+    return scenario_grid(by_rate, capex_cr_mwh=[float(c) for c in costs]).select(
+        "project_id", "rate", "capex_cr_mwh", (F.col("pv") - F.col("storage_gwh") * 1000.0 * F.col("capex_cr_mwh")).alias("npv_cr"))
 
 
 def cost_column(cost: float) -> str:

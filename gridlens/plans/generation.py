@@ -149,6 +149,28 @@ def curated_generation(gen: DataFrame) -> DataFrame:
             .select(*CURATED_COLUMNS))
 
 
+def capacity_factors(gen: DataFrame, ren: DataFrame, installed: DataFrame) -> DataFrame:
+    """Energy generated per state, month and source as a percentage of what the capacity could give.
+
+    Stations count the days they reported, renewables the days with a state
+    total, so missing days lower neither side alone.
+    """
+    month = F.trunc("date", "month").alias("month")
+    stations = records(gen, "date", "state_name", "station_type", "todays_gen_act", "monitored_capacity").where(
+        "station_type IS NOT NULL AND todays_gen_act IS NOT NULL AND monitored_capacity IS NOT NULL AND state_name IS NOT NULL").groupBy(
+        tidy_label("state_name").alias("state_name"), month, F.lower(F.trim("station_type")).alias("source")).agg(
+        F.sum("todays_gen_act").alias("energy_mu"), F.sum(F.col("monitored_capacity") * 24.0 / 1000.0).alias("possible_mu"))
+    capacity = distinct_rows(installed).where("state_name IS NOT NULL").groupBy(tidy_label("state_name").alias("state_name"), month).agg(
+        sum_or_zero("res_cap").alias("capacity_mw"))
+    total = nan_to_null("total_renewable_energy")
+    renewable = ren.where(F.col("state_name").isNotNull() & ~is_total_label("state_name") & total.isNotNull()).groupBy(
+        tidy_label("state_name").alias("state_name"), month).agg(F.sum(total).alias("energy_mu"), F.count("*").alias("days")).join(
+        capacity, ["state_name", "month"]).select("state_name", "month", F.lit("renewable").alias("source"), "energy_mu",
+                                                  (F.col("days") * F.col("capacity_mw") * 24.0 / 1000.0).alias("possible_mu"))
+    return stations.unionByName(renewable).where("possible_mu > 0").withColumn(
+        "factor_pct", 100.0 * F.col("energy_mu") / F.col("possible_mu"))
+
+
 # Jobs over the landed tables ------------------------------------------------
 
 def _gen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,6 +208,10 @@ def social_cost_by_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return social_cost_by_source(load(spark, data_dir, "generation_reports"), load(spark, data_dir, "renewable_generation"))
 
 
+def capacity_factors_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return capacity_factors(*[load(spark, data_dir, t) for t in ("generation_reports", "renewable_generation", "installed_capacity")])
+
+
 # Reference SQL (DuckDB, tables as views under their names) -----------------
 
 RECORDS_SQL = "(SELECT DISTINCT * FROM generation_reports)"
@@ -256,3 +282,18 @@ SELECT state_name, year, source, generation_mwh, generation_mwh * market / 1e7 A
        generation_mwh * external / 1e7 AS external_cost_cr, generation_mwh * (market + external) / 1e7 AS social_cost_cr
 FROM g
 """
+
+CAPACITY_FACTORS_SQL = f"""
+WITH s AS (SELECT {tidy_label_sql("state_name")} AS state_name, CAST(date_trunc('month', date) AS DATE) AS month,
+                  lower(trim(station_type)) AS source, sum(todays_gen_act) AS energy_mu, sum(monitored_capacity * 24 / 1000) AS possible_mu
+           FROM (SELECT DISTINCT ON (record_id) * FROM generation_reports)
+           WHERE station_type IS NOT NULL AND todays_gen_act IS NOT NULL AND monitored_capacity IS NOT NULL AND state_name IS NOT NULL GROUP BY 1, 2, 3),
+c AS (SELECT {tidy_label_sql("state_name")} AS state_name, CAST(date_trunc('month', date) AS DATE) AS month, sum(coalesce(res_cap, 0)) AS mw
+      FROM (SELECT DISTINCT * FROM installed_capacity) GROUP BY 1, 2),
+r AS (SELECT {tidy_label_sql("state_name")} AS state_name, CAST(date_trunc('month', date) AS DATE) AS month,
+             sum(total_renewable_energy) AS energy_mu, count(*) AS days FROM renewable_generation
+      WHERE lower(trim(state_name)) <> 'all india' AND total_renewable_energy IS NOT NULL AND NOT isnan(total_renewable_energy) GROUP BY 1, 2)
+SELECT *, 100 * energy_mu / possible_mu AS factor_pct FROM
+  (FROM s UNION ALL SELECT state_name, month, 'renewable', energy_mu, days * mw * 24 / 1000 FROM r JOIN c USING (state_name, month))
+WHERE possible_mu > 0
+"""
