@@ -28,20 +28,58 @@ JSON_TYPES = {"string": ["STRING"], "integer": ["BIGINT"], "number": ["BIGINT",
               "array": ["ARRAY"], "object": ["OBJECT"]}
 
 
+def chain_ends(chained: DataFrame, scratch: tables.Scratch) -> DataFrame:
+    """Where the chains of calls that each build on one other call end.
+
+    ``chained`` has (conv_id, call_id, needed). Returns (conv_id, call_id, end,
+    steps) with the first call along the chain that isn't in ``chained``. Every
+    round doubles the steps taken, so a chain of a thousand calls takes ten.
+    Calls in a circle reach no end and are left out.
+    """
+    jumps = scratch.keep(chained.select(*KEY, F.col("needed").alias("end"), F.lit(1).cast("long").alias("steps"), F.lit(True).alias("moved")))
+    for _ in range(jumps.count().bit_length() + 1):
+        further = jumps.select("conv_id", F.col("call_id").alias("end"), F.col("end").alias("next"), F.col("steps").alias("more"))
+        longer = scratch.keep(jumps.join(further, ["conv_id", "end"], "left").select(
+            *KEY, F.coalesce("next", "end").alias("end"), (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
+            F.col("next").isNotNull().alias("moved")))
+        scratch.discard(jumps)
+        jumps = longer
+        if jumps.where("moved").isEmpty():
+            break
+    return jumps.where("not moved").drop("moved")
+
+
 def generations(calls: DataFrame, scratch: tables.Scratch) -> DataFrame:
-    """(conv_id, call_id, generation): 0 for calls that build on none, else one more than the latest they build on."""
+    """(conv_id, call_id, generation): 0 for calls that build on none, else one more than the latest they build on.
+
+    Chains are shortened to their ends first; what remains, calls that build on
+    several, is settled round by round. A round reads one table and writes the
+    next, so plans stay short however many rounds there are.
+    """
     needs = scratch.keep(calls.select(*KEY, F.explode("after").alias("needed")).distinct())
-    blocked = needs.select(*KEY).distinct()
-    done = scratch.keep(calls.select(*KEY).join(blocked, KEY, "left_anti").withColumn("generation", F.lit(0)))
-    level, latest = 0, done
-    while not needs.isEmpty() and not latest.isEmpty():
-        level += 1
-        met = latest.select("conv_id", F.col("call_id").alias("needed"))
-        left = scratch.keep(needs.join(met, ["conv_id", "needed"], "left_anti"))
-        latest = scratch.keep(needs.select(*KEY).distinct().join(left.select(*KEY).distinct(), KEY, "left_anti").withColumn(
-            "generation", F.lit(level)))
-        done, needs = done.unionByName(latest), left
-    return done
+    counted = needs.groupBy(*KEY).agg(F.count("*").alias("needs"), F.first("needed").alias("needed"))
+    ends = chain_ends(counted.where("needs = 1").drop("needs"), scratch)
+    several = needs.join(counted.where("needs > 1").select(*KEY, "needs"), KEY)
+    # What a call with several needs waits for: another such call or a first one, some steps back.
+    waits = scratch.keep(several.join(ends.select("conv_id", F.col("call_id").alias("needed"), "end", "steps"), ["conv_id", "needed"], "left").select(
+        *KEY, "needs", F.coalesce("end", "needed").alias("end"), F.coalesce("steps", F.lit(0)).alias("steps")))
+    known = scratch.keep(calls.select(*KEY).join(needs.select(*KEY).distinct(), KEY, "left_anti").withColumn(
+        "generation", F.lit(0).cast("long")))
+    while not waits.isEmpty():
+        met = known.select("conv_id", F.col("call_id").alias("end"), "generation")
+        settled = scratch.keep(waits.join(met, ["conv_id", "end"]).groupBy(*KEY).agg(
+            F.count("*").alias("met"), F.first("needs").alias("needs"), (F.max(F.col("generation") + F.col("steps")) + 1).alias("generation")).where(
+            "met = needs").select(*KEY, "generation"))
+        if settled.isEmpty():
+            break
+        left = scratch.keep(waits.join(settled, KEY, "left_anti"))
+        everything = scratch.keep(known.unionByName(settled))
+        for table in (waits, settled, known):
+            scratch.discard(table)
+        waits, known = left, everything
+    follow = ends.join(known.withColumnRenamed("call_id", "end"), ["conv_id", "end"]).select(
+        *KEY, (F.col("generation") + F.col("steps")).alias("generation"))
+    return known.unionByName(follow).select(*KEY, F.col("generation").cast("int").alias("generation"))
 
 
 def argument_problems(calls: DataFrame, schemas: DataFrame) -> DataFrame:
