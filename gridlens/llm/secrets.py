@@ -8,7 +8,8 @@ share of letters that are common in words are combined into one p-value. Long
 strings betray order more easily than short ones, and strings of letters are
 words more often than those of hex digits, so non-random strings are ruled out
 by false-discovery control within each class of length and encoding, over the
-whole corpus; what remains is reported.
+whole corpus; what remains is reported. The control thus limits the share of
+random strings that are missed, not that of false alarms.
 
 Spans are code point positions, end exclusive. Defined cases: a null text is
 empty and has no spans; equal texts get equal spans; an empty table gives an
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import tables
-from gridlens.llm.words import let
+from gridlens.llm.words import combined_before, let
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ASSIGN_VALUE_CHARS = 6
@@ -48,20 +49,15 @@ MAX_BUCKET = 400
 
 def match_spans(text: Column, pattern: str, valid: Column | None = None) -> Column:
     """Spans of the leftmost non-overlapping matches, those where ``valid`` (an array of flags) is true."""
-
-    def laid_out(pieces: Column) -> Column:
-        sizes = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m, i: F.struct(
-            F.char_length(F.get(pieces, i)).alias("gap"), F.char_length(m).alias("size")))
-        start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-        return F.aggregate(sizes, start, lambda a, x: F.struct(
-            (a["at"] + x["gap"] + x["size"]).alias("at"),
-            F.concat(a["spans"], F.array(F.struct((a["at"] + x["gap"]).alias("start"),
-                                                  (a["at"] + x["gap"] + x["size"]).alias("end")))).cast(SPANS).alias("spans")),
-            lambda a: a["spans"])
-
-    spans = let(F.split(text, pattern), laid_out)
+    sizes = let(F.split(text, pattern), lambda pieces: F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m, i: F.struct(
+        F.char_length(F.get(pieces, i)).alias("gap"), F.char_length(m).alias("size"))))
+    laid_out = lambda found: let(
+        combined_before(F.transform(found, lambda x: x["gap"] + x["size"]), F.lit(0), lambda a, b: a + b),
+        lambda begins: F.transform(found, lambda x, i: F.struct(
+            (F.get(begins, i) + x["gap"]).alias("start"), (F.get(begins, i) + x["gap"] + x["size"]).alias("end"))))
+    spans = let(sizes, laid_out)
     if valid is not None:
-        spans = F.filter(spans, lambda s, i: F.get(valid, i))
+        spans = let(valid, lambda flags: F.filter(spans, lambda s, i: F.get(flags, i)))
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
 
 
@@ -80,29 +76,30 @@ def _battery(symbols: Column, size: Column, common: Column, share: Column) -> Co
 
     ``common`` symbols are letters common in words, as are a ``share`` of the alphabet.
     """
-    n = F.size(symbols).cast("double")
     total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, x: a + x)
-
+    n = F.size(symbols).cast("double")
     # Expected share of a bin: its number of symbols, which differs where the alphabet doesn't divide evenly.
     expected = lambda b: n * (F.ceil((b + 1) * size / BINS) - F.ceil(b * size / BINS)) / size
-    chi = total(F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: F.pow(F.size(
-        F.filter(symbols, lambda s: F.floor(s * BINS / size) == b)) - expected(b), 2) / expected(b)))
-    df = BINS - 1
-    uniform = _tail((F.pow(chi / df, 1 / 3) - (1 - 2 / (9 * df))) / math.sqrt(2 / (9 * df)))
-
-    high = F.transform(symbols, lambda s: s * 2 >= size)
-    n1 = F.size(F.filter(high, lambda h: h)).cast("double")
-    runs = F.size(F.filter(high, lambda h, i: (i == 0) | (h != F.get(high, i - 1)))).cast("double")
-    mean = 2 * n1 * (n - n1) / n + 1
-    spread = F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9)))
-    runs_p = F.when((n1 == 0) | (n1 == n), F.lit(0.0)).otherwise(2 * _tail(F.abs(runs - mean) / spread))
-
-    centred = F.transform(symbols, lambda s: s - (size - 1) / 2)
-    variance = F.greatest(total(F.transform(centred, lambda c: c * c)), F.lit(1e-9))
-    serial = total(F.transform(centred, lambda c, i: F.when(i == 0, F.lit(0.0)).otherwise(c * F.get(centred, i - 1)))) / variance
-    serial_p = 2 * _tail(F.abs(serial) * F.sqrt(n))
-    wordlike = _tail((common - 0.5 - n * share) / F.sqrt(n * share * (1 - share)))
-    return F.least(F.lit(1.0), 4 * F.least(uniform, runs_p, serial_p, wordlike))
+    chi = let(F.transform(symbols, lambda s: F.floor(s * BINS / size)), lambda bins: total(F.transform(
+        F.sequence(F.lit(0), F.lit(BINS - 1)), lambda b: let(expected(b), lambda e: F.pow(F.size(F.filter(bins, lambda x: x == b)) - e, 2) / e))))
+    runs = let(F.transform(symbols, lambda s: s * 2 >= size), lambda high: F.struct(
+        F.size(F.filter(high, lambda h: h)).cast("double").alias("high"),
+        F.size(F.filter(high, lambda h, i: (i == 0) | (h != F.get(high, i - 1)))).cast("double").alias("runs")))
+    serial = let(F.transform(symbols, lambda s: s - (size - 1) / 2), lambda c: total(F.transform(
+        c, lambda x, i: F.when(i == 0, F.lit(0.0)).otherwise(x * F.get(c, i - 1)))) / F.greatest(total(F.transform(c, lambda x: x * x)), F.lit(1e-9)))
+
+    def combined(x: Column) -> Column:
+        n, n1 = x["n"], x["r"]["high"]
+        df = BINS - 1
+        uniform = _tail((F.pow(x["chi"] / df, 1 / 3) - (1 - 2 / (9 * df))) / math.sqrt(2 / (9 * df)))
+        mean = 2 * n1 * (n - n1) / n + 1
+        spread = F.sqrt(F.greatest((mean - 1) * (mean - 2) / (n - 1), F.lit(1e-9)))
+        runs_p = F.when((n1 == 0) | (n1 == n), F.lit(0.0)).otherwise(2 * _tail(F.abs(x["r"]["runs"] - mean) / spread))
+        serial_p = 2 * _tail(F.abs(x["serial"]) * F.sqrt(n))
+        wordlike = _tail((common - 0.5 - n * share) / F.sqrt(n * share * (1 - share)))
+        return F.least(F.lit(1.0), 4 * F.least(uniform, runs_p, serial_p, wordlike))
+
+    return let(F.struct(n.alias("n"), chi.alias("chi"), runs.alias("r"), serial.alias("serial")), combined)
 
 
 def encoding(token: Column) -> Column:
@@ -166,11 +163,18 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         limit = F.try_element_at(F.create_map(*[F.lit(x) for pair in sorted({-1: 0, **limits}.items()) for x in pair]), token_class(token))
         return F.coalesce(p_bucket(randomness(token)) < limit, F.lit(False))
 
-    tokens = F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0))
-    extra = F.filter(match_spans(text, CANDIDATE, F.transform(tokens, generated)), lambda s: ~F.exists(
-        "known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    return known.select("doc_id", F.sort_array(F.concat("known", F.transform(extra, lambda s: F.struct(
-        s["start"].alias("start"), F.lit(3).alias("kind"), s["end"].alias("end"))))).alias("spans"))
+    def outside(spans: Column) -> Column:
+        """The candidates among all spans in order that overlap no known one: none that began before, nor the next."""
+        ends = combined_before(F.transform(spans, lambda s: F.when(s["token"].isNull(), s["end"]).otherwise(0)), F.lit(0), lambda a, b: F.greatest(a, b))
+        return let(ends, lambda latest: F.filter(spans, lambda s, i: s["token"].isNotNull() & (F.get(latest, i) <= s["start"]) & (
+            F.coalesce(F.get(spans, i + 1)["start"] >= s["end"], F.lit(True)))))
+
+    tokens = let(F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)), lambda found: F.transform(
+        match_spans(text, CANDIDATE), lambda s, i: F.struct(s["start"], F.lit(3).alias("kind"), s["end"], F.get(found, i).alias("token"))))
+    no_token = F.transform("known", lambda s: F.struct(s["start"], s["kind"], s["end"], F.lit(None).cast("string").alias("token")))
+    extra = F.when(text.rlike(CANDIDATE), F.transform(F.filter(let(F.sort_array(F.concat(no_token, tokens)), outside), lambda s: generated(s["token"])),
+                                                      lambda s: F.struct(s["start"], s["kind"], s["end"])))
+    return known.select("doc_id", F.sort_array(F.concat("known", F.coalesce(extra, F.slice("known", 1, 0)))).alias("spans"))
 
 
 def _written(spans: Column) -> Column:

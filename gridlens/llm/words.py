@@ -41,6 +41,23 @@ def positions(count: Column) -> Column:
         F.array().cast("array<int>"))
 
 
+def combined_before(values: Column, zero: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each entry of ``values`` all entries before it, combined from ``zero`` on.
+
+    Blocks of about the square root of the size are combined first, so an entry
+    costs one block and not all that comes before it.
+    """
+    whole = lambda part: F.aggregate(part, zero, combine)
+
+    def in_blocks(v: Column, width: Column) -> Column:
+        blocks = F.transform(positions(F.ceil(F.size(v) / width).cast("int")), lambda b: whole(F.slice(v, b * width + 1, width)))
+        bases = let(blocks, lambda total: F.transform(total, lambda _, b: whole(F.slice(total, F.lit(1), b))))
+        return let(bases, lambda base: F.transform(v, lambda _, i: combine(F.get(base, (i / width).cast("int")), whole(
+            F.slice(v, i - i % width + 1, i % width)))))
+
+    return let(values, lambda v: let(F.ceil(F.sqrt(F.size(v) + 1)).cast("int"), lambda width: in_blocks(v, width)))
+
+
 def window_hashes(hashes: Column, length: int) -> Column:
     """One hash per window of ``length`` consecutive entries of ``hashes``."""
     return let(hashes, lambda h: F.transform(positions(F.size(h) - (length - 1)),
