@@ -1,11 +1,11 @@
 """Remove passages that an earlier document already has.
 
 A passage is repeated where a window of consecutive words also starts in a
-document with a smaller id. Windows are found level by level: short grams that
-occur in one document only rule out every window around them, so only those
+document with a smaller id. Windows are found level by level: short ones that
+occur in one document only rule out every longer one around them, so only those
 found in several documents are extended, to twice the length at a time, until
 the wanted length is reached or no candidates survive. At the first level one
-gram stands for a whole window (the one with the smallest hash), which two
+short window stands for a whole one (that with the smallest hash), which two
 equal windows choose alike.
 
 Defined cases: a null text has no words; a document equal to an earlier one
@@ -23,25 +23,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import tables
-from gridlens.llm.word_arrays import hashed_words, mixed, selected_grams, window_hashes
+from gridlens.llm.word_arrays import hashed_words, in_small_parts, mixed, selected_grams, window_hashes
 from gridlens.llm.words import gaps_between, let, words
 
 WINDOW_WORDS = 13
+SHORTEST = 4
 
 
-def doubled_lengths(gram: int, window: int) -> list[int]:
-    """Lengths after ``gram``, each twice the one before, ending with ``window``."""
-    lengths = [gram]
+def level_lengths(window: int) -> list[int]:
+    """Window lengths of all levels, each at most twice the one before, ending with ``window``."""
+    lengths = [min(SHORTEST, window)]
     while lengths[-1] < window:
         lengths.append(min(2 * lengths[-1], window))
-    return lengths[1:]
+    return lengths
+
+
+def extensions(short: int, length: int, window: int) -> list[int]:
+    """Where windows of ``length`` that contain a shorter one begin, counted from its beginning.
+
+    Any ``window`` around the short one holds its extension to the right or to the
+    left, if these leave room; otherwise every place counts.
+    """
+    return [0, short - length] if 2 * length - short - window < 2 else list(range(short - length, 1))
 
 
 def selected(gram: int, window: int):
     """A task function giving (doc_id, gram_hash, pos): in every window the gram with the smallest hash."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_parts(batches):
             hashes, starts = hashed_words(batch["text"])
             own = np.repeat(np.arange(len(batch)), np.diff(starts))
             begins = np.flatnonzero(np.arange(len(own)) + window <= starts[1:][own])
@@ -55,55 +65,50 @@ def selected(gram: int, window: int):
     return grams
 
 
-def windows_at(length: int, window: int, reach: int):
+def windows_around(places: list[int], length: int):
     """A task function giving (doc_id, start, high, low): 128 bits for each window of ``length`` words
-    that starts up to ``reach`` words before a position in ``found`` and has room for ``window`` words."""
+    that begins at one of ``places``, counted from a position in ``found``."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_small_parts(batches):
             hashes, starts = hashed_words(batch["text"])
             found = batch["found"]
-            counts = np.diff(found.offsets.to_numpy())
-            own = np.repeat(np.arange(len(batch)), counts)
-            at = found.flatten().to_numpy() + starts[own]
-            near = np.unique((at[:, None] - np.arange(reach + 1)).ravel()) if reach else np.sort(at)
-            near = near[near >= 0]
-            # A start may reach into the text before; every text asks for its own.
-            of = np.searchsorted(starts, near, "right") - 1
-            wanted = np.zeros(len(batch), bool)
-            wanted[own] = True
-            fits = (near + window <= starts[np.minimum(of + 1, len(batch))]) & wanted[np.minimum(of, len(batch) - 1)]
-            near, of = near[fits], of[fits]
-            high = window_hashes(hashes, length)
-            low = window_hashes(mixed(hashes, hashes), length)
-            ids = batch["doc_id"].to_numpy(zero_copy_only=False)[of]
+            own = np.repeat(np.arange(len(batch)), np.diff(found.offsets.to_numpy()))
+            begins = (found.flatten().to_numpy() + starts[own])[:, None] + np.array(places)
+            fits = (begins >= starts[own][:, None]) & (begins + length <= starts[own + 1][:, None])
+            begins = np.unique(begins[fits])
+            own = np.searchsorted(starts, begins, "right") - 1
+            high = window_hashes(hashes, length)[begins]
+            low = window_hashes(mixed(hashes, hashes), length)[begins]
+            ids = batch["doc_id"].to_numpy(zero_copy_only=False)[own]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array((near - starts[of]).astype("i4")),
-                 pa.array(high[near].view("i8")), pa.array(low[near].view("i8"))], names=["doc_id", "start", "high", "low"])
+                [pa.array(ids, pa.int64()), pa.array((begins - starts[own]).astype("i4")), pa.array(high.view("i8")), pa.array(low.view("i8"))],
+                names=["doc_id", "start", "high", "low"])
 
     return windows
 
 
 def repeated_windows(docs: DataFrame, window: int, scratch: tables.Scratch) -> DataFrame:
     """``doc_id`` and the sorted ``starts`` of its windows that a document with a smaller id has too."""
-    gram = (window + 1) // 2
-    grams = scratch.keep(docs.mapInArrow(selected(gram, window), "doc_id bigint, gram_hash bigint, pos int"))
-    shared = grams.groupBy("gram_hash").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where(
-        "low < high").select("gram_hash")
-    candidates = scratch.keep(grams.join(shared, "gram_hash").groupBy("doc_id").agg(F.collect_set("pos").alias("found")))
-    scratch.discard(grams)
-    reach = window - gram  # how far before the chosen gram its window may start
-    for length in doubled_lengths(gram, window):
+    short, *longer = level_lengths(window)
+    grams = scratch.keep(docs.mapInArrow(selected(short, window), "doc_id bigint, gram_hash bigint, pos int"))
+    shared = grams.groupBy("gram_hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    found = grams.join(shared, "gram_hash").withColumnRenamed("pos", "start")
+    before = [grams]
+    for length in longer:
+        candidates = scratch.keep(found.groupBy("doc_id").agg(F.collect_set("start").alias("found")))
         windows = scratch.keep(docs.join(candidates, "doc_id").select("doc_id", "text", "found").mapInArrow(
-            windows_at(length, window, reach), "doc_id bigint, start int, high bigint, low bigint"))
-        first = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        candidates = windows.join(first, ["high", "low"])
-        if length < window:
-            candidates = scratch.keep(candidates.groupBy("doc_id").agg(F.collect_set("start").alias("found")))
-        reach = 0
-    found = scratch.keep(candidates.where("doc_id > first").groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts")))
-    scratch.discard(windows)
-    return found
+            windows_around(extensions(short, length, window), length), "doc_id bigint, start int, high bigint, low bigint"))
+        for table in (*before, candidates):
+            scratch.discard(table)
+        before = [windows]
+        shared = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+        found = windows.join(shared, ["high", "low"])
+        short = length
+    repeated = scratch.keep(found.where("doc_id > first").groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts")))
+    for table in before:
+        scratch.discard(table)
+    return repeated
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
