@@ -15,6 +15,7 @@ ignored.
 
 from __future__ import annotations
 
+import functools
 import os
 import unicodedata
 import zlib
@@ -24,11 +25,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridlens.llm import tables
-from gridlens.llm.numbering import number_in_tasks, number_rows
+from gridlens.llm.numbering import number_rows
 
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
@@ -37,7 +39,7 @@ REMEMBERED_CHUNKS = 250_000
 SEPARATOR = "\x01"
 TEXT_BYTES_AT_ONCE = 4_000_000
 PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
-                    ("ids_crc32", pa.int64())])
+                    ("ids_crc32", pa.int64()), ("part", pa.int32()), ("part_number", pa.int64())])
 
 
 def ends_in_letter(word: str) -> bool:
@@ -129,24 +131,32 @@ class ChunkEncoder:
             yield ids[begin:end].tobytes()
 
 
+@functools.lru_cache(maxsize=1)
+def shared_encoder(tokenizer_file: str) -> ChunkEncoder:
+    """One encoder for all tasks that a Python worker runs, so that each task knows the chunks of those before it."""
+    return ChunkEncoder(tokenizer_file)
+
+
 def cut(size: int, limit: int) -> list[tuple[int, int]]:
     """(start, length) of the pieces of a document of ``size`` tokens."""
     return [(at, min(limit, size - at)) for at in range(0, size, limit)]
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer_file: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The pieces of every document with the checksum of their ids."""
+    """The pieces of every document with the checksum of their ids, numbered by length within each task as ``number_rows`` needs it."""
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = ChunkEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
+        part, seen = TaskContext.get().partitionId(), [0] * (limit + 1)
         for batch in batches:
             rows = []
             texts = pc.fill_null(batch["text"].cast(pa.large_string()), "")
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder.encode(texts), strict=True):
                 ids += end
                 for k, (start, length) in enumerate(cut(len(ids) // 4, limit)):
-                    rows.append((doc_id, k, start, length, zlib.crc32(ids[4 * start:4 * (start + length)])))
+                    rows.append((doc_id, k, start, length, zlib.crc32(ids[4 * start:4 * (start + length)]), part, seen[length]))
+                    seen[length] += 1
             columns = zip(*rows, strict=True) if rows else [[]] * len(PIECES)
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, PIECES.types, strict=True)], schema=PIECES)
 
@@ -195,8 +205,7 @@ def plan_sequences(counts: dict[int, int], limit: int = SEQUENCE_TOKENS) -> list
 
 def pack(docs: DataFrame, tokenizer_file: str, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """Every piece with its ``sequence_id`` and ``offset`` in it."""
-    pieces = tables.Scratch(docs.sparkSession, "packing").keep(
-        number_in_tasks(tokenised_pieces(docs, tokenizer_file, limit), "length"))
+    pieces = tables.Scratch(docs.sparkSession, "packing").keep(tokenised_pieces(docs, tokenizer_file, limit))
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``limit`` rows
     places: dict[int, list[tuple[int, int, int]]] = {}
     numbered = dict.fromkeys(counts, 0)
