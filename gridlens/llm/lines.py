@@ -1,158 +1,90 @@
 """Remove lines that repeat, exactly or nearly, in a corpus.
 
-Every distinct line gets a MinHash signature over character shingles taken at
-the beginnings of its words, and throughout its long words, such as addresses
-and text in scripts without spaces; lines that agree in a band are compared on
-all their character shingles. Links form components by distributed union-find, and
-the first line of each component (by document id, then place) is kept; exact
-repeats count as links.
-
-Lines shorter than ``MIN_LINE_CHARS`` are structure rather than content
-(headings, brackets, blank lines) and are always kept. Defined cases: a null text
-stays null and has no lines; a document whose lines all go keeps an empty text;
-an empty table gives an empty result. Other columns pass through unchanged.
+Every distinct line gets a MinHash signature over its character shingles; lines
+that agree in a band are compared on all their shingles. Links form components
+by distributed union-find (see ``similar_sets``), and the first line of each
+component (by document id, then place) is kept; exact repeats count as links.
+
+Lines without a letter or digit are structure rather than content (blank lines,
+brackets, rules) and are always kept. Defined cases: a null text stays null and
+has no lines; a document whose lines all go keeps an empty text; an empty table
+gives an empty result. Other columns pass through unchanged.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import tables
-from gridlens.llm.components import connected_components
-from gridlens.llm.words import gaps_between, let, window_hashes
+from gridlens.llm.similar_sets import Signer, similar_components
+from gridlens.llm.word_arrays import in_small_parts, window_hashes
+from gridlens.llm.words import gaps_between, let
 
-MIN_LINE_CHARS = 20
+CONTENT = r"[\p{L}\p{N}]"
 SIMILARITY_PERCENT = 80
-# Signatures use the characters from each word's beginning on, comparisons every run of five.
-SIGNATURE_CHARS = 12
 SHINGLE_CHARS = 5
-# Lines whose signature sets are 0.8 alike share a band with probability 0.999, 0.7 alike with 0.985.
-BANDS, ROWS = 10, 3
-# Lines and shingles of one block when a bucket is compared throughout.
-BLOCK_LINES, BLOCK_SHINGLES = 100, 200_000
-MAPS = 16
+# Lines 0.8 alike share a band with probability 0.992, 0.85 alike with 0.9997; lines half alike with 0.22.
+BANDS, ROWS = 16, 6
+SIGNED_SHINGLES = 128
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, pos, line, line_id) of every line that may be removed."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(
-        F.char_length("line") >= MIN_LINE_CHARS).withColumn("line_id", F.xxhash64("line"))
-
-
-def character_shingles(text: Column) -> Column:
-    """Hashes of every run of ``SHINGLE_CHARS`` characters."""
-    return window_hashes(F.transform(F.split(text, ""), lambda c: F.ascii(c)), SHINGLE_CHARS)
-
-
-def signature_shingles(line: Column) -> Column:
-    """Hashes of the characters that follow the beginning of each word, into the next word where there is one.
-
-    Words as long as a line may be count with all their character shingles instead.
-    """
-    is_long = lambda word: F.char_length(word) >= MIN_LINE_CHARS
-    starts = lambda w: F.transform(w, lambda word, i: F.hash(
-        F.left(F.concat_ws(" ", word, F.get(w, i + 1)), F.lit(SIGNATURE_CHARS))).cast("long"))
-    return let(F.split(line, " "), lambda w: F.when(F.exists(w, is_long), F.concat(
-        F.filter(starts(w), lambda h, i: ~is_long(F.get(w, i))),
-        F.flatten(F.transform(F.filter(w, is_long), character_shingles)))).otherwise(starts(w)))
-
-
-def line_buckets(lines: DataFrame) -> DataFrame:
-    """(bucket, line_id): the bands of each distinct line's signature."""
-    ranks = [F.min(F.hash("h", F.lit(k))).alias(f"m{k}") for k in range(BANDS * ROWS)]
-    signed = lines.select("line_id", F.explode(signature_shingles(F.col("line"))).alias("h")).groupBy("line_id").agg(*ranks)
-    return signed.select("line_id", F.explode(F.array(*[
-        F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])).alias("bucket"))
-
-
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of lines whose character shingles are similar enough."""
-    side = lambda name: sets.select(F.col("line_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    sizes = F.size("a_set") + F.size("b_set")
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(let(
-        F.size(F.array_intersect("a_set", "b_set")), lambda c: 100 * c >= SIMILARITY_PERCENT * (sizes - c))).select("a", "b")
-
-
-def bit_map(part: int) -> Column:
-    """One of the 64-bit maps of ``shingles``; every shingle sets one bit in one of them."""
-    return F.aggregate("shingles", F.lit(0).cast("long"), lambda bits, h: F.when(
-        F.shiftright(h, 6).bitwiseAND(F.lit(MAPS - 1)) == part,
-        bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(F.lit(63)).cast("int")))).otherwise(bits))
-
-
-def links_within(bucket_members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links (a, b) between lines of different components that share a bucket.
-
-    Each pair of blocks of a bucket is one group of bounded size that yields
-    only its links; buckets with the same members are compared once. Bit maps
-    go first: two sets differ in at least as many shingles as their maps in
-    bits, so maps too far apart rule a link out without comparing the sets.
-    """
-    sized = bucket_members.join(sets.select("line_id", F.size("shingles").alias("n")), "line_id")
-    mixed = sized.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.sum("n").alias("size"), F.sum(F.xxhash64("line_id") % (1 << 40)).alias("mark"),
-        F.min("component").alias("low"), F.max("component").alias("high")).where("members > 2 and low <> high").groupBy(
-        "members", "size", "mark").agg(F.min("bucket").alias("bucket"))
-    blocks = F.greatest(F.ceil(F.col("members") / BLOCK_LINES), F.ceil(F.col("size") / BLOCK_SHINGLES)).cast("int")
-    spread = bucket_members.join(mixed.select("bucket", blocks.alias("blocks")), "bucket").withColumn(
-        "own", F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int")).select(
-        "bucket", "line_id", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    mapped = sets.join(spread.select("line_id").distinct(), "line_id", "left_semi").select(
-        "line_id", "shingles", F.size("shingles").alias("n"), *[bit_map(k).alias(f"map{k}") for k in range(MAPS)])
-    # Small in bytes but much work, so the number of partitions is set: adaptive execution would merge them.
-    groups = spread.join(mapped, "line_id").withColumn("row", F.least("own", "other")).withColumn(
-        "column", F.greatest("own", "other")).repartition(
-        4 * sets.sparkSession.sparkContext.defaultParallelism, "bucket", "row", "column").groupBy("bucket", "row", "column").agg(
-        F.collect_list(F.struct("line_id", "component", "own", "n", *[f"map{k}" for k in range(MAPS)], "shingles")).alias("lines"))
-
-    def linked(a: Column, b: Column) -> Column:
-        total = a["n"] + b["n"]
-        apart = sum(F.bit_count(a[f"map{k}"].bitwiseXOR(b[f"map{k}"])) for k in range(MAPS))
-        return (a["component"] != b["component"]) & ((100 + SIMILARITY_PERCENT) * apart <= (100 - SIMILARITY_PERCENT) * total) & (
-            (F.col("row") != F.col("column")) | (a["line_id"] < b["line_id"])) & (
-            (100 + SIMILARITY_PERCENT) * F.size(F.array_intersect(a["shingles"], b["shingles"])) >= SIMILARITY_PERCENT * total)
-
-    side = lambda name: F.filter("lines", lambda line: line["own"] == F.col(name))
-    return groups.withColumn("left", side("row")).withColumn("right", side("column")).select(F.inline(F.flatten(F.transform(
-        "left", lambda a: F.transform(F.filter("right", lambda b: linked(a, b)), lambda b: F.struct(
-            a["line_id"].alias("a"), b["line_id"].alias("b")))))))
-
-
-def similar_lines(lines: DataFrame, scratch: tables.Scratch) -> DataFrame:
-    """(node, component) of the lines that resemble another one.
-
-    In each bucket all lines are compared with the smallest first, which settles
-    groups of variants at one comparison a line; buckets that still hold several
-    components are then compared throughout.
-    """
-    buckets = line_buckets(lines)
-    shared = buckets.groupBy("bucket").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
-    members = scratch.keep(buckets.join(shared.drop("high"), "bucket"))
-    pairs = scratch.keep(members.where("line_id <> low").select(F.col("low").alias("a"), F.col("line_id").alias("b")).distinct())
-    wanted = members.select("line_id").distinct()
-    sets = scratch.keep(lines.join(wanted, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line")).select(
-        "line_id", F.array_distinct(character_shingles(F.col("line"))).alias("shingles")))
-    links = scratch.keep(similar(pairs, sets))
-    components = connected_components(links, scratch)
-    placed = members.join(components, F.col("line_id") == F.col("node"), "left").select(
-        "bucket", "line_id", F.coalesce("component", "line_id").alias("component"))
-    more = scratch.keep(links_within(placed, sets))
-    return components if more.isEmpty() else connected_components(links.union(more), scratch)
+    """(doc_id, pos, line) of every line that may be removed."""
+    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.col("line").rlike(CONTENT))
+
+
+def character_hashes(lines: pa.Array) -> Iterator[np.ndarray]:
+    """The hashes of every run of ``SHINGLE_CHARS`` characters, line by line; a shorter line is one run."""
+    padded = [line.ljust(SHINGLE_CHARS, "\0") for line in lines.to_pylist()]
+    chars = np.frombuffer("".join(padded).encode("utf-32-le", "replace"), "<u4").astype("u8")
+    hashes, begin = window_hashes(chars, SHINGLE_CHARS), 0
+    for line in padded:
+        yield hashes[begin:begin + len(line) - SHINGLE_CHARS + 1]
+        begin += len(line)
+
+
+def character_shingles(lines: pa.Array) -> Iterator[np.ndarray]:
+    return map(np.unique, character_hashes(lines))
+
+
+def signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(id, size, bands) of each line. Long lines are signed by their lowest hashes, which similar lines share."""
+    signer = Signer(BANDS, ROWS)
+    lowest = lambda h: np.partition(h, SIGNED_SHINGLES)[:SIGNED_SHINGLES] if len(h) > SIGNED_SHINGLES else h
+    for batch in in_small_parts(batches):
+        hashes = list(character_hashes(batch["text"]))
+        yield pa.RecordBatch.from_arrays(
+            [batch["id"], pa.array(map(len, hashes), pa.int64()), pa.array(signer.bands_of([lowest(h) for h in hashes]), pa.list_(pa.int64()))],
+            names=["id", "size", "bands"])
 
 
 def removed_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the sorted positions ``removed`` of its lines that an earlier line repeats."""
     scratch = tables.Scratch(docs.sparkSession, "lines")
     lines = text_lines(docs)
-    components = similar_lines(lines, scratch)
-    seen = scratch.keep(lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")))
-    grouped = scratch.keep(seen.join(components, F.col("line_id") == F.col("node"), "left").where("n > 1 or node is not null").select(
-        "line_id", "first", F.coalesce("component", "line_id").alias("component")))
-    kept = grouped.groupBy("component").agg(F.min("first").alias("kept"))
-    repeated = grouped.join(kept, "component").select("line_id", "kept")
-    return scratch.keep(lines.select("doc_id", "pos", "line_id").join(repeated, "line_id").where(
+    # A line that very many documents share is combined within tasks first.
+    distinct = scratch.keep(lines.groupBy("line").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")).select(
+        F.xxhash64("line").alias("id"), "first", "n", F.col("line").alias("text")))
+    signed = scratch.keep(distinct.select("id", "text").mapInArrow(signed_lines, "id bigint, size bigint, bands array<bigint>"))
+    seen = scratch.keep(distinct.drop("text"))
+    scratch.discard(distinct)
+    texts_of = lambda ids: lines.select(F.xxhash64("line").alias("id"), F.col("line").alias("text")).join(ids, "id", "left_semi").dropDuplicates(["id"])
+    components = similar_components(signed, texts_of, character_shingles, SIMILARITY_PERCENT, scratch)
+    grouped = scratch.keep(seen.join(components, F.col("id") == F.col("node"), "left").where("n > 1 or node is not null").select(
+        "id", "first", F.coalesce("component", "id").alias("component")))
+    scratch.discard(seen)
+    # Written first, so that Spark can split a line with very many repeats between tasks.
+    repeated = scratch.keep(grouped.join(grouped.groupBy("component").agg(F.min("first").alias("kept")), "component").select("id", "kept"))
+    scratch.discard(grouped)
+    removed = scratch.keep(lines.select("doc_id", "pos", F.xxhash64("line").alias("id")).join(repeated, "id").where(
         F.struct("doc_id", "pos") != F.col("kept")).groupBy("doc_id").agg(F.sort_array(F.collect_list("pos")).alias("removed")))
+    scratch.discard(repeated)
+    return removed
 
 
 def _remaining(lines: Column) -> Column:

@@ -1,16 +1,9 @@
 """Near-duplicate documents by circulant MinHash and exact Jaccard similarity.
 
-A document is the set of its distinct word shingles. All coordinates of its
-signature come from two permutations: the first scatters the shingles over a
-circle of positions, the second ranks the positions and is read shifted by one
-for each further coordinate. Signatures are cut into bands; documents that
-agree in a band are compared on their full sets, and linked documents form
-components.
-
-Documents of equal text count once until the end. In a bucket every member is
-first compared with one leader; only buckets that still hold members of
-different components are then compared throughout, in blocks, so a large group
-of copies costs one comparison each and no link is passed over.
+A document is the set of its distinct word shingles. Documents that agree in a
+band of their signatures are compared on their full sets, and linked documents
+form components (see ``similar_sets``). Documents of equal text count once until
+the end, so a text with very many copies costs no more than one.
 
 Defined cases: a null or blank text has an empty set and is linked with
 nothing; a text with fewer words than a shingle is one shingle; an empty table
@@ -22,138 +15,69 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import tables
-from gridlens.llm.components import connected_components
-from gridlens.llm.word_arrays import hashed_words, mixed, window_hashes as hashed_windows
-from gridlens.llm.words import let, lower_ascii, window_hashes, word_hashes, words
+from gridlens.llm.similar_sets import Signer, similar_components
+from gridlens.llm.word_arrays import hashed_words, in_small_parts, window_hashes
+from gridlens.llm.words import lower_ascii
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 # Two documents of similarity s share a band with probability 1 - (1 - s^6)^40:
 # all but 5 in a million pairs at 0.8.
 BANDS, ROWS = 40, 6
-CIRCLE = 1 << 20
-SCATTER = 0x9E3779B97F4A7C15  # an odd multiplier, so a permutation of 64-bit numbers
-BLOCK_MEMBERS, BLOCK_SHINGLES = 500, 500_000
 
 
-def shingles(text: Column, size: int) -> Column:
-    """Hashes of the distinct shingles of ``size`` words."""
-    return let(word_hashes(words(lower_ascii(text))), lambda h: F.when(
-        (F.size(h) > 0) & (F.size(h) < size), F.array(F.xxhash64(h, F.size(h)))).otherwise(
-        F.array_distinct(window_hashes(h, size))))
+def word_shingles(size: int):
+    """A function giving the distinct hashes of every text's shingles of ``size`` words."""
+
+    def shingles(texts: pa.Array) -> Iterator[np.ndarray]:
+        hashes, starts = hashed_words(texts, lower=True)
+        grams = window_hashes(hashes, size)
+        for begin, end in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
+            # A text too short for a shingle is one.
+            yield np.unique(grams[begin:end - size + 1]) if end - begin >= size else window_hashes(hashes[begin:end], end - begin)[:end - begin]
+
+    return shingles
 
 
 def signature_bands(shingle_words: int):
     """A task function that replaces ``text`` by ``n_shingles`` and ``bands`` (one number for each band; null for an empty set)."""
-    width = BANDS * ROWS
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = np.random.default_rng(1).permutation(CIRCLE).astype("i4")
-        shifted = np.lib.stride_tricks.sliding_window_view(np.append(ranks, ranks[:width]), width)
-        weights = np.random.default_rng(2).integers(1, 1 << 62, (BANDS, ROWS), "u8") | np.uint64(1)
-        for batch in batches:
-            hashes, starts = hashed_words(batch["text"], lower=True)
-            grams = hashed_windows(hashes, shingle_words)
-            sizes, found = [], []
-            for begin, end in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-                # A text too short for a shingle is one.
-                own = np.unique(grams[begin:end - shingle_words + 1]) if end - begin >= shingle_words else (
-                    hashed_windows(hashes[begin:end], end - begin)[:end - begin])
-                sizes.append(len(own))
-                if not len(own):
-                    found.append(None)
-                    continue
-                places = (own * np.uint64(SCATTER)) >> np.uint64(44)
-                least = np.min([shifted[places[at:at + 1024]].min(axis=0) for at in range(0, len(places), 1024)], axis=0)
-                key = ((least.reshape(BANDS, ROWS).astype("u8") + np.uint64(1)) * weights).sum(axis=1, dtype="u8")
-                found.append(mixed(key, weights[:, 0]).view("i8"))
+        signer = Signer(BANDS, ROWS)
+        for batch in in_small_parts(batches):
+            sets = list(word_shingles(shingle_words)(batch["text"]))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["copy_key"], pa.array(sizes, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                [batch["doc_id"], batch["copy_key"], pa.array(map(len, sets), pa.int64()), pa.array(signer.bands_of(sets), pa.list_(pa.int64()))],
                 names=["doc_id", "copy_key", "n_shingles", "bands"])
 
     return signed
 
 
-def links_in_block(block: pd.DataFrame) -> pd.DataFrame:
-    """Links between members of different components, as many as join what can be joined."""
-    ids, sets = block["id"].to_numpy(), block["shingles"].tolist()
-    sizes = np.array([len(s) for s in sets])
-    _, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.cumsum(sizes) - sizes
-    _, component = np.unique(block["component"].to_numpy(), return_inverse=True)
-    percent, largest = int(block["percent"].iloc[0]), np.bincount(component).argmax()
-    links = []
-    for i in np.flatnonzero(component != largest):
-        others = component != component[i]
-        if not others.any():
-            continue
-        has = np.zeros(codes.max() + 1, "i8")
-        has[codes[starts[i]:starts[i] + sizes[i]]] = 1
-        common = np.add.reduceat(has[codes], starts)
-        for j in np.flatnonzero(others & (100 * common >= percent * (sizes + sizes[i] - common))):
-            if component[j] != component[i]:
-                links.append((ids[i], ids[j]))
-                component[component == component[j]] = component[i]
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
-
-
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar enough."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    sizes = F.size("a_set") + F.size("b_set")
-    return pairs.join(side("b"), "b").join(side("a"), "a").where(
-        100 * F.least(F.size("a_set"), F.size("b_set")) >= percent * F.greatest(F.size("a_set"), F.size("b_set"))).where(
-        let(common, lambda c: 100 * c >= percent * (sizes - c))).select("a", "b")
-
-
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id among all it is linked with)."""
     scratch = tables.Scratch(docs.sparkSession, "near-duplicates")
-    docs = docs.select("doc_id", "text")
-    signed = scratch.keep(tables.with_copy_key(docs.withColumn("text", lower_ascii(F.col("text")))).select(
-        F.col("doc_id").cast("long"), "copy_key", "text").mapInArrow(
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    signed = scratch.keep(tables.with_copy_key(docs.withColumn("text", lower_ascii(F.col("text")))).select("doc_id", "copy_key", "text").mapInArrow(
         signature_bands(shingle_words), "doc_id bigint, copy_key string, n_shingles bigint, bands array<bigint>"))
-
-    texts = signed.where("n_shingles > 0").groupBy("copy_key").agg(F.min("doc_id").alias("id"))
-    bands = signed.join(texts, signed["doc_id"] == texts["id"], "left_semi").select(
-        F.col("doc_id").alias("id"), "n_shingles", F.explode("bands").alias("bucket"))
-    buckets = bands.groupBy("bucket").agg(F.min("id").alias("leader"), F.count("*").alias("members"),
-                                          F.sum("n_shingles").alias("size"), F.sum(F.xxhash64("id") % (1 << 40)).alias("mark")).where("members > 1")
-    members = scratch.keep(bands.join(buckets, "bucket"))
-    pairs = scratch.keep(members.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct())
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = scratch.keep(docs.join(wanted, "doc_id", "left_semi").select(
-        F.col("doc_id").alias("id"), shingles(F.col("text"), shingle_words).alias("shingles")))
-    links = scratch.keep(verified(pairs, sets, percent))
-    components = connected_components(links, scratch)
-
-    # Two members of a bucket of two have been compared; larger ones may hold more links.
-    placed = members.where("members > 2").join(components, F.col("id") == F.col("node"), "left").select(
-        "bucket", "id", "members", "size", "mark", F.coalesce("component", "id").alias("component"))
-    mixed = placed.groupBy("members", "mark", "size").agg(
-        F.min("bucket").alias("bucket"), F.min("component").alias("low"), F.max("component").alias("high")).where(
-        "low <> high").select("bucket")
-    blocks = F.greatest(F.ceil(F.col("members") / BLOCK_MEMBERS), F.ceil(F.col("size") / BLOCK_SHINGLES)).cast("int")
-    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    spread = scratch.keep(placed.join(mixed, "bucket").withColumn("blocks", blocks).withColumn("own", own).select(
-        "bucket", "id", "component", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")).select(
-        "bucket", "id", "component", F.least("own", "other").alias("row"), F.greatest("own", "other").alias("column")))
-    if not spread.isEmpty():
-        more = spread.join(sets, "id").withColumn("percent", F.lit(percent)).groupBy("bucket", "row", "column").applyInPandas(
-            links_in_block, "a bigint, b bigint")
-        components = connected_components(links.union(more), scratch)
-
-    named = texts.join(components, F.col("id") == F.col("node"), "left").select(
-        "copy_key", F.coalesce("component", "id").alias("component"))
-    return signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("copy_key")).alias("copy_key")).join(
-        named, "copy_key", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    filled = signed.where("n_shingles > 0")
+    texts = scratch.keep(filled.groupBy("copy_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
+    # Only copies after the first are left out, as they are fewer than the texts.
+    copies = filled.select("doc_id", "copy_key").join(texts.where("copies > 1"), "copy_key").where("doc_id <> id").select("doc_id")
+    distinct = scratch.keep(filled.join(copies, "doc_id", "left_anti").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands"))
+    plain = scratch.keep(signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("copy_key")).alias("copy_key")))
+    scratch.discard(signed)
+    texts_of = lambda ids: docs.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi").select("id", "text")
+    components = similar_components(distinct, texts_of, word_shingles(shingle_words), percent, scratch)
+    # Written first, so that Spark can split a text with very many copies between tasks.
+    named = scratch.keep(texts.join(components, F.col("id") == F.col("node"), "left").where("copies > 1 or node is not null").select(
+        "copy_key", F.coalesce("component", "id").alias("component")))
+    scratch.discard(texts)
+    return plain.join(named, "copy_key", "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from gridlens.session import new_run_id, work_dir
 
+# Spark then deletes the shuffle files of a query when it ends, not when the driver happens to collect garbage.
+CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -36,7 +38,12 @@ class Scratch:
         writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
+        before = self.spark.conf.get(CLEAN_UP, "false")
+        self.spark.conf.set(CLEAN_UP, "true")
+        try:
+            writer.parquet(path)
+        finally:
+            self.spark.conf.set(CLEAN_UP, before)
         table = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(table)] = path
         return table
