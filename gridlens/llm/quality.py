@@ -88,16 +88,19 @@ def host_verdicts(judged: DataFrame, limits: Limits, scratch: tables.Scratch) ->
     """One row per host: documents, failures, shrunk failure rate and ``host_failed``.
 
     The prior is a beta distribution whose mean and variance match the failure
-    rates of the hosts, so a host with few documents is judged mostly by what is
-    usual and one with many by its own record.
+    rates of the hosts, less the variance that chance alone gives hosts with few
+    documents. So a host with few documents is judged mostly by what is usual and
+    one with many by its own record.
     """
     hosts = scratch.keep(judged.where(F.col("source").isNotNull()).groupBy(F.col("source").alias("host")).agg(
         F.count("*").alias("documents"), F.sum(F.col("strict_failed").cast("long")).alias("failures")))
     rate = F.col("failures") / F.col("documents")
-    mean, variance = hosts.agg(F.avg(rate), F.var_samp(rate)).first()
+    mean, variance, chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("documents"))).first()
     mean = min(max(mean or 0.0, 0.001), 0.999)
+    # Share of the variance that lies between hosts; hosts with one document each say nothing about it.
+    between = ((variance or 0.0) / (mean * (1 - mean)) - chance) / (1 - chance) if chance and chance < 1 else 0.0
     # Bounds keep the prior proper where all hosts are alike or all differ.
-    strength = min(max(mean * (1 - mean) / variance - 1, 1.0), 1000.0) if variance else 1000.0
+    strength = min(max(1 / between - 1, 1.0), 1000.0) if between > 0 else 1000.0
     shrunk = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
     return hosts.withColumn("host_rate", shrunk).withColumn("host_failed", F.col("host_rate") > limits.host_rate)
 
