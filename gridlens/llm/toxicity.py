@@ -3,8 +3,8 @@
 Labelled documents give the lexicon: words found mostly in toxic ones. Its trie
 is walked together with the Levenshtein automata of its terms, so a word within
 one edit of a term is found in one pass over its letters. Each match is judged
-by the words around it: quotation marks on both sides mean someone's words are
-cited. A logistic model over the counts of plain, misspelled and quoted matches
+by the words around it: inside quotation marks, opened and closed within a few
+words, someone is cited. A logistic model over the counts of plain, misspelled and quoted matches
 gives the score.
 
 Labels are taken from a bounded sample (``MAX_LABELLED`` rows, chosen by hash);
@@ -27,12 +27,12 @@ from pyspark.sql import functions as F
 from gridlens.llm import tables
 
 MAX_LABELLED = 20_000
-MAX_TERMS = 500
 MIN_TOXIC_DOCUMENTS = 5
 MIN_TOXIC_RATIO = 20.0  # share of toxic documents with the word against that of others
 FUZZY_LETTERS = 5  # shorter terms must match exactly
 CONTEXT_WORDS = 8
 QUOTES = "\"“”„«»‘’"
+OPENING, CLOSING = 1, 2
 EDGE = r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$"
 
 
@@ -118,27 +118,49 @@ class TermAutomaton:
 FEATURES = ("plain", "misspelled", "quoted")
 
 
+def quotation_marks(chunks: pa.Array) -> np.ndarray:
+    """Whether each chunk opens a quotation, closes one, or both; a mark that stands alone may do either."""
+    has = lambda pattern: pc.match_substring_regex(chunks, pattern).to_numpy(zero_copy_only=False)
+    return np.where(has(rf"^[^\p{{L}}\p{{N}}]*[{QUOTES}]"), OPENING, 0) | np.where(has(rf"[{QUOTES}][^\p{{L}}\p{{N}}]*$"), CLOSING, 0)
+
+
+def inside_quotation(hits: np.ndarray, marks: np.ndarray, words: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Whether the nearest mark up to each hit opens a quotation and the nearest from it on closes one, both in reach.
+
+    ``marks`` has the kind of mark of every chunk and ``words`` whether it has letters; texts span ``begins`` to ``ends``.
+    """
+    at = np.arange(len(marks))
+    # An opening mark stands before its word and a closing one after it.
+    alone = (marks > 0) & ~words
+    place = np.concatenate([2 * at[(marks & OPENING > 0) & words], 2 * at[(marks & CLOSING > 0) & words] + 1, 2 * at[alone]])
+    kind = np.concatenate([np.full(n, k) for n, k in ((((marks & OPENING > 0) & words).sum(), OPENING), (((marks & CLOSING > 0) & words).sum(), CLOSING),
+                                                      (alone.sum(), OPENING | CLOSING))])
+    order = np.argsort(place, kind="stable")
+    place, kind = np.concatenate([[-1], place[order], [2 * len(marks) + 1]]), np.concatenate([[0], kind[order], [0]])
+    before = np.searchsorted(place, 2 * hits, "right") - 1
+    after = before + 1
+    reach = 2 * CONTEXT_WORDS + 1
+    return ((kind[before] & OPENING > 0) & (kind[after] & CLOSING > 0) & (place[before] >= np.maximum(2 * hits - reach, 2 * begins))
+            & (place[after] <= np.minimum(2 * hits + reach, 2 * ends - 1)))
+
+
 def match_counts(texts: pa.Array, automaton: TermAutomaton) -> np.ndarray:
     """Per text the number of plain, misspelled and quoted matches."""
     texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    chunks = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+    chunks = pc.utf8_split_whitespace(texts)
     numbered = chunks.flatten().dictionary_encode()
     distinct = numbered.dictionary
     cores = pc.replace_substring_regex(distinct, EDGE, "").to_numpy(zero_copy_only=False)
     found = [automaton.match(w) for w in cores]
     kind = np.array([0 if m is None else 1 + m[0] for m in found], "i8")
     which = numbered.indices.to_numpy()
-    quotes = pc.match_substring_regex(distinct, f"[{QUOTES}]").to_numpy(zero_copy_only=False)
     starts = chunks.offsets.to_numpy().astype("i8") - chunks.offsets[0].as_py()
     counts = np.zeros((len(texts), len(FEATURES)))
     hits = np.flatnonzero(kind[which]) if len(which) else np.zeros(0, "i8")
     if len(hits):
         text = np.searchsorted(starts, hits, "right") - 1
-        marks = np.append(0, np.cumsum(quotes[which]))
-        before = marks[hits + 1] - marks[np.maximum(hits - CONTEXT_WORDS, starts[text])]
-        after = marks[np.minimum(hits + CONTEXT_WORDS + 1, starts[text + 1])] - marks[hits]
-        column = np.where((before > 0) & (after > 0), 2, kind[which[hits]] - 1)
-        np.add.at(counts, (text, column), 1)
+        quoted = inside_quotation(hits, quotation_marks(distinct)[which], (cores != "")[which], starts[text], starts[text + 1])
+        np.add.at(counts, (text, np.where(quoted, 2, kind[which[hits]] - 1)), 1)
     return counts
 
 
@@ -166,14 +188,15 @@ def learn_terms(labelled: DataFrame, scratch: tables.Scratch) -> tuple[list[str]
     A term may be misspelled unless words one edit away are usual in documents that aren't toxic.
     """
     words = scratch.keep(labelled.select("toxic", F.explode(F.array_distinct(F.transform(F.split(F.lower(F.coalesce(
-        "text", F.lit(""))), r"[ \n]"), lambda c: F.regexp_replace(c, EDGE, "")))).alias("word")).where("word <> ''").groupBy("word").agg(
+        "text", F.lit(""))), r"(?U)\s+"), lambda c: F.regexp_replace(c, EDGE, "")))).alias("word")).where("word <> ''").groupBy("word").agg(
         F.sum(F.col("toxic").cast("long")).alias("toxic"), F.sum((1 - F.col("toxic")).cast("long")).alias("other")))
     n = labelled.agg(F.sum(F.col("toxic")), F.sum(1 - F.col("toxic"))).first()
     if not n[0] or not n[1]:
         return [], set()
     ratio = (F.col("toxic") / n[0]) / ((F.col("other") + 0.5) / n[1])
+    # Each term is in several documents of a bounded sample, so terms are far fewer than the sample's words.
     terms = [r["word"] for r in words.where((F.col("toxic") >= MIN_TOXIC_DOCUMENTS) & (ratio >= MIN_TOXIC_RATIO)).orderBy(
-        F.desc("toxic"), "word").limit(MAX_TERMS).collect()]
+        F.desc("toxic"), "word").collect()]
     fuzzy = {t for t in terms if len(t) >= FUZZY_LETTERS}
     automaton = TermAutomaton(terms, fuzzy)
 

@@ -6,7 +6,9 @@ import hashlib
 import random
 import re
 
-from gridlens.llm import secrets, tool_calls
+import pyarrow as pa
+
+from gridlens.llm import quality, secrets, tool_calls, toxicity
 
 
 def test_secrets_in_a_long_list_of_hashes(spark):
@@ -52,3 +54,21 @@ def test_no_calls(spark):
     results = spark.createDataFrame([], "conv_id long, call_id string, turn int, content string")
     schemas = spark.createDataFrame([], "tool string, parameter string, type string, required boolean")
     assert tool_calls.link_tool_calls(calls, results, schemas).collect() == []
+
+
+def test_single_documents_dont_condemn_their_hosts(spark):
+    words = " ".join(f"word{k}" for k in range(40))
+    # Made-up hosts with one document each, a tenth of them full of symbols over the strict limit only.
+    rows = [(i, words + (" " + "#" * 30 if i % 10 == 0 else ""), f"host{i}") for i in range(1000)]
+    verdicts = quality.quality_verdicts(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert verdicts.where("host_rate > 0.2 or not kept").isEmpty()
+
+
+def test_matches_are_counted_by_context():
+    # A harmless word stands for a lexicon term.
+    automaton = toxicity.TermAutomaton(["turnip"], {"turnip"})
+    texts = {"you\tturnip\u00a0fool": (1, 0, 0), "you turnyp": (0, 1, 0), 'they said "you turnip" twice': (0, 0, 1), '"turnip"': (0, 0, 1),
+             '"one" turnip "two"': (1, 0, 0), "« turnip »": (0, 0, 1), 'the "old turnip of the whole wide world that we all know" is': (1, 0, 0),
+             'turnip "x"': (1, 0, 0), "don\u2019t turnip isn\u2019t": (1, 0, 0), "": (0, 0, 0)}
+    counts = toxicity.match_counts(pa.array([*texts, None]), automaton)
+    assert [tuple(row) for row in counts] == [*texts.values(), (0, 0, 0)]
