@@ -135,7 +135,7 @@ def coal_receipt_balance(coal: DataFrame) -> DataFrame:
         F.col("_open.total_stock").alias("opening_stock_kt"),
         F.col("_close.total_stock").alias("closing_stock_kt"),
         (F.col("_close.total_stock") - F.col("_open.total_stock")).alias("stock_change_kt"),
-        (F.col("consumption_kt") > F.col("receipt_kt")).alias("drawing_down"))
+        (F.col("net_receipt_kt") < 0).alias("drawing_down"))
 
 
 def plf_trend(coal: DataFrame, step: float = PLF_TREND_STEP) -> DataFrame:
@@ -380,7 +380,7 @@ m AS (SELECT power_station_name, CAST(date_trunc('month', date) AS DATE) AS mont
       FROM rows GROUP BY 1, 2)
 SELECT power_station_name, month, days, receipt_kt, consumption_kt, net_receipt_kt,
        o[2] AS opening_stock_kt, c[2] AS closing_stock_kt, c[2] - o[2] AS stock_change_kt,
-       consumption_kt > receipt_kt AS drawing_down
+       net_receipt_kt < 0 AS drawing_down
 FROM m
 """
 

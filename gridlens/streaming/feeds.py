@@ -20,6 +20,12 @@ def _micros(col: str) -> F.Column:
     return F.unix_micros(F.col(col).cast("timestamp"))
 
 
+def _current(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The stream's current result; an empty table while nothing has arrived."""
+    found = read_current(spark, table)
+    return spark.createDataFrame([], schema) if found is None else found
+
+
 # Reports whose ids fall in one block of this many consecutive ids share a
 # state entry, so the state step runs once per block rather than per report.
 REPORT_BLOCK = 256
@@ -39,7 +45,7 @@ def stream_outage_daily(spark: SparkSession, data_dir: str, out_dir: str | None
     changes = latest_version_changes(feed, ["report_id"], "version", ["date", "state_name"], ["cap_under_outage"],
                                      bucket=["id_block"])
     run_to_end(spark, changes, table, ["date", "state_name"], ["cap_under_outage"])
-    cur = read_current(spark, table)
+    cur = _current(spark, table, "date date, state_name string, d_cap_under_outage double, d_count bigint")
     return (cur.filter(F.col("date").isNotNull() & (F.col("d_count") > 0))
                .select("date", "state_name", F.col("d_cap_under_outage").alias("outage_mw"),
                        F.col("d_count").alias("reports")))
@@ -55,7 +61,7 @@ def stream_meter_hourly(spark: SparkSession, data_dir: str, out_dir: str | None
     changes = latest_version_changes(feed, ["meter_id", "ts"], "version", ["state_name", "ts"],
                                      ["demand_mw", "solar_mw"], bucket=["meter_id", "day"])
     run_to_end(spark, changes, table, ["state_name", "ts"], ["demand_mw", "solar_mw"])
-    cur = read_current(spark, table)
+    cur = _current(spark, table, "state_name string, ts timestamp_ntz, d_demand_mw double, d_solar_mw double, d_count bigint")
     return (cur.filter(F.col("d_count") > 0)
                .select("state_name", "ts", F.col("d_demand_mw").alias("demand_mw"),
                        F.col("d_solar_mw").alias("solar_mw"), F.col("d_count").alias("meters")))
