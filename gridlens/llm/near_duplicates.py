@@ -67,10 +67,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     filled = signed.where("n_shingles > 0")
     texts = scratch.keep(filled.groupBy("copy_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")))
     # Only copies after the first are left out, as they are fewer than the texts.
-    copies = filled.select("doc_id", "copy_key").join(texts.where("copies > 1"), "copy_key").where("doc_id <> id").select("doc_id")
-    distinct = scratch.keep(filled.join(copies, "doc_id", "left_anti").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands"))
+    copies = scratch.keep(filled.select("doc_id", "copy_key").join(texts.where("copies > 1"), "copy_key").where("doc_id <> id").select("doc_id"))
+    distinct = scratch.keep(filled.join(tables.sent_if_small(copies), "doc_id", "left_anti").select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"), "bands"))
     plain = scratch.keep(signed.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("copy_key")).alias("copy_key")))
-    scratch.discard(signed)
+    for table in (signed, copies):
+        scratch.discard(table)
     texts_of = lambda ids: docs.withColumnRenamed("doc_id", "id").join(ids, "id", "left_semi").select("id", "text")
     components = similar_components(distinct, texts_of, word_shingles(shingle_words), percent, scratch)
     # Written first, so that Spark can split a text with very many copies between tasks.

@@ -172,7 +172,7 @@ def bucket_members(signed: DataFrame, scratch: tables.Scratch) -> DataFrame:
     """
     bands = signed.select(F.explode("bands").alias("bucket"), "id")
     shared = scratch.keep(bands.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket"))
-    members = scratch.keep(bands.join(shared, "bucket"))
+    members = scratch.keep(bands.join(tables.sent_if_small(shared), "bucket"))
     scratch.discard(shared)
     same = members.groupBy("bucket").agg(F.count("*").alias("sets"), F.sum(F.xxhash64("id") % (1 << 40)).alias("mark"))
     chosen = scratch.keep(same.groupBy("sets", "mark").agg(F.min("bucket").alias("bucket")).select("bucket", "sets"))
@@ -220,7 +220,9 @@ def similar_components(signed: DataFrame, texts_of: Callable[[DataFrame], DataFr
     """
     members = bucket_members(signed, scratch)
     scratch.discard(signed)
-    texts = scratch.keep(texts_of(members.select("id").distinct()))
+    wanted = scratch.keep(members.select("id").distinct())
+    texts = scratch.keep(texts_of(tables.sent_if_small(wanted)))
+    scratch.discard(wanted)
     maps = scratch.keep(texts.mapInArrow(bit_maps(members_of), "id bigint, size bigint, bits binary"))
     links, components = None, None
 

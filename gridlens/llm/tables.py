@@ -9,6 +9,8 @@ from gridlens.session import new_run_id, work_dir
 
 # Spark then deletes the shuffle files of a query when it ends, not when the driver happens to collect garbage.
 CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A million keys of eight bytes take some tens of megabytes in each executor.
+SENT_ROWS = 1_000_000
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
@@ -17,6 +19,14 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def sent_if_small(keys: DataFrame) -> DataFrame:
+    """A written table of keys for a join: sent to every task up to ``SENT_ROWS`` rows, shuffled beyond.
+
+    The other side, often whole texts, then stays where it is.
+    """
+    return F.broadcast(keys) if keys.count() <= SENT_ROWS else keys
+
+
 class Scratch:
     """Intermediate tables of one run, written to the shared folder as Parquet.
 
