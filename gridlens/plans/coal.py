@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from gridlens.functions.text import plain_decimal_sql, tidy_label_sql
 from gridlens.functions import (band, critical_exact, critical_mentioned, plain_decimal,
                                 sum_or_zero, tidy_label)
-from gridlens.operators.ranking import top_k
+from gridlens.operators.ranking import rank_all, top_k
 from gridlens.operators.snapshot import latest_year_rows
 from gridlens.operators.versions import distinct_rows
+from gridlens.session import feed_key, use_checkpoint_dir, work_dir
 from gridlens.sources import load
 from gridlens.sources.store import write_version
 
@@ -202,7 +203,8 @@ def reorder_policy(coal: DataFrame, order_cost: float = POLICY_ORDER_COST,
     d = F.col("d_mean")
     q = F.bround(F.sqrt(F.lit(2.0) * d * F.lit(order_cost) / F.lit(holding_cost)), 2)
     gap = F.col("stock_days_avg") - F.col("norm_days")
-    policy = (station_demand(coal)
+    use_checkpoint_dir(coal.sparkSession, work_dir(coal.sparkSession, "checkpoints"))
+    policy = (station_demand(coal).checkpoint()
               .withColumn("q_star", q)
               .withColumn("cycle_days", F.bround(F.col("q_star") / d, 1))
               .withColumn("safety_stock", F.col("norm_days") * d)
@@ -210,10 +212,9 @@ def reorder_policy(coal: DataFrame, order_cost: float = POLICY_ORDER_COST,
               .withColumn("buffer_gap", gap)
               .withColumn("band", band("buffer_gap", [("<", -3, "short"), ("<", 3, "near")], "ample",
                                        null_label=None)))
-    order = Window.orderBy(F.col("d_mean").desc(), F.col("power_station_name").asc())
-    return policy.select("power_station_name", F.row_number().over(order).cast("int").alias("rank"),
-                         "d_mean", "stock_days_avg", "norm_days", "q_star", "cycle_days",
-                         "safety_stock", "reorder_point", "buffer_gap", "band")
+    return rank_all(policy, "d_mean", "power_station_name").select(
+        "power_station_name", "rank", "d_mean", "stock_days_avg", "norm_days", "q_star", "cycle_days",
+        "safety_stock", "reorder_point", "buffer_gap", "band")
 
 
 def inventory_cost_curve(coal: DataFrame, points: int = 300,
@@ -242,17 +243,13 @@ def stock_days_quality(coal: DataFrame) -> DataFrame:
     """Per month: rows whose stock days are usable numbers, unusable text or missing, and the commonest bad text."""
     text = F.col("stock_days")
     usable = plain_decimal(text).isNotNull()
-    rows = coal.select(F.trunc("date", "month").alias("month"), text,
-                       usable.alias("usable"))
-    totals = (rows.groupBy("month")
-              .agg(F.count(F.lit(1)).alias("rows"), F.count_if("usable").alias("usable"),
-                   F.count_if(text.isNotNull() & ~F.col("usable")).alias("unusable_text"),
-                   F.count_if(text.isNull()).alias("missing")))
-    bad = (rows.filter(text.isNotNull() & ~F.col("usable"))
-           .groupBy("month", "stock_days").agg(F.count(F.lit(1)).alias("n"))
-           .groupBy("month")
-           .agg(F.min_by("stock_days", F.struct(-F.col("n"), F.col("stock_days"))).alias("top_bad_value")))
-    return (totals.join(bad, "month", "left")
+    per_text = coal.groupBy(F.trunc("date", "month").alias("month"), text).agg(F.count("*").alias("n"))
+    unusable = text.isNotNull() & ~usable
+    rows_where = lambda test: F.sum(F.when(test, F.col("n")).otherwise(0))
+    return (per_text.groupBy("month")
+            .agg(F.sum("n").alias("rows"), rows_where(usable).alias("usable"), rows_where(unusable).alias("unusable_text"),
+                 rows_where(text.isNull()).alias("missing"),
+                 F.min_by(text, F.when(unusable, F.struct(-F.col("n"), text))).alias("top_bad_value"))
             .select("month", "rows", "usable", "unusable_text", "missing",
                     (F.lit(100.0) * F.col("usable") / F.col("rows")).alias("usable_pct"),
                     "top_bad_value"))
@@ -319,7 +316,6 @@ def load_coal_stocks_job(spark: SparkSession, data_dir: str, out_dir: str | None
     Writes both below ``out_dir`` (default: the session's shared work folder)
     and returns the curated table as read back from storage.
     """
-    from gridlens.session import feed_key, work_dir
     out_dir = out_dir or work_dir(spark, "curated", feed_key(data_dir))
     coal = _coal(spark, data_dir)
     path = write_version(curated_coal_stocks(coal), out_dir, "coal_stocks")

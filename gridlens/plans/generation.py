@@ -57,16 +57,18 @@ def generation_shortfall(gen: DataFrame) -> DataFrame:
     rows = (records(gen, "date", "power_station", "station_type", "todays_gen_prgm", "todays_gen_act")
             .filter(F.col("power_station").isNotNull())
             .withColumn("month", F.trunc("date", "month")))
-    totals = rows.groupBy("power_station", "month").agg(
-        sum_or_zero("todays_gen_prgm").alias("programme_mu"),
-        sum_or_zero("todays_gen_act").alias("actual_mu"),
-        F.count_distinct("date").alias("days"))
-    types = (rows.filter(F.col("station_type").isNotNull())
-             .groupBy("power_station", "month", "station_type").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("power_station", "month")
-             .agg(F.min_by("station_type", F.struct(-F.col("n"), F.col("station_type"))).alias("station_type")))
+    # One bit per day of the month, so that days can be counted after a second grouping.
+    day = F.expr("shiftleft(1L, day(date))")
+    per_type = rows.groupBy("power_station", "month", "station_type").agg(
+        F.sum("todays_gen_prgm").alias("programme"), F.sum("todays_gen_act").alias("actual"),
+        F.bit_or(day).alias("days"), F.count("*").alias("n"))
+    commonest = F.when(F.col("station_type").isNotNull(), F.struct(-F.col("n"), "station_type"))
+    totals = per_type.groupBy("power_station", "month").agg(
+        F.min_by("station_type", commonest).alias("station_type"),
+        sum_or_zero("programme").alias("programme_mu"), sum_or_zero("actual").alias("actual_mu"),
+        F.coalesce(F.bit_count(F.bit_or("days")), F.lit(0)).cast("long").alias("days"))
     short = F.col("programme_mu") - F.col("actual_mu")
-    return (totals.join(types, ["power_station", "month"], "left")
+    return (totals
             .select("power_station", "month", "station_type", "programme_mu", "actual_mu",
                     short.alias("shortfall_mu"),
                     (F.lit(100.0) * safe_ratio(short, F.col("programme_mu"))).alias("shortfall_pct"),
@@ -199,7 +201,7 @@ def load_generation_reports_job(spark: SparkSession, data_dir: str, out_dir: str
     from gridlens.session import feed_key, work_dir
     out_dir = out_dir or work_dir(spark, "curated", feed_key(data_dir))
     cur = curated_generation(_gen(spark, data_dir)).withColumn("year", F.year("date"))
-    cur = cur.repartitionByRange("year", "date")
+    cur = cur.repartitionByRange("year", "date", "record_id")
     path = write_version(cur, out_dir, "generation_reports", partition_by=["year"])
     return spark.read.parquet(path).select(*CURATED_COLUMNS)
 

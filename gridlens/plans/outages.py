@@ -101,14 +101,17 @@ def approx_station_counts(outages: DataFrame, lg_k: int = STATION_SKETCH_LG_K) -
     """Per state and month: exact distinct reports and a sketch estimate of distinct stations.
 
     The sketch is mergeable, so partial sketches combine map-side and the
-    estimate never needs the set of station names in one place.
+    estimate never needs the set of station names in one place. Reports are
+    counted apart: in one aggregate Spark would keep a sketch for each report.
     """
     rows = (outages.select("date", "state_name", "power_station", "report_id")
             .filter(F.col("date").isNotNull() & F.col("power_station").isNotNull())
-            .withColumn("state_name", tidy_label("state_name")))
-    return (rows.groupBy("state_name", F.trunc("date", "month").alias("month"))
-                .agg(F.count_distinct("report_id").alias("reports"),
-                     F.hll_sketch_estimate(F.hll_sketch_agg("power_station", lg_k)).alias("stations")))
+            .select(tidy_label("state_name").alias("state_name"), F.trunc("date", "month").alias("month"), "power_station", "report_id"))
+    reports = rows.groupBy("state_name", "month").agg(F.count_distinct("report_id").alias("reports")).alias("r")
+    stations = rows.groupBy("state_name", "month").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("power_station", lg_k)).alias("stations")).alias("s")
+    same = F.col("r.state_name").eqNullSafe(F.col("s.state_name")) & (F.col("r.month") == F.col("s.month"))
+    return reports.join(stations, same).select("r.state_name", "r.month", "reports", "stations")
 
 
 def approx_outage_quantiles(outages: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

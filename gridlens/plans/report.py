@@ -111,8 +111,9 @@ def analysis_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
     """Compute and write the report tables (CSV with header) plus a summary document; return the manifest.
 
     Each table is written as a new version under ``out_dir``, so a rerun
-    replaces the report without touching earlier files. The writes are
-    independent jobs and run concurrently.
+    replaces the report without touching earlier files; ``store.read_latest``
+    reads a table of the latest run. The writes are independent jobs and run
+    concurrently.
     """
     tables = report_tables(spark, data_dir)
 

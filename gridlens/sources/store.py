@@ -3,12 +3,13 @@
 Each run writes to a fresh folder ``<base>/<name>/v=<time>-<id>``; nothing is
 ever deleted or overwritten in place, so a rerun replaces the table by adding a
 newer version, and a reader never sees a half-written one (Spark writes
-``_SUCCESS`` last).
+``_SUCCESS`` last). Read a table with ``read_latest``; its folder as a whole
+holds the rows of every run.
 """
 
 from __future__ import annotations
 
-import time
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from gridlens.session import new_run_id
 
 
 def version_path(base: str, name: str) -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{base.rstrip('/')}/{name}/v={stamp}-{new_run_id()}"
 
 
@@ -58,6 +59,12 @@ def latest_version_path(spark: SparkSession, base: str, name: str) -> str | None
     return max(done, key=lambda p: p.rsplit("/", 1)[-1]) if done else None
 
 
+def read_latest(spark: SparkSession, base: str, name: str, fmt: str = "parquet") -> DataFrame | None:
+    """Table ``name`` as its latest complete run wrote it, or None if there is none yet."""
+    path = latest_version_path(spark, base, name)
+    return None if path is None else spark.read.option("header", "true").format(fmt).load(path)
+
+
 def write_text(spark: SparkSession, lines: list[str], base: str, name: str) -> str:
     """Write a short text document (a few summary lines) as a new version."""
     df = spark.createDataFrame([(line,) for line in lines], "value string")

@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from gridlens.sources import store
@@ -121,13 +122,32 @@ def merge_changes_sink(spark: SparkSession, table_dir: str, groups: Sequence[str
     return merge
 
 
+# State in RocksDB lies on the executors' disks and grows past their memory;
+# each batch then saves its changes alone instead of all state.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def start_with_disk_state(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a stream that keeps its state in RocksDB; a stream begun with another store goes on with that one."""
+    before = {key: spark.conf.get(key, None) for key in DISK_STATE}
+    for key, value in DISK_STATE.items():
+        spark.conf.set(key, value)
+    try:
+        return start()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def run_to_end(spark: SparkSession, changes: DataFrame, table_dir: str, groups: Sequence[str],
                values: Sequence[str]) -> None:
     """Process everything available now, checkpointing in ``table_dir/_checkpoint``, then stop."""
-    q = (changes.writeStream.foreachBatch(merge_changes_sink(spark, table_dir, groups, values))
-         .option("checkpointLocation", f"{table_dir.rstrip('/')}/_checkpoint")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
+    writer = (changes.writeStream.foreachBatch(merge_changes_sink(spark, table_dir, groups, values))
+              .option("checkpointLocation", f"{table_dir.rstrip('/')}/_checkpoint").trigger(availableNow=True))
+    start_with_disk_state(spark, writer.start).awaitTermination()
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gridlens.functions import plain_decimal, tidy_label
 from gridlens.session import feed_key, work_dir
 from gridlens.sources.tables import read_stream
-from gridlens.streaming.changelog import latest_version_changes, read_current, run_to_end
+from gridlens.streaming.changelog import latest_version_changes, read_current, run_to_end, start_with_disk_state
 
 
 def _micros(col: str) -> F.Column:
@@ -91,8 +91,7 @@ def stream_coal_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Append coal stock alerts to a Parquet alert table exactly once (file sink with a checkpoint)."""
     base = (out_dir or work_dir(spark, "streams", "coal_alerts", feed_key(data_dir))).rstrip("/")
     alerts = coal_alerts(read_stream(spark, data_dir, "coal_stocks"))
-    q = (alerts.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True)
-         .start(f"{base}/alerts"))
-    q.awaitTermination()
+    writer = (alerts.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True))
+    start_with_disk_state(spark, lambda: writer.start(f"{base}/alerts")).awaitTermination()
     return spark.read.parquet(f"{base}/alerts")

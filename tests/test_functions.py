@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions import (band, clipped_outage_pct, critical_exact, critical_mentioned, is_total_label,
                                 nan_to_null, pct_rank, plain_decimal, tidy_label)
+from gridlens.operators.ranking import rank_all
 from gridlens.sources.tables import require_columns
 from gridlens.sources.schemas import ENERGY_BALANCE
 
@@ -87,3 +88,11 @@ def test_sized_conf_scales_and_clamps():
             == 4 * int(huge["spark.sql.adaptive.advisoryPartitionSizeInBytes"]))
     with pytest.raises(ValueError):
         sized_conf(1, 0)
+
+
+def test_rank_all_equals_a_full_sort(spark):
+    rows = [(f"s{i:03}", float(i * 7919 % 100)) for i in range(500)] + [(f"t{i:03}", 42.0) for i in range(300)]
+    df = spark.createDataFrame(rows, "name string, x double")
+    expected = [n for n, _ in sorted(rows, key=lambda r: (-r[1], r[0]))]
+    assert [r.name for r in rank_all(df, "x", "name", ranges=8).orderBy("rank").collect()] == expected
+    assert rank_all(df.limit(0), "x", "name").isEmpty()

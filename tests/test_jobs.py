@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gridlens.plans import demand, dispatch, national, outages, report
 from gridlens.sources import load
 from gridlens.sources.pages import national_monthly
+from gridlens.sources.store import read_latest
 from gridlens.streaming import feeds, merge
 from tests.conftest import data_root, duck
 
@@ -188,6 +189,8 @@ def test_analysis_report_manifest(spark, sf001):
     assert manifest["npv_matrix"] == load(spark, sf001, "storage_projects").distinct().count() * 9
     again = {r.table_name: r.rows for r in report.analysis_report(spark, sf001, out).collect()}
     assert again == manifest
+    for name in ("capacity_mix", "npv_matrix"):
+        assert read_latest(spark, out, name, "csv").count() == manifest[name]
 
 
 def test_report_fails_before_writing_on_missing_column(spark, sf001):
