@@ -30,7 +30,6 @@ SIMILARITY_PERCENT = 80
 SHINGLE_CHARS = 5
 # Lines 0.8 alike share a band with probability 0.992, 0.85 alike with 0.9997; lines half alike with 0.22.
 BANDS, ROWS = 16, 6
-SIGNED_SHINGLES = 128
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -38,28 +37,23 @@ def text_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line")).where(F.col("line").rlike(CONTENT))
 
 
-def character_hashes(lines: pa.Array) -> Iterator[np.ndarray]:
-    """The hashes of every run of ``SHINGLE_CHARS`` characters, line by line; a shorter line is one run."""
+def character_shingles(lines: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct hashes of every run of ``SHINGLE_CHARS`` characters, line by line; a shorter line is one run."""
     padded = [line.ljust(SHINGLE_CHARS, "\0") for line in lines.to_pylist()]
     chars = np.frombuffer("".join(padded).encode("utf-32-le", "replace"), "<u4").astype("u8")
     hashes, begin = window_hashes(chars, SHINGLE_CHARS), 0
     for line in padded:
-        yield hashes[begin:begin + len(line) - SHINGLE_CHARS + 1]
+        yield np.unique(hashes[begin:begin + len(line) - SHINGLE_CHARS + 1])
         begin += len(line)
 
 
-def character_shingles(lines: pa.Array) -> Iterator[np.ndarray]:
-    return map(np.unique, character_hashes(lines))
-
-
 def signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, size, bands) of each line. Long lines are signed by their lowest hashes, which similar lines share."""
+    """(id, size, bands) of each line, signed by all its shingles however long it is."""
     signer = Signer(BANDS, ROWS)
-    lowest = lambda h: np.partition(h, SIGNED_SHINGLES)[:SIGNED_SHINGLES] if len(h) > SIGNED_SHINGLES else h
     for batch in in_small_parts(batches):
-        hashes = list(character_hashes(batch["text"]))
+        sets = list(character_shingles(batch["text"]))
         yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(map(len, hashes), pa.int64()), pa.array(signer.bands_of([lowest(h) for h in hashes]), pa.list_(pa.int64()))],
+            [batch["id"], pa.array(map(len, sets), pa.int64()), pa.array(signer.bands_of(sets), pa.list_(pa.int64()))],
             names=["id", "size", "bands"])
 
 
