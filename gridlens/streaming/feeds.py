@@ -55,11 +55,11 @@ def stream_meter_hourly(spark: SparkSession, data_dir: str, out_dir: str | None
     """Hourly state demand and solar over the latest received reading of each meter and hour."""
     table = out_dir or work_dir(spark, "streams", "meter_hourly", feed_key(data_dir))
     feed = (read_stream(spark, data_dir, "grid_readings")
-            .select("meter_id", "ts", F.to_date("ts").alias("day"), _micros("received_at").alias("version"),
+            .select("meter_id", "ts", F.trunc("ts", "month").alias("month"), _micros("received_at").alias("version"),
                     "state_name", "demand_mw", "solar_mw"))
-    # One state entry per meter and day holds that day's hours.
+    # One state entry per meter and month holds that month's hours.
     changes = latest_version_changes(feed, ["meter_id", "ts"], "version", ["state_name", "ts"],
-                                     ["demand_mw", "solar_mw"], bucket=["meter_id", "day"])
+                                     ["demand_mw", "solar_mw"], bucket=["meter_id", "month"])
     run_to_end(spark, changes, table, ["state_name", "ts"], ["demand_mw", "solar_mw"])
     cur = _current(spark, table, "state_name string, ts timestamp_ntz, d_demand_mw double, d_solar_mw double, d_count bigint")
     return (cur.filter(F.col("d_count") > 0)

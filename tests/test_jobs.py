@@ -249,6 +249,22 @@ def test_meter_stream_retracts_corrections_across_batches(spark):
     assert _rows(feeds.stream_meter_hourly(spark, data, out)) == expected
 
 
+def test_streams_keep_many_records_in_a_state_entry(spark):
+    # Made-up readings of one meter on 60 days, and 3000 reports.
+    from gridlens.sources.schemas import OUTAGE_REPORTS
+    t, data = dt.datetime(2024, 5, 1, 20), _scratch()
+    days = [t + dt.timedelta(days=d) for d in range(60)]
+    _readings_batch(spark, [(1, "Alpha", day, 1.0, 1.0, 1.0, day) for day in days]).write.parquet(f"{data}/grid_readings.parquet")
+    reports = spark.range(3000).select("id", F.lit(t).alias("at"))
+    reports.select(*[{"report_id": F.col("id"), "reported_at": F.col("at"), "date": F.col("at"), "cap_under_outage": F.lit(1)}.get(
+        f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in OUTAGE_REPORTS]).write.parquet(f"{data}/outage_reports.parquet")
+    for stream, rows, entries in ((feeds.stream_meter_hourly, 60, 2),):
+        out = _scratch()
+        assert stream(spark, data, out).count() == rows
+        state = spark.read.format("statestore").load(f"{out}/packed/_checkpoint")
+        assert state.count() == entries
+
+
 def test_outage_stream_split_into_batches_matches_whole_table(spark, odd):
     feed = spark.read.parquet(f"{odd}/outage_reports.parquet")
     cut = feed.select(F.percentile_approx("reported_at", 0.6)).first()[0]
