@@ -188,6 +188,23 @@ def test_planted_segments_recovered(spark):
         assert all(d_own <= np.linalg.norm(x[i] - m) + 1e-9 for m in means.values())
 
 
+def test_fits_use_tasks_by_the_number_of_states(spark, monkeypatch):
+    rows = [(f"s{i}", float(i % 3), float(i % 5), i / 40, float(i)) for i in range(40)]
+    z = spark.createDataFrame(rows, "state_name string, coal_gw double, res_gw double, res_share double, deficit_pct double").repartition(8)
+    z = segments.standardize_features(z)
+    seen, fit = set(), segments._fit
+    monkeypatch.setattr(segments, "_fit", lambda points, k, seed: (seen.add(points.rdd.getNumPartitions()), fit(points, k, seed))[1])
+    _, whole = segments.segment_scores(z, ks=[3], restarts=1)
+    assert seen == {1} and whole.count() == 1
+
+
+def test_silhouette_is_the_same_in_any_number_of_blocks(spark):
+    rows = [(2, f"s{i}", i % 2, [float(i % 2), i / 7]) for i in range(30)] + [(3, f"s{i}", i % 3, [float(i), i / 7]) for i in range(30)]
+    points = spark.createDataFrame(rows, "k int, state_name string, cluster int, x array<double>")
+    one, many = [{r.k: r.silhouette for r in segments.silhouette(points, "k", n).collect()} for n in (1, 4)]
+    assert one.keys() == {2, 3} and all(math.isclose(one[k], many[k], rel_tol=1e-12) for k in one)
+
+
 def test_arima_job_marks_short_series(spark):
     ts = [dt.datetime(2024, 1, 1) + dt.timedelta(days=i) for i in range(5)]
     readings = spark.createDataFrame([(1, "Tiny", t, 100.0 + i, 0.0, 0.0, t) for i, t in enumerate(ts)],
