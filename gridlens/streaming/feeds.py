@@ -28,7 +28,7 @@ def _current(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 # Reports whose ids fall in one block of this many consecutive ids share a
 # state entry, so the state step runs once per block rather than per report.
-REPORT_BLOCK = 256
+REPORT_BLOCK = 4096
 
 
 def stream_outage_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

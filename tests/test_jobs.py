@@ -258,7 +258,7 @@ def test_streams_keep_many_records_in_a_state_entry(spark):
     reports = spark.range(3000).select("id", F.lit(t).alias("at"))
     reports.select(*[{"report_id": F.col("id"), "reported_at": F.col("at"), "date": F.col("at"), "cap_under_outage": F.lit(1)}.get(
         f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in OUTAGE_REPORTS]).write.parquet(f"{data}/outage_reports.parquet")
-    for stream, rows, entries in ((feeds.stream_meter_hourly, 60, 2),):
+    for stream, rows, entries in ((feeds.stream_meter_hourly, 60, 2), (feeds.stream_outage_daily, 1, 1)):
         out = _scratch()
         assert stream(spark, data, out).count() == rows
         state = spark.read.format("statestore").load(f"{out}/packed/_checkpoint")
