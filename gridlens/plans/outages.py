@@ -28,10 +28,12 @@ def current_reports(outages: DataFrame, *cols: str) -> DataFrame:
     """The current version of each report (latest ``reported_at``), holding ``cols``.
 
     Copies share report id and time, so taking the latest row per report both
-    drops repeats and resolves corrections, in one map-side-combined aggregate.
+    drops repeats and resolves corrections. Most reports come once, so rows are
+    dealt by report before they are sorted: a task then holds a part of the
+    shuffle, where combining before it would sort a whole input split in memory.
     """
     keep = [c for c in cols if c not in (REPORT_KEY, VERSION)]
-    return latest_version(outages.select(REPORT_KEY, VERSION, *keep), [REPORT_KEY], VERSION)
+    return latest_version(outages.select(REPORT_KEY, VERSION, *keep).repartition(REPORT_KEY), [REPORT_KEY], VERSION)
 
 
 def outage_by_type(outages: DataFrame) -> DataFrame:

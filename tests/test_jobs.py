@@ -265,6 +265,13 @@ def test_streams_keep_many_records_in_a_state_entry(spark):
         assert state.count() == entries
 
 
+@pytest.mark.parametrize("current", [lambda t: outages.current_reports(t["outage_reports"], "remarks")])
+def test_versions_are_dealt_by_record_before_they_are_sorted(spark, odd, current):
+    plan = current({t: load(spark, odd, t) for t in ("outage_reports", "grid_readings")})._jdf.queryExecution().executedPlan().toString()
+    below = plan.rsplit("Exchange", 1)
+    assert len(below) == 2 and "Aggregate" not in below[1] and "Sort" not in below[1]
+
+
 def test_outage_stream_split_into_batches_matches_whole_table(spark, odd):
     feed = spark.read.parquet(f"{odd}/outage_reports.parquet")
     cut = feed.select(F.percentile_approx("reported_at", 0.6)).first()[0]
