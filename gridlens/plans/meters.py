@@ -89,6 +89,8 @@ def evening_solar_multiple(readings: DataFrame) -> DataFrame:
 
 
 MEASURES = ("demand_mw", "solar_mw", "wind_mw")
+# Readings that a task sorts, in several orders at once, to fill gaps; a single meter's readings stay together.
+READINGS_PER_TASK = 100_000
 
 
 def fill_meter_gaps(readings: DataFrame) -> DataFrame:
@@ -109,7 +111,9 @@ def fill_meter_gaps(readings: DataFrame) -> DataFrame:
         F.min(F.when(F.col("ts") == hour, hour).otherwise(hour + one)).alias("first"), F.max(hour).alias("last"))
     calendar = span.where("first <= last").select(
         "meter_id", F.explode(F.sequence("first", "last", one)).alias("ts"), F.lit(True).alias("wanted"))
-    rows = calendar.unionByName(current.withColumn("read", F.lit(True)), allowMissingColumns=True).groupBy("meter_id", "ts").agg(
+    tasks = max(1, -(-readings.count() // READINGS_PER_TASK))
+    both = calendar.unionByName(current.withColumn("read", F.lit(True)), allowMissingColumns=True).repartition(tasks, "meter_id")
+    rows = both.groupBy("meter_id", "ts").agg(
         F.first("state_name", ignorenulls=True).alias("state_name"), *[F.first(m, ignorenulls=True).alias(m) for m in MEASURES],
         F.count("wanted").alias("wanted"), (F.count("read") > 0).alias("read")).withColumn("at", _seconds(F.col("ts")))
     filled = rows.select(

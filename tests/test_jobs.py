@@ -265,7 +265,8 @@ def test_streams_keep_many_records_in_a_state_entry(spark):
         assert state.count() == entries
 
 
-@pytest.mark.parametrize("current", [lambda t: outages.current_reports(t["outage_reports"], "remarks")])
+@pytest.mark.parametrize("current", [lambda t: outages.current_reports(t["outage_reports"], "remarks"),
+                                     lambda t: demand.current_readings(t["grid_readings"], "state_name")])
 def test_versions_are_dealt_by_record_before_they_are_sorted(spark, odd, current):
     plan = current({t: load(spark, odd, t) for t in ("outage_reports", "grid_readings")})._jdf.queryExecution().executedPlan().toString()
     below = plan.rsplit("Exchange", 1)
