@@ -198,6 +198,17 @@ def test_fits_use_tasks_by_the_number_of_states(spark, monkeypatch):
     assert seen == {1} and whole.count() == 1
 
 
+def test_profiles_need_one_task_a_round_for_few_states(spark, monkeypatch):
+    rows = [(f"s{i:02}", 1.0 + 30 * (i % 2) + i / 100, 20.0 - 15 * (i % 2), 0.9 - 0.8 * (i % 2), 1.0) for i in range(20)]
+    features = spark.createDataFrame(rows, "state_name string, coal_gw double, res_gw double, res_share double, deficit_pct double").repartition(8)
+    seen, fit = set(), segments._fit
+    monkeypatch.setattr(segments, "_fit", lambda points, k, seed: (seen.add(points.rdd.getNumPartitions()), fit(points, k, seed))[1])
+    found, _ = segments.state_segments(features, ks=[2], restarts=3)
+    profiles = {r.name: r.members for r in segments.profile_segments(found, features).collect()}
+    assert seen == {1}
+    assert profiles == {"RE Champions": [f"s{i:02}" for i in range(0, 20, 2)], "Coal Dependent": [f"s{i:02}" for i in range(1, 20, 2)]}
+
+
 def test_silhouette_is_the_same_in_any_number_of_blocks(spark):
     rows = [(2, f"s{i}", i % 2, [float(i % 2), i / 7]) for i in range(30)] + [(3, f"s{i}", i % 3, [float(i), i / 7]) for i in range(30)]
     points = spark.createDataFrame(rows, "k int, state_name string, cluster int, x array<double>")
