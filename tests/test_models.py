@@ -198,6 +198,16 @@ def test_fits_use_tasks_by_the_number_of_states(spark, monkeypatch):
     assert seen == {1} and whole.count() == 1
 
 
+def test_fits_read_stored_points(spark, monkeypatch):
+    rows = [(f"s{i}", float(i % 3), float(i % 5), i / 40, float(i)) for i in range(40)]
+    z = segments.standardize_features(spark.createDataFrame(
+        rows, "state_name string, coal_gw double, res_gw double, res_share double, deficit_pct double"))
+    plans, fit = [], segments._fit
+    monkeypatch.setattr(segments, "_fit", lambda points, k, seed: (plans.append(points._jdf.queryExecution().toString()), fit(points, k, seed))[1])
+    segments.segment_scores(z, ks=[3], restarts=1)
+    assert len(plans) == 1 and "Aggregate" not in plans[0]
+
+
 def test_profiles_need_one_task_a_round_for_few_states(spark, monkeypatch):
     rows = [(f"s{i:02}", 1.0 + 30 * (i % 2) + i / 100, 20.0 - 15 * (i % 2), 0.9 - 0.8 * (i % 2), 1.0) for i in range(20)]
     features = spark.createDataFrame(rows, "state_name string, coal_gw double, res_gw double, res_share double, deficit_pct double").repartition(8)
