@@ -2,7 +2,7 @@
 
 Every distinct line gets a MinHash signature over its character shingles; lines
 that agree in a band are compared on all their shingles. Links form components
-by distributed union-find (see ``similar_sets``), and the first line of each
+by distributed union-find (see ``similar_texts``), and the first line of each
 component (by document id, then place) is kept; exact repeats count as links.
 
 Lines without a letter or digit are structure rather than content (blank lines,
@@ -21,15 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.llm import tables
-from gridlens.llm.similar_sets import Signer, similar_components
-from gridlens.llm.word_arrays import in_small_parts, window_hashes
+from gridlens.llm.similar_texts import SHINGLE_CHARS, signed_texts, similar_components
+from gridlens.llm.word_arrays import window_hashes
 from gridlens.llm.words import gaps_between, let
 
 CONTENT = r"[\p{L}\p{N}]"
 SIMILARITY_PERCENT = 80
-SHINGLE_CHARS = 5
-# Lines 0.8 alike share a band with probability 0.992, 0.85 alike with 0.9997; lines half alike with 0.22.
-BANDS, ROWS = 16, 6
 
 
 def text_lines(docs: DataFrame) -> DataFrame:
@@ -38,7 +35,10 @@ def text_lines(docs: DataFrame) -> DataFrame:
 
 
 def character_shingles(lines: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct hashes of every run of ``SHINGLE_CHARS`` characters, line by line; a shorter line is one run."""
+    """The distinct hashes of every run of ``SHINGLE_CHARS`` characters, line by line; a shorter line is one run.
+
+    For a look at single lines without Spark; tables are compared by ``similar_texts``.
+    """
     padded = [line.ljust(SHINGLE_CHARS, "\0") for line in lines.to_pylist()]
     chars = np.frombuffer("".join(padded).encode("utf-32-le", "replace"), "<u4").astype("u8")
     hashes, begin = window_hashes(chars, SHINGLE_CHARS), 0
@@ -47,37 +47,23 @@ def character_shingles(lines: pa.Array) -> Iterator[np.ndarray]:
         begin += len(line)
 
 
-def signed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(id, size, bands) of each line, signed by all its shingles however long it is."""
-    signer = Signer(BANDS, ROWS)
-    for batch in in_small_parts(batches):
-        sets = list(character_shingles(batch["text"]))
-        yield pa.RecordBatch.from_arrays(
-            [batch["id"], pa.array(map(len, sets), pa.int64()), pa.array(signer.bands_of(sets), pa.list_(pa.int64()))],
-            names=["id", "size", "bands"])
-
-
 def removed_lines(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the sorted positions ``removed`` of its lines that an earlier line repeats."""
     scratch = tables.Scratch(docs.sparkSession, "lines")
-    lines = text_lines(docs)
+    lines = text_lines(docs).withColumn("id", F.xxhash64("line"))
     # A line that very many documents share is combined within tasks first.
-    distinct = scratch.keep(lines.groupBy("line").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")).select(
-        F.xxhash64("line").alias("id"), "first", "n", F.col("line").alias("text")))
-    signed = scratch.keep(distinct.select("id", "text").mapInArrow(signed_lines, "id bigint, size bigint, bands array<bigint>"))
-    seen = scratch.keep(distinct.drop("text"))
-    scratch.discard(distinct)
-    texts_of = lambda ids: lines.select(F.xxhash64("line").alias("id"), F.col("line").alias("text")).join(ids, "id", "left_semi").dropDuplicates(["id"])
-    components = similar_components(signed, texts_of, character_shingles, SIMILARITY_PERCENT, scratch)
-    grouped = scratch.keep(seen.join(components, F.col("id") == F.col("node"), "left").where("n > 1 or node is not null").select(
-        "id", "first", F.coalesce("component", "id").alias("component")))
-    scratch.discard(seen)
+    texts = lines.groupBy("id").agg(F.any_value("line").alias("text"))
+    signed = scratch.keep(signed_texts(texts))
+    texts_of = lambda ids: lines.join(ids, "id", "left_semi").groupBy("id").agg(F.any_value("line").alias("text"))
+    components = similar_components(signed, texts_of, SIMILARITY_PERCENT, scratch)
+    places = scratch.keep(lines.select("doc_id", "pos", "id").join(
+        tables.sent_if_small(components), F.col("id") == F.col("node"), "left").select("doc_id", "pos", F.coalesce("component", "id").alias("component")))
     # Written first, so that Spark can split a line with very many repeats between tasks.
-    repeated = scratch.keep(grouped.join(grouped.groupBy("component").agg(F.min("first").alias("kept")), "component").select("id", "kept"))
-    scratch.discard(grouped)
-    removed = scratch.keep(lines.select("doc_id", "pos", F.xxhash64("line").alias("id")).join(repeated, "id").where(
+    repeated = scratch.keep(places.groupBy("component").agg(F.min(F.struct("doc_id", "pos")).alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    removed = scratch.keep(places.join(tables.sent_if_small(repeated), "component").where(
         F.struct("doc_id", "pos") != F.col("kept")).groupBy("doc_id").agg(F.sort_array(F.collect_list("pos")).alias("removed")))
-    scratch.discard(repeated)
+    for table in (places, repeated):
+        scratch.discard(table)
     return removed
 
 
