@@ -4,9 +4,9 @@ One hash per shingle serves a whole MinHash signature: it deals the shingle to a
 coordinate, which keeps its smallest value. Texts that agree in a band share a
 bucket. There each is compared with a leader, so a large group of variants costs
 one comparison each; texts of a bucket that are still apart are then compared
-with its other components, the closest of each first, so no link is passed over.
-Short marks of the signatures tell which texts may be linked; all their shingles
-decide.
+with its other components, a few texts first and then all, so no link is passed
+over. Bit maps of the shingles tell within these joins how far two texts differ at
+least: only pairs that are linked, or nearly so, become rows. All shingles decide.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gridlens.llm import tables
 from gridlens.llm.components import connected_components
+from gridlens.llm.words import let
 from gridlens.session import MAX_SHUFFLE_PARTITIONS
 
 SHINGLE_CHARS = 5
@@ -29,11 +30,14 @@ COORDINATES = BANDS * ROWS
 TRIED = 3
 # Marks have three bits of each coordinate. Those of texts 0.8 alike differ in 11 of the 60 on average, in more than 21 in 3 of 10,000 pairs.
 MARKED, MARK_BITS, MOST_APART = 20, 3, 21
-# Before all shingles of two texts, one in four is compared. With 60 or more of these, a similarity of 0.8 looks like less than 0.6 once in 10,000 pairs.
-SAMPLED, FEW, MARGIN = 4, 60, 20
+# A bit map of 1024 bits tells texts of up to some thousand shingles apart; for longer ones the marks do.
+MAP_WORDS = 16
+# A text that is linked to much of a large bucket finds a link among so many others, on average, and then asks no more.
+FIRST_ASKED = 16
 PAIRS_AT_ONCE = 2000
 LOW_BITS = sum(1 << MARK_BITS * k for k in range(MARKED))
 MARKS = [f"mark{k}" for k in range(COORDINATES // MARKED)]
+MAPS = [f"map{k}" for k in range(MAP_WORDS)]
 
 
 def shingles(texts: DataFrame, *keys: str) -> DataFrame:
@@ -69,40 +73,51 @@ def apart(a: str, b: str) -> Column:
     return reduce(Column.__add__, map(differing, MARKS))
 
 
-def alike(pairs: DataFrame, texts: DataFrame, percent: int, one_in: int = 1) -> DataFrame:
-    """The pairs (a, b) of a written table with so many shingles in common, of all or of every ``one_in``-th by hash."""
+def shingle_set(text: Column) -> Column:
+    """The distinct hashes of ``shingles`` as an array, for texts that are compared one by one."""
+    return let(F.encode(text, "UTF-32"), lambda chars: F.array_distinct(F.transform(
+        F.sequence(F.lit(0), F.greatest((F.octet_length(chars) / 4).cast("int") - SHINGLE_CHARS, F.lit(0))),
+        lambda at: F.xxhash64(F.substring(chars, at * 4 + 1, F.lit(4 * SHINGLE_CHARS))))))
+
+
+def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of a written table whose sets of shingles are similar enough."""
     of = lambda side: texts.select(F.col("id").alias(side), F.col("text").alias(f"{side}_text"))
-    # Dealt by pair while texts are whole, so that shingles are counted where they are made.
     tasks = min(pairs.count() // PAIRS_AT_ONCE + 1, MAX_SHUFFLE_PARTITIONS)
-    both = pairs.join(of("a"), "a").join(of("b"), "b").repartition(tasks, "a", "b").select("a", "b", F.explode(F.array(
-        F.struct(F.lit(1).alias("side"), F.col("a_text").alias("text")), F.struct(F.lit(2).alias("side"), F.col("b_text").alias("text")))).alias("one"))
-    return shingles(both.select("a", "b", "one.side", "one.text"), "a", "b", "side").where(F.col("shingle") % one_in == 0).groupBy(
-        "a", "b", "shingle").agg(F.bit_or("side").alias("sides")).groupBy("a", "b").agg(
-        F.count("*").alias("either"), F.count_if(F.col("sides") == 3).alias("common")).where(
-        (F.col("common") * 100 >= F.col("either") * percent) | (F.lit(one_in > 1) & (F.col("either") < FEW))).select("a", "b")
+    both = pairs.join(of("a"), "a").join(of("b"), "b").repartition(tasks, "a", "b")
+    sets = F.struct(shingle_set(F.col("a_text")).alias("a"), shingle_set(F.col("b_text")).alias("b"))
+    return both.where(let(sets, lambda s: let(F.size(F.array_intersect(s["a"], s["b"])), lambda common: (
+        common * 100 >= (F.size(s["a"]) + F.size(s["b"]) - common) * percent)))).select("a", "b")
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame, percent: int, scratch: tables.Scratch) -> DataFrame:
-    """The pairs (a, b) whose sets of shingles are similar enough, as a written table."""
-    # Pairs that part of their shingles rules out are most of them.
-    likely = scratch.keep(alike(pairs, texts, percent - MARGIN, SAMPLED))
-    links = scratch.keep(alike(likely, texts, percent))
-    scratch.discard(likely)
-    return links
+def bit_maps(texts: DataFrame) -> DataFrame:
+    """(id, size, maps): the number of a text's shingles, and for each bit whether an odd number of them fall on it.
 
+    A shingle of one of two texts only changes one bit, so texts differ in at least as many shingles as maps in bits.
+    """
+    bit = F.expr("shiftleft(1L, cast(shingle & 63 as int))")
+    word = F.shiftright("shingle", 6).bitwiseAND(MAP_WORDS - 1)
+    return texts.select("id", F.explode(shingle_set(F.col("text"))).alias("shingle")).groupBy("id").agg(
+        F.count("*").alias("size"), *[F.bit_xor(F.when(word == k, bit).otherwise(F.lit(0).cast("long"))).alias(name) for k, name in enumerate(MAPS)])
 
-def near_components(members: DataFrame, components: DataFrame) -> DataFrame:
-    """(a, b, component, apart): texts of a bucket in different components whose marks allow a link.
 
-    The largest component of a bucket doesn't ask, so pairs grow with the texts that stand apart.
+def near_components(members: DataFrame, components: DataFrame, maps: DataFrame, percent: int, scratch: tables.Scratch, asked: int | None = None) -> DataFrame:
+    """(a, b): texts of a bucket in different components that may be linked, as a written table.
+
+    The largest component of a bucket doesn't ask. With ``asked``, only about so many texts of a bucket are asked.
     """
     placed = members.join(components, F.col("id") == F.col("node"), "left").select("bucket", "id", *MARKS, F.coalesce("component", "id").alias("component"))
     mixed = placed.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
-        F.max(F.struct("n", "component")).alias("main"), F.count("*").alias("components")).where("components > 1").select("bucket", F.col("main.component").alias("main"))
-    asking = placed.join(mixed, "bucket").where("component <> main").drop("main")
-    return asking.alias("x").join(placed.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component")) & (
-        apart("x", "y") <= MOST_APART)).select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("y.component").alias("component"),
-                                                    apart("x", "y").alias("apart")).distinct()
+        F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("texts"), F.count("*").alias("components")).where("components > 1").select(
+        "bucket", F.col("main.component").alias("main"), "texts")
+    left = placed.join(mixed, "bucket").withColumn("asks", F.col("component") != F.col("main")).join(maps, "id")
+    others = left if asked is None else left.where(F.pmod(F.xxhash64("id", "bucket"), F.col("texts")) < asked)
+    bits = reduce(Column.__add__, [F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in MAPS])
+    once = F.lit(asked is not None) | ~F.col("y.asks") | (F.col("x.id") < F.col("y.id"))
+    return scratch.keep(left.where("asks").alias("x").join(others.alias("y"), (F.col("x.bucket") == F.col("y.bucket")) & (
+        F.col("x.component") != F.col("y.component")) & once & (apart("x", "y") <= MOST_APART) & (
+        bits * (100 + percent) <= (F.col("x.size") + F.col("y.size")) * (100 - percent))).select(
+        F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def similar_components(signed: DataFrame, texts_of: Callable[[DataFrame], DataFrame], percent: int, scratch: tables.Scratch) -> DataFrame:
@@ -125,20 +140,16 @@ def similar_components(signed: DataFrame, texts_of: Callable[[DataFrame], DataFr
     texts = scratch.keep(texts_of(tables.sent_if_small(wanted)))
     scratch.discard(wanted)
 
-    links = linked_pairs(pairs, texts, percent, scratch)
-    components = connected_components(links, scratch)
-    near = scratch.keep(near_components(members.drop("leader"), components))
-    scratch.discard(members)
-    closest = scratch.keep(near.groupBy("a", "component").agg(F.min(F.struct("apart", "b")).alias("least")).select("a", F.col("least.b").alias("b")))
-    links = links.union(linked_pairs(closest, texts, percent, scratch))
+    links = scratch.keep(linked_pairs(pairs, texts, percent))
     components = connected_components(links, scratch)
-    end = lambda side: components.select(F.col("node").alias(side), F.col("component").alias(f"{side}_end"))
-    rest = scratch.keep(near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(end("a"), "a", "left").join(
-        end("b"), "b", "left").where(F.coalesce("a_end", "a") != F.coalesce("b_end", "b")).select("a", "b").join(
-        closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti"))
-    more = linked_pairs(rest, texts, percent, scratch)
-    if not more.isEmpty():
-        components = connected_components(links.union(more), scratch)
-    for table in (pairs, near, closest, rest, texts):
+    maps = scratch.keep(bit_maps(texts.join(members.select("id").distinct(), "id", "left_semi")))
+    for asked in (FIRST_ASKED, None):
+        near = near_components(members, components, maps, percent, scratch, asked)
+        more = scratch.keep(linked_pairs(near, texts, percent))
+        scratch.discard(near)
+        if not more.isEmpty():
+            links = links.union(more)
+            components = connected_components(links, scratch)
+    for table in (pairs, members, maps, texts):
         scratch.discard(table)
     return components
