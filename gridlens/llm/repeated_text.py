op7_repeated_text: send each level's windows through one shuffle

Symptom: removing repeated passages shuffled 7.6 times its input: 3881 MB written and 3881 MB read for 0.51 GB of documents.
Evidence: every level shuffled its windows twice, once to find those that several documents have and once to join these back, and all texts were shuffled again for every level.
Fix: a window function finds the shared windows in one shuffle, and the longer levels form one plan, so Spark reuses the shuffled texts. Windows are no longer written to intermediate tables.
Effect: at 0.6 GB of input CPU 755 -> 715 s, shuffle 4.42 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.48 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 440 -> 235 MB; at 6 GB of input CPU 5276 -> 4080 s, shuffle 47.57 -> 29.36 GB, spill 3.80 -> 0.00 GB, read 47.60 -> 24.93 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 0.6 GB of input CPU 387 -> 364 s, shuffle 0.86 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 0.93 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 311 -> 235 MB.

@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.llm import tables
@@ -48,7 +48,7 @@ def extensions(short: int, length: int, window: int) -> list[int]:
 
 
 def selected(gram: int, window: int):
-    """A task function giving (doc_id, gram_hash, pos): in every window the gram with the smallest hash."""
+    """A task function giving (doc_id, gram_hash, start): in every window the gram with the smallest hash."""
 
     def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_small_parts(batches):
@@ -60,7 +60,7 @@ def selected(gram: int, window: int):
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)[own[at]]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(values[at].view("i8")), pa.array((at - starts[own[at]]).astype("i4"))],
-                names=["doc_id", "gram_hash", "pos"])
+                names=["doc_id", "gram_hash", "start"])
 
     return grams
 
@@ -88,25 +88,32 @@ def windows_around(places: list[int], length: int):
     return windows
 
 
+def in_several_documents(windows: DataFrame, *key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in more than one document, with the smallest ``doc_id`` of these as ``first``."""
+    alike = Window.partitionBy(*key)
+    return windows.select("*", F.min("doc_id").over(alike).alias("first"), F.max("doc_id").over(alike).alias("last")).where("first < last")
+
+
 def repeated_windows(docs: DataFrame, window: int, scratch: tables.Scratch) -> DataFrame:
-    """``doc_id`` and the sorted ``starts`` of its windows that a document with a smaller id has too."""
+    """``doc_id`` and the sorted ``starts`` of its windows that a document with a smaller id has too.
+
+    The candidates of the first level are written; all longer levels are one
+    plan, in which Spark sends the texts to their candidates once for all of them.
+    """
     short, *longer = level_lengths(window)
-    grams = scratch.keep(docs.mapInArrow(selected(short, window), "doc_id bigint, gram_hash bigint, pos int"))
-    shared = grams.groupBy("gram_hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    found = grams.join(shared, "gram_hash").withColumnRenamed("pos", "start")
-    before = [grams]
+    found = in_several_documents(docs.mapInArrow(selected(short, window), "doc_id bigint, gram_hash bigint, start int"), "gram_hash")
+    written = []
     for length in longer:
-        candidates = scratch.keep(found.groupBy("doc_id").agg(F.collect_set("start").alias("found")))
-        windows = scratch.keep(docs.join(candidates, "doc_id").select("doc_id", "text", "found").mapInArrow(
-            windows_around(extensions(short, length, window), length), "doc_id bigint, start int, high bigint, low bigint"))
-        for table in (*before, candidates):
-            scratch.discard(table)
-        before = [windows]
-        shared = windows.groupBy("high", "low").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-        found = windows.join(shared, ["high", "low"])
+        candidates = found.groupBy("doc_id").agg(F.collect_set("start").alias("found"))
+        if not written:
+            candidates = scratch.keep(candidates)
+            written.append(candidates)
+        windows = docs.join(candidates, "doc_id").select("doc_id", "text", "found").mapInArrow(
+            windows_around(extensions(short, length, window), length), "doc_id bigint, start int, high bigint, low bigint")
+        found = in_several_documents(windows, "high", "low")
         short = length
     repeated = scratch.keep(found.where("doc_id > first").groupBy("doc_id").agg(F.sort_array(F.collect_set("start")).alias("starts")))
-    for table in before:
+    for table in written:
         scratch.discard(table)
     return repeated
 
