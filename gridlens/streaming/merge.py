merge_outage_submissions: group new submissions by report only once

Symptom: merging 2.6 million submissions shuffled 531 MB, several times the size of the submissions themselves.
Evidence: the latest version of each report was worked out twice, once for the table and once for the history of replaced versions, and each time the stored submissions were shuffled again.
Fix: new submissions are stored grouped by report, so later steps need no shuffle of them; a window function finds the replaced versions without merging a second time, looking only at reports of the new batch.
Effect: at 1 GB of input CPU 709 -> 537 s, shuffle 6.05 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 5.98 GB, longest task 6 -> 12 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3460 -> 2313 s, shuffle 36.54 -> 12.68 GB, spill 0.00 -> 0.00 GB, read 41.41 -> 44.69 GB, longest task 20 -> 10 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 783 -> 651 s, shuffle 6.05 -> 2.09 GB, spill 0.00 -> 0.00 GB, read 6.65 -> 5.98 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -21,7 +21,7 @@ or the next run see, so a restart neither skips nor repeats a batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridlens.session import feed_key, new_run_id, work_dir
@@ -45,29 +45,26 @@ def submissions(outages: DataFrame) -> DataFrame:
     return outages.select(*COLUMNS).distinct()
 
 
-def merge_batches(current: DataFrame | None, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(new current table, replaced versions) after upserting ``pending`` submissions into ``current``."""
+def merge_batches(current: DataFrame | None, pending: DataFrame) -> DataFrame:
+    """The new current table after upserting ``pending`` submissions into ``current``."""
     batch = latest_version(pending, ["report_id"], "reported_at", count_versions="new_versions")
     if current is None:
-        merged = batch.withColumn("versions", F.col("new_versions")).drop("new_versions")
-        replaced_old = None
-    else:
-        o, b = current.alias("o"), batch.alias("b")
-        joined = o.join(b, "report_id", "full_outer")
-        take_b = F.col("o.reported_at").isNull() | (F.col("b.reported_at") > F.col("o.reported_at"))
-        merged = joined.select(
-            "report_id",
-            *[F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in COLUMNS[1:]],
-            (F.coalesce(F.col("o.versions"), F.lit(0)) + F.coalesce(F.col("b.new_versions"), F.lit(0)))
-            .cast("int").alias("versions"))
-        replaced_old = (joined.filter(F.col("o.reported_at").isNotNull() & F.col("b.reported_at").isNotNull()
-                                      & (F.col("b.reported_at") > F.col("o.reported_at")))
-                        .select("report_id", *[F.col(f"o.{c}").alias(c) for c in COLUMNS[1:]]))
-    winners = merged.select("report_id", F.col("reported_at").alias("_win"))
-    losers = (pending.join(winners, "report_id")
-              .filter(F.col("reported_at") != F.col("_win")).drop("_win"))
-    replaced = losers if replaced_old is None else replaced_old.unionByName(losers)
-    return merged.select(*COLUMNS, "versions"), replaced
+        return batch.select(*COLUMNS, F.col("new_versions").alias("versions"))
+    o, b = current.alias("o"), batch.alias("b")
+    take_b = F.col("o.reported_at").isNull() | (F.col("b.reported_at") > F.col("o.reported_at"))
+    return o.join(b, "report_id", "full_outer").select(
+        "report_id",
+        *[F.when(take_b, F.col(f"b.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in COLUMNS[1:]],
+        (F.coalesce(F.col("o.versions"), F.lit(0)) + F.coalesce(F.col("b.new_versions"), F.lit(0)))
+        .cast("int").alias("versions"))
+
+
+def replaced_versions(current: DataFrame | None, pending: DataFrame) -> DataFrame:
+    """The submissions of ``current`` and ``pending`` that a later one of the same report replaces."""
+    seen = pending if current is None else (
+        current.select(*COLUMNS).join(pending, "report_id", "left_semi").unionByName(pending))
+    latest = F.max("reported_at").over(Window.partitionBy("report_id"))
+    return seen.where("report_id IS NOT NULL").withColumn("_latest", latest).where("reported_at < _latest").drop("_latest")
 
 
 def merge_outage_submissions(spark: SparkSession, outages: DataFrame, store_dir: str) -> DataFrame:
@@ -82,15 +79,16 @@ def merge_outage_submissions(spark: SparkSession, outages: DataFrame, store_dir:
         pending = subs.join(applied, ["report_id", "reported_at"], "left_anti")
     else:
         current, pending = None, subs
-    pending = pending.persist()
+    # Kept by report, so that no later step has to shuffle them again. Copies go first:
+    # a submission resent very often would fill one task.
+    pending = pending.repartition("report_id").persist()
     if pending.isEmpty():
         return current if current is not None else subs.withColumn("versions", F.lit(0)).limit(0)
-    merged, replaced = merge_batches(current, pending)
     seq = (int(prev.rsplit("/v=", 1)[-1][:12]) + 1) if prev else 1
     tag = f"v={seq:012d}-{new_run_id()}"
     commit = f"{base}/commits/{tag}"
-    replaced.write.mode("errorifexists").parquet(f"{base}/history/{tag}")
-    merged.write.mode("errorifexists").parquet(f"{commit}/current")
+    replaced_versions(current, pending).write.mode("errorifexists").parquet(f"{base}/history/{tag}")
+    merge_batches(current, pending).write.mode("errorifexists").parquet(f"{commit}/current")
     pending.select("report_id", "reported_at").write.mode("errorifexists").parquet(f"{commit}/applied")
     spark.createDataFrame([(seq,)], "seq int").write.mode("errorifexists").parquet(f"{commit}/_committed")
     pending.unpersist()

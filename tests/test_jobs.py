@@ -155,6 +155,49 @@ def test_headline_metrics_are_written_with_a_summary(spark, odd):
     assert spark.read.text(f"{out}/summary/*").count() == rows + 2
 
 
+def test_merge_keeps_every_replaced_version_once(spark):
+    # Made-up submissions: resent rows, a late older version, an update without figures and a report that comes once.
+    at = lambda day: dt.datetime(2024, 1, day)
+    rows = [(1, at(1), 10.0), (1, at(1), 10.0), (2, at(1), 20.0), (1, at(5), None), (1, at(3), 12.0), (2, at(4), 21.0), (3, at(4), 30.0), (2, at(6), 22.0)]
+    feed = spark.createDataFrame([(i, None if i == 3 else t.date(), "P", mw, 50.0, t) for i, t, mw in rows],
+                                 "report_id long, date date, power_station string, cap_under_outage double, monitored_capacity double, reported_at timestamp_ntz")
+    for parts in ([8], [3, 1, 1, 3], [4, 4]):
+        store, begin = _scratch(), 0
+        for size in parts:
+            part = spark.createDataFrame(feed.collect()[begin:begin + size], feed.schema)
+            table, begin = merge.merge_outage_submissions(spark, part, store), begin + size
+        assert sorted((r.report_id, r.reported_at, r.cap_under_outage, r.versions) for r in table.collect()) == [
+            (1, at(5), None, 3), (2, at(6), 22.0, 3), (3, at(4), 30.0, 1)]
+        history = spark.read.parquet(f"{store}/history/*")
+        assert history.columns == list(merge.COLUMNS)
+        assert sorted((r.report_id, r.reported_at, r.cap_under_outage) for r in history.collect()) == [
+            (1, at(1), 10.0), (1, at(3), 12.0), (2, at(1), 20.0), (2, at(4), 21.0)]
+
+
+def test_merge_replaces_nothing_without_a_report_id(spark):
+    # Made-up submissions whose ids are missing: they may belong to different reports.
+    rows = [(None, None, "P", 1.0, 2.0, dt.datetime(2024, 1, day)) for day in (1, 2)]
+    store = _scratch()
+    table = merge.merge_outage_submissions(spark, spark.createDataFrame(
+        rows, "report_id long, date date, power_station string, cap_under_outage double, monitored_capacity double, reported_at timestamp_ntz"), store)
+    assert [(r.report_id, r.reported_at, r.versions) for r in table.collect()] == [(None, dt.datetime(2024, 1, 2), 2)]
+    assert spark.read.schema(table.schema).parquet(f"{store}/history/*").isEmpty()
+
+
+def test_merge_groups_new_submissions_by_report_once(spark, odd, monkeypatch):
+    plans, latest = [], merge.latest_version
+
+    def planned(*args, **options):
+        result = latest(*args, **options)
+        plans.append(result._jdf.queryExecution().executedPlan().toString())
+        return result
+
+    monkeypatch.setattr(merge, "latest_version", planned)
+    merge.merge_outage_submissions(spark, load(spark, odd, "outage_reports"), _scratch())
+    after_storing = [plan.split("InMemoryTableScan")[0] for plan in plans]
+    assert len(plans) == 1 and "Aggregate" in after_storing[0] and "Exchange" not in after_storing[0]
+
+
 def test_merge_takes_a_day_in_parts(spark, odd):
     feed = load(spark, odd, "outage_reports")
     part = F.pmod(F.xxhash64("report_id", "reported_at"), F.lit(3))
